@@ -1,0 +1,189 @@
+"""DuckDB SQL stating what each batch job returns, over the input tables as views.
+
+Tests run these statements on the same Parquet tables and compare the rows
+with the Spark jobs. They are plain, unoptimised statements of the result,
+not how the jobs compute it.
+"""
+
+from __future__ import annotations
+
+# Views with repeated deliveries removed, the current users table, and views
+# joined to it (null userid looks up the key '').
+_ENRICHED = """
+views AS (SELECT DISTINCT * FROM pageviews),
+changes AS (SELECT DISTINCT * FROM user_changes WHERE user_key IS NOT NULL),
+latest AS (
+  SELECT * FROM changes
+  QUALIFY row_number() OVER (PARTITION BY user_key ORDER BY seq DESC) = 1),
+users AS (
+  SELECT user_key, seq, ts, profile.registertime AS registertime, profile.userid AS userid,
+         profile.regionid AS regionid, profile.gender AS gender
+  FROM latest WHERE profile IS NOT NULL),
+enriched AS (
+  SELECT v.seq, v.ts, u.user_key, u.userid, u.gender, v.pageid, v.viewtime
+  FROM views v JOIN users u ON coalesce(v.userid, '') = u.user_key)
+"""
+
+# Views joined to the profile version in force at the view's time.
+_ENRICHED_AS_OF = """
+views AS (SELECT DISTINCT * FROM pageviews),
+changes AS (SELECT DISTINCT * FROM user_changes WHERE user_key IS NOT NULL),
+candidates AS (
+  SELECT v.seq, v.ts, c.user_key, c.profile, v.pageid, v.viewtime
+  FROM views v JOIN changes c ON coalesce(v.userid, '') = c.user_key AND c.ts <= v.ts
+  QUALIFY row_number() OVER (PARTITION BY v.seq ORDER BY c.ts DESC, c.seq DESC) = 1),
+enriched AS (
+  SELECT seq, ts, user_key, profile.userid AS userid, profile.gender AS gender, pageid, viewtime
+  FROM candidates WHERE profile IS NOT NULL)
+"""
+
+
+def _windowed(size: int, advance: int) -> str:
+    # Each view in every window [start, start + size) with start a multiple of advance.
+    n = size // advance
+    return f"""
+windowed AS (
+  SELECT e.*, to_timestamp((epoch_us(e.ts) // {advance * 1_000_000} - i) * {advance}) AS window_start,
+         to_timestamp((epoch_us(e.ts) // {advance * 1_000_000} - i) * {advance} + {size}) AS window_end
+  FROM enriched e CROSS JOIN range({n}) AS r(i))
+"""
+
+
+_STATS = """
+stats AS (
+  SELECT window_start, window_end, gender, pageid, CAST(sum(viewtime) AS BIGINT) AS total_viewtime,
+         count(DISTINCT userid) AS unique_users,
+         list_sort(list_distinct(list(userid))) AS users
+  FROM windowed GROUP BY ALL)
+"""
+
+_RANKED = """
+ranked AS (
+  SELECT window_start, gender,
+         CAST(row_number() OVER (PARTITION BY window_start, gender
+                                 ORDER BY total_viewtime DESC, pageid) AS INTEGER) AS rank,
+         pageid, total_viewtime, unique_users
+  FROM stats QUALIFY rank <= 10)
+"""
+
+# Stream time: the running maximum of ts over joined views in seq order. A
+# (view, window) pair counts while window_end > stream_time - 86340 s.
+_TIMED = """
+timed AS (
+  SELECT w.*, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_time
+  FROM windowed w)
+"""
+
+PAGEVIEWS_DEDUPLICATED = "SELECT DISTINCT * FROM pageviews"
+
+USERS_LATEST = f"WITH {_ENRICHED} SELECT * FROM users"
+
+USER_VERSIONS = """
+WITH changes AS (SELECT DISTINCT * FROM user_changes WHERE user_key IS NOT NULL)
+SELECT user_key, seq, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY user_key ORDER BY ts, seq) AS valid_to,
+       profile IS NULL AS deleted,
+       profile.registertime AS registertime, profile.userid AS userid,
+       profile.regionid AS regionid, profile.gender AS gender
+FROM changes
+"""
+
+LOOKUP_JOIN = f"WITH {_ENRICHED} SELECT * FROM enriched"
+
+UNMATCHED_VIEWS = f"""
+WITH {_ENRICHED}
+SELECT seq, ts, userid, pageid, viewtime FROM views v
+WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.user_key = coalesce(v.userid, ''))
+"""
+
+VERSIONED_LOOKUP_JOIN = f"WITH {_ENRICHED_AS_OF} SELECT * FROM enriched"
+
+HOPPING_WINDOWS = f"""
+WITH views AS (SELECT DISTINCT * FROM pageviews), enriched AS (SELECT * FROM views),
+{_windowed(60, 10)}
+SELECT seq, window_start, window_end FROM windowed
+"""
+
+WINDOW_VIEWTIME = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_STATS}
+SELECT window_start, window_end, gender, pageid, total_viewtime FROM stats
+"""
+
+WINDOW_UNIQUE_USERS = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_STATS}
+SELECT window_start, window_end, gender, pageid, unique_users FROM stats
+"""
+
+PAGE_STATS = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_STATS}
+SELECT window_start, window_end, gender, pageid, total_viewtime, unique_users, users FROM stats
+"""
+
+TOP_PAGES_BY_GENDER = f"WITH {_ENRICHED}, {_windowed(60, 10)}, {_STATS}, {_RANKED} SELECT * FROM ranked"
+
+TOP_PAGES_DAILY = f"WITH {_ENRICHED}, {_windowed(86400, 14400)}, {_STATS}, {_RANKED} SELECT * FROM ranked"
+
+MINUTE_REPORT = f"WITH {_ENRICHED}, {_windowed(60, 60)}, {_STATS}, {_RANKED} SELECT * FROM ranked"
+
+TOP_PAGES_AS_OF = f"WITH {_ENRICHED_AS_OF}, {_windowed(60, 10)}, {_STATS}, {_RANKED} SELECT * FROM ranked"
+
+RANKING_ARRAYS = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_STATS}, {_RANKED}
+SELECT window_start, gender,
+       list({{'pageid': pageid, 'total_viewtime': total_viewtime, 'unique_users': unique_users}}
+            ORDER BY rank) AS pages
+FROM ranked GROUP BY window_start, gender
+"""
+
+# Keys print the UTC window start and the gender (a null gender prints as 'null').
+TOP_PAGE_RECORDS = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_STATS}, {_RANKED}
+SELECT strftime(timezone('UTC', window_start), '%Y-%m-%dT%H:%M:%S') || ':' || coalesce(gender, 'null') AS out_key,
+       CAST(json_object('gender', gender, 'pageid', pageid, 'total_viewtime', total_viewtime,
+                        'unique_users', unique_users) AS VARCHAR) AS value,
+       window_start, rank
+FROM ranked
+"""
+
+LATE_VIEWS = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_TIMED}
+SELECT seq, ts, window_start, window_end, stream_time FROM timed
+WHERE NOT (window_end > stream_time - INTERVAL 86340 SECOND)
+"""
+
+PAGE_STATS_UPDATES = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_TIMED},
+counted AS (SELECT * FROM timed WHERE window_end > stream_time - INTERVAL 86340 SECOND),
+flagged AS (
+  SELECT *, CASE WHEN userid IS NOT NULL AND row_number() OVER (
+                   PARTITION BY window_start, gender, pageid, userid ORDER BY seq) = 1
+                 THEN 1 ELSE 0 END AS first_visit
+  FROM counted)
+SELECT seq, window_start, gender, pageid,
+       CAST(sum(viewtime) OVER k AS BIGINT) AS total_viewtime,
+       CAST(sum(first_visit) OVER k AS BIGINT) AS unique_users
+FROM flagged
+WINDOW k AS (PARTITION BY window_start, gender, pageid ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+# The ranking with the lateness cut: what the streaming jobs converge to.
+TOP_PAGES_WITH_LATENESS_CUT = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_TIMED},
+counted AS (SELECT * FROM timed WHERE window_end > stream_time - INTERVAL 86340 SECOND),
+stats AS (
+  SELECT window_start, gender, pageid, CAST(sum(viewtime) AS BIGINT) AS total_viewtime,
+         count(DISTINCT userid) AS unique_users
+  FROM counted GROUP BY ALL),
+{_RANKED}
+SELECT * FROM ranked
+"""
+
+# Page statistics with the lateness cut.
+PAGE_STATS_WITH_LATENESS_CUT = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_TIMED},
+counted AS (SELECT * FROM timed WHERE window_end > stream_time - INTERVAL 86340 SECOND)
+SELECT window_start, window_end, gender, pageid, CAST(sum(viewtime) AS BIGINT) AS total_viewtime,
+       count(DISTINCT userid) AS unique_users
+FROM counted GROUP BY ALL
+"""
