@@ -13,6 +13,7 @@ import pytest
 from tests.compare import assert_same_rows
 from viewrank.plans import reference_sql as sql
 from viewrank.streaming import jobs
+from viewrank.streaming.incremental import IncrementalTopPages
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
@@ -83,20 +84,31 @@ def test_restart_resumes_without_loss_or_repeats(spark, split_tables):
     assert_same_rows(engine.page_stats(spark), _land_full, sql.PAGE_STATS_WITH_LATENESS_CUT)
 
 
+class RecordingEngine(IncrementalTopPages):
+    """Keeps each micro-batch's input so a test can replay it as a retry would."""
+
+    def process_batch(self, batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{self.work_dir}/inputs/batch_id={batch_id}")
+        super().process_batch(batch.sparkSession.read.parquet(f"{self.work_dir}/inputs/batch_id={batch_id}"), batch_id)
+
+
 def test_retried_batch_leaves_state_unchanged(spark, split_tables):
     root, parts = split_tables
     work = tempfile.mkdtemp(prefix="viewrank-work-")
     _land(root, parts, 6)
-    engine = jobs.run_top_pages_engine(spark, root, work, ("updates",), max_files_per_trigger=2)
-    before = sorted(engine.page_stats(spark).collect(), key=repr)
-    # Replay the last micro-batch by hand, as a retry after a failure would.
+    engine = RecordingEngine(work, modes=("updates", "final", "throttled"))
+    query = (
+        jobs.enriched_view_stream(spark, root, max_files_per_trigger=2)
+        .writeStream.foreachBatch(engine.process_batch)
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    state = ("page_stats", "updates", "rankings", "final", "pending", "emissions", "progress")
+    before = {name: sorted(spark.read.parquet(f"{work}/{name}").collect(), key=repr) for name in state}
     last = spark.read.parquet(f"{work}/progress").agg({"batch_id": "max"}).first()[0]
-    batch = jobs.enriched_view_stream(spark, root)
-    assert batch.isStreaming
-    from viewrank.operators import enrich
-    from viewrank.plans import inputs
-
-    rows = enrich.lookup_join(spark.read.parquet(f"{root}/pageviews.parquet"), inputs.users(spark, root))
-    replay = rows.where(rows.seq > parts[0].num_rows * 4)
-    engine.process_batch(replay, last)
-    assert sorted(engine.page_stats(spark).collect(), key=repr) == before
+    assert last >= 2
+    IncrementalTopPages.process_batch(engine, spark.read.parquet(f"{work}/inputs/batch_id={last}"), last)
+    after = {name: sorted(spark.read.parquet(f"{work}/{name}").collect(), key=repr) for name in state}
+    assert after == before
