@@ -10,9 +10,19 @@ from viewrank.operators.scan import next_value
 PROFILE_FIELDS = ("registertime", "userid", "regionid", "gender")
 
 
-def distinct_views(views: DataFrame) -> DataFrame:
-    """One row per view: rows sharing a ``seq`` are repeated deliveries of one view."""
-    return views.dropDuplicates(["seq"])
+VIEW_COLUMNS = ("seq", "ts", "userid", "pageid", "viewtime")
+
+
+def distinct_views(views: DataFrame, columns: tuple[str, ...] = VIEW_COLUMNS) -> DataFrame:
+    """One row per view, keeping ``columns``.
+
+    Rows sharing a ``seq`` are exact copies (repeated deliveries of one
+    view), so a plain ``distinct`` over the columns a job needs removes them.
+    It runs as a hash aggregation with a map-side step and lets column
+    pruning reach the scan; grouping by ``seq`` alone would have to carry
+    the other columns through ``first()``, which Spark can only sort-aggregate.
+    """
+    return views.select(*columns).distinct()
 
 
 def latest_users(changes: DataFrame) -> DataFrame:

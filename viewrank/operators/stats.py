@@ -8,6 +8,8 @@ holding a large share of all views still aggregates in parallel.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,17 +49,36 @@ def page_stats(windowed: DataFrame, with_users: bool = False) -> DataFrame:
     return viewer_totals(windowed).groupBy(*WINDOW_KEY).agg(*aggs)
 
 
-def approx_page_stats(windowed: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Total view time and approximate distinct viewers (HyperLogLog++) in one aggregation.
+def sketch_log2_buckets(rsd: float) -> int:
+    """Smallest HyperLogLog size (log2 of the bucket count) with standard error at most ``rsd``.
+
+    The standard error of an HLL sketch with 2^k buckets is about 1.04 / sqrt(2^k).
+    """
+    k = 4
+    while 1.04 / math.sqrt(2**k) > rsd:
+        k += 1
+    if k > 21:
+        raise ValueError(f"relative standard error {rsd} is too small for a sketch")
+    return k
+
 
-    One shuffle fewer than :func:`page_stats`, and the per-key state is a
-    fixed-size sketch rather than a set of viewers. A group with at least one
-    viewer reports at least 1.
+def approx_page_stats(windowed: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Total view time and approximate distinct viewers in one aggregation.
+
+    Distinct viewers come from HyperLogLog sketches (Apache DataSketches,
+    ``hll_sketch_agg``) sized for ``rsd``. The sketches start as short exact
+    lists and grow to the full bucket array only for keys with many viewers,
+    so the many small keys stay cheap, and partial sketches merge before the
+    shuffle. This saves the viewer-level shuffle of :func:`page_stats`. A key
+    with at least one viewer reports at least 1.
     """
-    approx = F.approx_count_distinct("userid", rsd)
+    # Sketches skip empty strings, but '' is a real viewer id: prefix every id.
+    viewer = F.concat(F.lit("u"), F.col("userid"))
+    sketch = F.hll_sketch_agg(viewer, sketch_log2_buckets(rsd))
+    estimate = F.round(F.hll_sketch_estimate(sketch)).cast("long")
     return windowed.groupBy(*WINDOW_KEY).agg(
         F.sum("viewtime").alias("total_viewtime"),
-        F.when(F.count("userid") > 0, F.greatest(approx, F.lit(1))).otherwise(F.lit(0)).alias("unique_users"),
+        F.when(F.count("userid") > 0, F.greatest(estimate, F.lit(1))).otherwise(F.lit(0)).alias("unique_users"),
     )
 
 

@@ -28,7 +28,8 @@ STATS_COLUMNS = ("window_start", "window_end", "gender", "pageid", "total_viewti
 
 def pageview_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed page views with their declared schema, repeated deliveries removed."""
-    return inputs.views(spark, base_dir).select(*(f.name for f in tables.read_pageviews(spark, base_dir).schema))
+    raw = tables.read_pageviews(spark, base_dir)
+    return changelog.distinct_views(raw, tuple(raw.columns))
 
 
 def users_latest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +121,17 @@ class IncrementalTopPages:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
         prev_id, prev_us = self.previous(spark, batch_id)
-        views = batch.dropDuplicates(["seq"])
+        # The micro-batch feeds two actions (its latest event time, then the
+        # counted pairs); keep it rather than read the source twice.
+        views = batch.dropDuplicates(["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process(spark, views, batch_id, prev_id, prev_us)
+        finally:
+            views.unpersist()
+
+    def _process(
+        self, spark: SparkSession, views: DataFrame, batch_id: int, prev_id: int | None, prev_us: int | None
+    ) -> None:
         batch_max = views.agg(F.unix_micros(F.max("ts"))).first()[0]
         stream_us = prev_us if batch_max is None else max(batch_max, prev_us or batch_max)
 
@@ -135,7 +146,8 @@ class IncrementalTopPages:
                 .withColumn(HOUR_PARTITION, hour_partition())
             )
             delta = self._write(delta, "pairs", batch_id, (HOUR_PARTITION,))
-            # Bounded: counted windows lie within the grace of stream time.
+            # Bounded by the grace plus the batch's span of stream time: a counted
+            # window ends after (previous stream time - grace).
             hours = sorted(r[0] for r in delta.select(HOUR_PARTITION).distinct().collect())
 
         if hours:
