@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import normalise, spark_rows
 from tests.record_oracle import decode
 from viewrank import schemas
-from viewrank.plans import reference_sql as sql
+from viewrank.plans import expected_sql as sql
 from viewrank.plans import topics
 from viewrank.sources import records as rec
 

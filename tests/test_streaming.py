@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
-from viewrank.plans import reference_sql as sql
+from viewrank.plans import expected_sql as sql
 from viewrank.streaming import jobs
 from viewrank.streaming.incremental import IncrementalTopPages
 

@@ -1,8 +1,8 @@
-"""Default parameters of the page-view job.
+"""Default parameters of the page-view jobs.
 
-The defaults are the job's published settings: 60-second windows that
-advance every 10 seconds, the 10 best pages per gender, a lateness grace of
-one day minus the window size, and a 60-second emission hold.
+60-second windows that advance every 10 seconds, the 10 best pages per
+gender, a lateness grace of one day minus the window size, and a 60-second
+emission hold.
 """
 
 from __future__ import annotations
