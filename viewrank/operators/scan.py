@@ -47,9 +47,13 @@ def running_aggregate(
     """Add, for each ``out: value`` in ``values``, the running ``how`` of ``value``.
 
     Rows are ordered by the numeric ``order_col`` within ``partition_cols`` (the
-    whole frame when empty); the running value includes the current row.
-    ``order_col`` should be unique within a partition. Blocks are ranges of
+    whole frame when empty); the running value includes the current row and
+    every row with the same ``order_col``. Blocks are ranges of
     ``block_size`` values of ``order_col``.
+
+    Only partitions that span several blocks need a carried-in total, so the
+    per-block table is cut to those rows before it is joined back; it is
+    usually small enough for a broadcast.
     """
     parts = list(partition_cols)
     keyed = parts + [_BLOCK]
@@ -57,7 +61,7 @@ def running_aggregate(
     in_block = (
         Window.partitionBy(*keyed)
         .orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     for out, value in values.items():
         d = d.withColumn(f"__in_{out}", _agg(how, value).over(in_block))
@@ -68,7 +72,7 @@ def running_aggregate(
     prior = totals.select(
         *keyed,
         *[_agg(how, f"__tot_{out}").over(before).alias(f"__pre_{out}") for out in values],
-    )
+    ).where(F.col(f"__pre_{next(iter(values))}").isNotNull())
     joined = join_null_safe(d, prior, keyed, "left")
     for out in values:
         joined = joined.withColumn(out, _combine(how, F.col(f"__pre_{out}"), F.col(f"__in_{out}")))

@@ -49,6 +49,11 @@ def page_stats(windowed: DataFrame, with_users: bool = False) -> DataFrame:
     return viewer_totals(windowed).groupBy(*WINDOW_KEY).agg(*aggs)
 
 
+def viewer_map(users: str = "users"):
+    """The viewer set as a map from viewer id to true, the aggregate record's own form of a set."""
+    return F.map_from_arrays(F.col(users), F.transform(F.col(users), lambda _: F.lit(True)))
+
+
 def sketch_log2_buckets(rsd: float) -> int:
     """Smallest HyperLogLog size (log2 of the bucket count) with standard error at most ``rsd``.
 

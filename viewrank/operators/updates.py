@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.operators.joins import join_null_safe
 from viewrank.operators.scan import DEFAULT_BLOCK_ROWS, running_aggregate
 
 KEY = ("window_start", "gender", "pageid")
@@ -16,20 +15,31 @@ def page_stats_changelog(counted: DataFrame, block_size: int = DEFAULT_BLOCK_ROW
 
     ``total_viewtime`` is the running sum of ``viewtime`` and ``unique_users``
     the running number of distinct viewers, both over the key's counted views
-    up to and including this one. A viewer counts at their first view of the
-    key, found by one aggregation per (key, viewer), so neither step holds a
-    whole key in one task.
+    up to and including this one. A viewer counts from their first view of
+    the key: one aggregation per (key, viewer) finds it, and a marker row at
+    that ``seq`` is added to the scan (same ``seq`` as the view, so the view's
+    running value includes it). Neither step holds a whole key in one task,
+    and no join back to the views is needed. ``counted`` is read twice;
+    materialise it first when it is expensive to recompute.
     """
-    firsts = counted.groupBy(*KEY, "userid").agg(F.min("seq").alias("__first_seq"))
-    flagged = join_null_safe(counted, firsts, [*KEY, "userid"], "left").withColumn(
-        "__first", (F.col("userid").isNotNull() & (F.col("seq") == F.col("__first_seq"))).cast("long")
+    views = counted.select(
+        *KEY, "seq", "viewtime", F.lit(0).cast("long").alias("__first"), F.lit(True).alias("__view")
+    )
+    firsts = (
+        counted.where(F.col("userid").isNotNull())
+        .groupBy(*KEY, "userid")
+        .agg(F.min("seq").alias("seq"))
+        .select(
+            *KEY, "seq", F.lit(0).cast("long").alias("viewtime"), F.lit(1).cast("long").alias("__first"),
+            F.lit(False).alias("__view"),
+        )
     )
     running = running_aggregate(
-        flagged,
+        views.unionByName(firsts),
         "seq",
         {"total_viewtime": "viewtime", "unique_users": "__first"},
         how="sum",
         partition_cols=KEY,
         block_size=block_size,
     )
-    return running.select("seq", *KEY, "total_viewtime", "unique_users")
+    return running.where(F.col("__view")).select("seq", *KEY, "total_viewtime", "unique_users")

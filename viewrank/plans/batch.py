@@ -199,8 +199,13 @@ def top_pages_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def counted_and_late(spark: SparkSession, base_dir: str, grace_seconds: int = config.GRACE_SECONDS):
-    """(counted, late) (view, window) pairs of enriched views replayed in arrival order."""
-    timed = lateness.with_stream_time(inputs.enriched_views(spark, base_dir))
+    """(counted, late) (view, window) pairs of enriched views replayed in arrival order.
+
+    The enriched views feed both sides of the stream-time scan, so they are
+    materialised once rather than joined twice.
+    """
+    enriched = session.materialize(inputs.enriched_views(spark, base_dir))
+    timed = lateness.with_stream_time(enriched)
     return lateness.split_late(windows.assign_windows(timed), grace_seconds)
 
 
@@ -215,4 +220,4 @@ def late_views(spark: SparkSession, base_dir: str, output_dir: str | None = None
 def page_stats_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running total and viewer count of every window key after each counted view."""
     counted, _ = counted_and_late(spark, base_dir)
-    return updates.page_stats_changelog(counted)
+    return updates.page_stats_changelog(session.materialize(counted))

@@ -43,10 +43,13 @@ def enriched_view_stream(
     """The view stream joined to a users table, repeated deliveries removed.
 
     The users side is a batch DataFrame (stream-static join); by default the
-    current users table reduced from the changelog.
+    current users table reduced from the changelog, materialised once so that
+    micro-batches do not re-read the whole changelog.
     """
     views = streams.pageview_stream(spark, base_dir, max_files_per_trigger)
-    joined = enrich.lookup_join(views, users if users is not None else inputs.users(spark, base_dir))
+    if users is None:
+        users = session.materialize(inputs.users(spark, base_dir))
+    joined = enrich.lookup_join(views, users)
     return joined.withWatermark("ts", f"{DEDUP_DELAY_SECONDS} seconds").dropDuplicatesWithinWatermark(["seq"])
 
 
