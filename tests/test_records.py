@@ -157,3 +157,32 @@ def test_edge_records(spark):
     views = {r["offset"]: r for r in rec.decoded_pageviews(checked).collect()}
     assert views[5]["viewtime"] == 1 and views[13]["pageid"] == "/é" and views[13]["userid"] is None
     assert checked.where(F.col("tombstone")).select("topic").collect() == [("users",)]
+
+
+def test_topic_stream_matches_lateness_cut(spark, decoded):
+    from viewrank.streaming import jobs
+
+    base, _, expected = decoded
+    views = pd.DataFrame(
+        [
+            dict(seq=r["offset"] * 65536 + r["partition"], ts=r["timestamp"], userid=r["body"].get("userid"),
+                 pageid=r["body"]["pageid"], viewtime=int(r["body"]["viewtime"]),
+                 topic_partition=r["partition"], topic_offset=r["offset"])
+            for r in expected if r["topic"] == "pageviews" and r["reason"] is None
+        ]
+    )
+    changes = pd.DataFrame(
+        [
+            dict(seq=r["offset"], ts=r["timestamp"], user_key=r["key"].decode("utf-8"),
+                 profile=None if r["body"] is None else {k: r["body"].get(k) for k in
+                                                         ("registertime", "userid", "regionid", "gender")})
+            for r in expected if r["topic"] == "users" and r["reason"] is None and r["key"] is not None
+        ]
+    )
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("pageviews", views)
+    con.register("user_changes", changes)
+    want = sorted(tuple(normalise(v) for v in row) for row in con.execute(sql.TOP_PAGES_WITH_LATENESS_CUT).fetchall())
+    got = sorted(spark_rows(jobs.top_pages_topic_stream(spark, base)))
+    assert got == want

@@ -8,6 +8,7 @@ import tempfile
 import time
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from tests.compare import assert_same_rows
@@ -112,3 +113,28 @@ def test_retried_batch_leaves_state_unchanged(spark, split_tables):
     IncrementalTopPages.process_batch(engine, spark.read.parquet(f"{work}/inputs/batch_id={last}"), last)
     after = {name: sorted(spark.read.parquet(f"{work}/{name}").collect(), key=repr) for name in state}
     assert after == before
+
+
+def test_emissions_respect_the_hold(spark, split_tables):
+    root, parts = split_tables
+    _land(root, parts, 6)
+    work = tempfile.mkdtemp(prefix="viewrank-work-")
+    engine = jobs.run_top_pages_engine(spark, root, work, ("throttled",), max_files_per_trigger=1)
+    engine.flush(spark)
+    em = engine.emissions(spark)
+    times = (
+        em.groupBy("window_start", "gender", "batch_id", "flushed")
+        .agg(F.min("emitted_at").alias("at"), F.count("*").alias("n"), F.max("rank").alias("top"))
+        .collect()
+    )
+    assert all(r["n"] == r["top"] for r in times)
+    by_group = {}
+    for r in times:
+        by_group.setdefault((r["window_start"], r["gender"]), []).append(r["at"])
+    for stamps in by_group.values():
+        stamps.sort()
+        assert all((b - a).total_seconds() >= 60 for a, b in zip(stamps, stamps[1:]))
+
+
+def test_enriched_view_stream_equals_lookup(spark, odd):
+    assert_same_rows(jobs.enriched_views_stream(spark, odd).drop("batch_id"), odd, sql.LOOKUP_JOIN)

@@ -86,8 +86,12 @@ def check_records(
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): repeated deliveries are one record."""
-    return records.dropDuplicates(list(RECORD_ID))
+    """One row per (topic, partition, offset): repeated deliveries are one record.
+
+    Repeats are exact copies, so a hash ``distinct`` (with a map-side step)
+    removes them without sorting the record bodies.
+    """
+    return records.distinct()
 
 
 def quarantined(checked: DataFrame) -> DataFrame:
