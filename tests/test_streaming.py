@@ -65,9 +65,9 @@ def test_restart_resumes_without_loss_or_repeats(spark, split_tables):
     work = tempfile.mkdtemp(prefix="viewrank-work-")
     modes = ("final", "updates", "throttled")
     _land(root, parts, 3)
-    jobs.run_top_pages_engine(spark, root, work, modes, max_files_per_trigger=1)
+    jobs.run_top_pages_engine(spark, root, work, modes, max_files_per_trigger=1, changelog=True)
     _land(root, parts, 6, start=3)
-    engine = jobs.run_top_pages_engine(spark, root, work, modes, max_files_per_trigger=1)
+    engine = jobs.run_top_pages_engine(spark, root, work, modes, max_files_per_trigger=1, changelog=True)
     progress = spark.read.parquet(f"{work}/progress")
     assert progress.count() >= 6
     engine.flush(spark)
@@ -97,7 +97,7 @@ def test_retried_batch_leaves_state_unchanged(spark, split_tables):
     root, parts = split_tables
     work = tempfile.mkdtemp(prefix="viewrank-work-")
     _land(root, parts, 6)
-    engine = RecordingEngine(work, modes=("updates", "final", "throttled"))
+    engine = RecordingEngine(work, modes=("updates", "final", "throttled"), changelog=True)
     query = (
         jobs.enriched_view_stream(spark, root, max_files_per_trigger=2)
         .writeStream.foreachBatch(engine.process_batch)

@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.tables or not args.output:
         parser.error("give a known job, the tables folder and an output folder")
     spark = build_session(args.master)
-    JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -12,6 +12,7 @@ JOBS = {
     "users_upsert": users.users_upsert,
     "lookup_join": batch.lookup_join,
     "unmatched_views": batch.unmatched_views,
+    "join_misses_by_reason": batch.join_misses_by_reason,
     "versioned_lookup_join": batch.versioned_lookup_join,
     "hopping_windows": batch.hopping_windows,
     "window_viewtime": batch.window_viewtime,

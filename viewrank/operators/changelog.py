@@ -46,6 +46,16 @@ def latest_users(changes: DataFrame) -> DataFrame:
     )
 
 
+def tombstoned_keys(changes: DataFrame) -> DataFrame:
+    """Keys whose latest change is a tombstone (deleted users)."""
+    latest = (
+        changes.where(F.col("user_key").isNotNull())
+        .groupBy("user_key")
+        .agg(F.max_by(F.col("profile").isNull(), "seq").alias("deleted"))
+    )
+    return latest.where(F.col("deleted")).select("user_key")
+
+
 def user_versions(changes: DataFrame, block_seconds: int = 3600) -> DataFrame:
     """Each user's profile history with validity intervals ``[valid_from, valid_to)``.
 

@@ -103,3 +103,28 @@ def as_of_join(views: DataFrame, versions: DataFrame, bucket_seconds: int = 86_4
         "pageid",
         "viewtime",
     )
+
+
+def classify_misses(unmatched: DataFrame, users: DataFrame, tombstoned_keys: DataFrame) -> DataFrame:
+    """Give each unmatched view the first matching cause of its miss, as ``reason``.
+
+    ``null_userid`` and ``empty_userid``: no usable id; ``deleted_user``: the
+    key exists but its latest change deletes it; ``near_match``: the id equals
+    a live key once case and surrounding white space are ignored;
+    ``unknown_user``: none of these. All lookups are equi-joins on keys, so
+    they broadcast or shuffle by size like the lookup itself.
+    """
+    normal = F.lower(F.trim(F.col("user_key")))
+    near = users.select(normal.alias("__near")).distinct().withColumn("__is_near", F.lit(True))
+    deleted = tombstoned_keys.select(F.col("user_key").alias("__deleted")).distinct()
+    v = unmatched.withColumn("__near_key", F.lower(F.trim(F.col("userid"))))
+    v = v.join(deleted, v["userid"] == deleted["__deleted"], "left")
+    v = v.join(near, v["__near_key"] == near["__near"], "left")
+    reason = (
+        F.when(F.col("userid").isNull(), "null_userid")
+        .when(F.col("userid") == "", "empty_userid")
+        .when(F.col("__deleted").isNotNull(), "deleted_user")
+        .when(F.col("__is_near"), "near_match")
+        .otherwise("unknown_user")
+    )
+    return v.withColumn("reason", reason).drop("__near_key", "__deleted", "__near", "__is_near")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.config import GRACE_SECONDS
-from viewrank.operators.scan import DEFAULT_BLOCK_ROWS, running_aggregate
+from viewrank.operators.scan import block_size_for, running_aggregate
 
 
 def with_stream_time(
@@ -20,15 +20,22 @@ def with_stream_time(
     order_col: str = "seq",
     ts_col: str = "ts",
     start: Column | None = None,
-    block_size: int = DEFAULT_BLOCK_ROWS,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Add ``stream_time``: the running maximum of ``ts_col`` in ``order_col`` order.
 
     ``start`` is the stream time carried in from earlier input (for example
     earlier micro-batches). The running maximum is computed per block of
     arrival order in parallel and stitched together through a per-block table.
+    Without ``block_size``, blocks are sized from the span of ``order_col``
+    (one small aggregation), giving a few blocks per core; pass a size to skip it.
     """
-    out = running_aggregate(views, order_col, {"stream_time": ts_col}, how="max", block_size=block_size)
+    broadcast_prior = False
+    if block_size is None:
+        block_size, broadcast_prior = block_size_for(views, order_col)
+    out = running_aggregate(
+        views, order_col, {"stream_time": ts_col}, how="max", block_size=block_size, broadcast_prior=broadcast_prior
+    )
     if start is not None:
         out = out.withColumn("stream_time", F.greatest(F.col("stream_time"), start))
     return out

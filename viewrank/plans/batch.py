@@ -55,6 +55,21 @@ def unmatched_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.unmatched_views(inputs.views(spark, base_dir), inputs.users(spark, base_dir))
 
 
+def join_misses_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views dropped by the user lookup per hour and cause, with their view time.
+
+    Causes: null id, empty id, deleted user, a case or white-space variant of
+    a live key, or an unknown user. Counts are over distinct views.
+    """
+    changes = tables.read_user_changes(spark, base_dir)
+    users = changelog.latest_users(changes)
+    missed = enrich.unmatched_views(inputs.views(spark, base_dir), users)
+    classified = enrich.classify_misses(missed, users, changelog.tombstoned_keys(changes))
+    return classified.groupBy(F.date_trunc("hour", "ts").alias("hour"), "reason").agg(
+        F.count("*").alias("views"), F.sum("viewtime").alias("viewtime")
+    )
+
+
 def versioned_lookup_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views enriched with the viewer's profile as it was at the view's time."""
     return inputs.enriched_views_as_of(spark, base_dir)

@@ -187,3 +187,24 @@ SELECT window_start, window_end, gender, pageid, CAST(sum(viewtime) AS BIGINT) A
        count(DISTINCT userid) AS unique_users
 FROM counted GROUP BY ALL
 """
+
+# Unmatched views per hour and cause: null id, empty id, deleted key, a case or
+# white-space variant of a live key, or unknown.
+JOIN_MISSES_BY_REASON = f"""
+WITH {_ENRICHED},
+deleted AS (SELECT DISTINCT user_key FROM latest WHERE profile IS NULL),
+near AS (SELECT DISTINCT lower(trim(user_key)) AS k FROM users),
+missed AS (
+  SELECT * FROM views v
+  WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.user_key = coalesce(v.userid, ''))),
+classified AS (
+  SELECT m.*, CASE
+      WHEN m.userid IS NULL THEN 'null_userid'
+      WHEN m.userid = '' THEN 'empty_userid'
+      WHEN m.userid IN (SELECT user_key FROM deleted) THEN 'deleted_user'
+      WHEN lower(trim(m.userid)) IN (SELECT k FROM near) THEN 'near_match'
+      ELSE 'unknown_user' END AS reason
+  FROM missed m)
+SELECT date_trunc('hour', ts) AS hour, reason, count(*) AS views, CAST(sum(viewtime) AS BIGINT) AS viewtime
+FROM classified GROUP BY ALL
+"""

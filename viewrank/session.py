@@ -73,23 +73,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under :func:`checkpoint_root`."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
-    return root
-
-
-def materialize(df):
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table under the checkpoint root and continue from it.
 
-    Used where a plan branches: both branches read the copy instead of
-    recomputing the shared input, and a lost executor does not force a
-    recomputation from the source tables.
+    Used where a plan branches: both branches read the written table instead
+    of recomputing the shared input, and a lost executor does not force a
+    recomputation from the source tables. Parquet keeps the copy columnar and
+    compressed, which is much cheaper than a row checkpoint.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -11,8 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet and return a DataFrame reading it back."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet and return a DataFrame reading it back.
+
+    By default an existing table at ``path`` is an error rather than replaced.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -49,4 +52,4 @@ def write_keyed_records(df: DataFrame, path: str, key_col: str = "out_key", valu
         out = df.selectExpr(f"CAST({key_col} AS STRING) AS key", f"CAST({value_col} AS STRING) AS value")
         out.write.format("kafka").options(**opts).save()
         return
-    df.write.mode("overwrite").options(**opts).format(fmt).save(path)
+    df.write.mode("errorifexists").options(**opts).format(fmt).save(path)

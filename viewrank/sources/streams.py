@@ -50,3 +50,26 @@ def topic_record_stream(spark: SparkSession, base_dir: str, max_files_per_trigge
     return read_stream(
         spark, table_path(base_dir, "topic_dump"), schemas.TOPIC_RECORDS, "topic_dump", max_files_per_trigger
     )
+
+
+def kafka_record_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topics: str = "pageviews,users",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Raw records straight from Kafka, from the earliest offsets.
+
+    The columns match the ``topic_dump`` table, so the record decoders and
+    the topic jobs accept either. Needs Spark's Kafka connector on the
+    classpath.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", "earliest")
+    )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")

@@ -14,12 +14,13 @@ and leaves everything else unchanged:
 
 ``progress/batch_id=k``   stream time after batch k
 ``pairs/batch_id=k``      per (window, gender, page, viewer) view time of batch k
-``updates/batch_id=k``    new statistics of every key batch k changed
+``updates/batch_id=k``    new statistics of every key batch k changed  (with ``changelog``)
 ``page_stats``            the current statistics of every key (hour partitions, merged)
 ``rankings/batch_id=k``   re-ranked groups touched by batch k          (mode ``updates``)
 ``final/batch_id=k``      rankings of windows that became final        (mode ``final``)
 ``pending/batch_id=k``    groups waiting out their hold after batch k  (mode ``throttled``)
 ``emissions/batch_id=k``  rankings sent when a hold expired            (mode ``throttled``)
+``staging/...``           copies that cut a batch's plan from tables it rewrites
 
 Every micro-batch touches only windows within the grace of stream time, so
 the hour partitions it reads and rewrites are bounded by the grace, not by
@@ -40,7 +41,6 @@ from viewrank import config
 from viewrank.functions.keys import output_key, top_page_value
 from viewrank.operators import lateness, ranking, windows
 from viewrank.operators.joins import join_null_safe
-from viewrank.session import ensure_checkpoint_dir
 from viewrank.sinks.merge import HOUR_PARTITION, hour_partition, read_if_exists
 from viewrank.sinks.tables import replace_partitions
 
@@ -72,6 +72,7 @@ class IncrementalTopPages:
         hold_seconds: int = config.HOLD_SECONDS,
         modes: Iterable[str] = (),
         keyed_records: bool = False,
+        changelog: bool = False,
     ) -> None:
         unknown = set(modes) - set(MODES)
         if unknown:
@@ -84,6 +85,7 @@ class IncrementalTopPages:
         self.hold_us = hold_seconds * 1_000_000
         self.modes = tuple(modes)
         self.keyed_records = keyed_records
+        self.changelog = changelog
 
     # ------------------------------------------------------------ storage
 
@@ -101,6 +103,16 @@ class IncrementalTopPages:
         writer.parquet(self.path(name, batch_id))
         return df.sparkSession.read.parquet(self.path(name, batch_id))
 
+    def _stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write an intermediate result of this batch and continue from the written copy.
+
+        Cuts the plan's link to tables the batch is about to rewrite; keyed by
+        batch so that a retry overwrites its own copy.
+        """
+        path = f"{self.work_dir}/staging/{name}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     def previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
         """(id, stream time in microseconds) of the last committed batch before ``batch_id``."""
         progress = self.read(spark, "progress")
@@ -119,7 +131,6 @@ class IncrementalTopPages:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
         prev_id, prev_us = self.previous(spark, batch_id)
         # The micro-batch feeds two actions (its latest event time, then the
         # counted pairs); keep it rather than read the source twice.
@@ -169,17 +180,26 @@ class IncrementalTopPages:
         pairs = (
             spark.read.option("basePath", self.path("pairs"))
             .parquet(self.path("pairs"))
-            .where((F.col("batch_id") <= batch_id) & F.col(HOUR_PARTITION).isin(*hours))
-        )
-        touched = delta.select(*KEY).distinct()
-        relevant = join_null_safe(pairs, touched, list(KEY), "left_semi")
-        per_viewer = relevant.groupBy(HOUR_PARTITION, "window_start", "window_end", "gender", "pageid", "userid").agg(
-            F.sum("viewtime").alias("viewtime")
+            .where(F.col(HOUR_PARTITION).isin(*hours))
         )
+        earlier = pairs.where(F.col("batch_id") < batch_id)
+        if earlier.limit(1).count() == 0:
+            # Nothing stored for these hours yet: this batch's viewer totals are the whole state.
+            per_viewer = delta
+        else:
+            touched = delta.select(*KEY).distinct()
+            relevant = join_null_safe(pairs.where(F.col("batch_id") <= batch_id), touched, list(KEY), "left_semi")
+            per_viewer = relevant.groupBy(
+                HOUR_PARTITION, "window_start", "window_end", "gender", "pageid", "userid"
+            ).agg(F.sum("viewtime").alias("viewtime"))
         updates = per_viewer.groupBy(HOUR_PARTITION, "window_start", "window_end", "gender", "pageid").agg(
             F.sum("viewtime").alias("total_viewtime"), F.count("userid").alias("unique_users")
         )
-        updates = self._write(updates.select(*STATS_COLUMNS, HOUR_PARTITION), "updates", batch_id, (HOUR_PARTITION,))
+        updates = updates.select(*STATS_COLUMNS, HOUR_PARTITION)
+        if self.changelog:
+            updates = self._write(updates, "updates", batch_id, (HOUR_PARTITION,))
+        else:
+            updates = self._stage(updates, "updates", batch_id)
 
         stored = self.read(spark, "page_stats")
         if stored is None:
@@ -187,7 +207,7 @@ class IncrementalTopPages:
         else:
             current = stored.where(F.col(HOUR_PARTITION).isin(*hours)).select(*STATS_COLUMNS, HOUR_PARTITION)
             kept = join_null_safe(current, updates.select(*KEY), list(KEY), "left_anti")
-            merged = kept.unionByName(updates.select(*STATS_COLUMNS, HOUR_PARTITION)).checkpoint(eager=True)
+            merged = self._stage(kept.unionByName(updates.select(*STATS_COLUMNS, HOUR_PARTITION)), "page_stats", batch_id)
         replace_partitions(merged, self.path("page_stats"), [HOUR_PARTITION])
         return updates
 
@@ -257,7 +277,7 @@ class IncrementalTopPages:
             started = delta.groupBy(*GROUP).agg(F.unix_micros(F.min("first_ts")).alias("since_us"))
             fresh = join_null_safe(started, pending, list(GROUP), "left_anti")
             pending = pending.unionByName(fresh)
-        pending = pending.checkpoint(eager=True)
+        pending = self._stage(pending, "pending", batch_id)
         if stream_us is not None:
             due_flag = F.col("since_us") + F.lit(self.hold_us) <= F.lit(stream_us)
         else:
@@ -311,7 +331,7 @@ class IncrementalTopPages:
         return self.read(spark, "page_stats").select(*STATS_COLUMNS)
 
     def stats_updates(self, spark: SparkSession) -> DataFrame:
-        """Every statistics update, with the micro-batch that emitted it."""
+        """Every statistics update, with the micro-batch that emitted it (needs ``changelog``)."""
         return self.read(spark, "updates").select("batch_id", *STATS_COLUMNS)
 
     def latest_stats(self, spark: SparkSession) -> DataFrame:

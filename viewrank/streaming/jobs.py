@@ -60,9 +60,10 @@ def start_top_pages_engine(
     modes: tuple[str, ...],
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    changelog: bool = False,
 ) -> tuple[StreamingQuery, IncrementalTopPages]:
     """Start the view stream feeding an :class:`IncrementalTopPages` in ``work_dir``."""
-    engine = IncrementalTopPages(work_dir, modes=modes)
+    engine = IncrementalTopPages(work_dir, modes=modes, changelog=changelog)
     writer = (
         enriched_view_stream(spark, base_dir, max_files_per_trigger=max_files_per_trigger)
         .writeStream.foreachBatch(engine.process_batch)
@@ -78,8 +79,11 @@ def run_top_pages_engine(
     work_dir: str,
     modes: tuple[str, ...],
     max_files_per_trigger: int | None = None,
+    changelog: bool = False,
 ) -> IncrementalTopPages:
-    query, engine = start_top_pages_engine(spark, base_dir, work_dir, modes, max_files_per_trigger)
+    query, engine = start_top_pages_engine(
+        spark, base_dir, work_dir, modes, max_files_per_trigger, changelog=changelog
+    )
     _run(query)
     return engine
 
@@ -118,7 +122,7 @@ def top_pages_emissions(spark: SparkSession, base_dir: str, work_dir: str | None
 def page_stats_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Page statistics as a stream of per-key updates; the last update of each key."""
     work = work_dir or session.new_work_dir(spark, "page_stats_stream")
-    engine = run_top_pages_engine(spark, base_dir, work, ())
+    engine = run_top_pages_engine(spark, base_dir, work, (), changelog=True)
     return engine.latest_stats(spark)
 
 
