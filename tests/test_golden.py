@@ -159,3 +159,31 @@ def test_window_totals_are_six_times_the_joined_total(spark, sf0001):
     total = enriched.agg(F.sum("viewtime")).first()[0]
     per_window = stats.window_viewtime(windows.assign_windows(enriched)).agg(F.sum("total_viewtime")).first()[0]
     assert per_window == 6 * total
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from tests.compare import assert_same_rows
+    from viewrank.plans import batch
+    from viewrank.plans import expected_sql as sql
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(batch.top_page_records(spark, sf0001), sf0001, sql.TOP_PAGE_RECORDS)
+        assert_same_rows(batch.join_misses_by_reason(spark, sf0001), sf0001, sql.JOIN_MISSES_BY_REASON)
+        assert_same_rows(batch.top_pages_daily(spark, sf0001), sf0001, sql.TOP_PAGES_DAILY)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_input_order_does_not_change_the_ranking(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from viewrank.operators import changelog, enrich
+    from viewrank.sources import tables
+
+    users = changelog.latest_users(tables.read_user_changes(spark, sf0001))
+    raw = tables.read_pageviews(spark, sf0001)
+    shuffled = raw.orderBy(F.rand(11)).repartition(5)
+    a = rank_pages(enrich.lookup_join(changelog.distinct_views(raw), users))
+    b = rank_pages(enrich.lookup_join(changelog.distinct_views(shuffled), users))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

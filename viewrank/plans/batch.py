@@ -7,7 +7,7 @@ lookup join, window assignment, two-level aggregation and top-k ranking.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,9 @@ def join_misses_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
     users = changelog.latest_users(changes)
     missed = enrich.unmatched_views(inputs.views(spark, base_dir), users)
     classified = enrich.classify_misses(missed, users, changelog.tombstoned_keys(changes))
-    return classified.groupBy(F.date_trunc("hour", "ts").alias("hour"), "reason").agg(
+    # Hours since the epoch, so buckets do not depend on the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+    return classified.groupBy(hour.alias("hour"), "reason").agg(
         F.count("*").alias("views"), F.sum("viewtime").alias("viewtime")
     )
 
@@ -180,6 +182,8 @@ def backfill_top_pages(
 ) -> DataFrame:
     """Recompute the ranking of windows starting in ``[start, end)`` and replace them in a table.
 
+    ``start`` and ``end`` without a time zone are read as UTC.
+
     Only views that can fall in those windows are read (the time filter
     reaches the Parquet scan). The stored table is partitioned by window
     hour; only touched hours are rewritten, keeping their rows outside the
@@ -188,6 +192,9 @@ def backfill_top_pages(
     """
     from viewrank.sinks.merge import replace_range
 
+    # Bounds without a zone are UTC, whatever the session time zone.
+    start = start.replace(tzinfo=timezone.utc) if start is not None and start.tzinfo is None else start
+    end = end.replace(tzinfo=timezone.utc) if end is not None and end.tzinfo is None else end
     spec = config.DEFAULT_WINDOWS
     v = inputs.views(spark, base_dir)
     if start is not None:

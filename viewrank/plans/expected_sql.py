@@ -205,6 +205,6 @@ classified AS (
       WHEN lower(trim(m.userid)) IN (SELECT k FROM near) THEN 'near_match'
       ELSE 'unknown_user' END AS reason
   FROM missed m)
-SELECT date_trunc('hour', ts) AS hour, reason, count(*) AS views, CAST(sum(viewtime) AS BIGINT) AS viewtime
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, reason, count(*) AS views, CAST(sum(viewtime) AS BIGINT) AS viewtime
 FROM classified GROUP BY ALL
 """

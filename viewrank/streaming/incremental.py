@@ -60,7 +60,8 @@ class IncrementalTopPages:
     """``foreachBatch`` handler keeping page statistics and rankings current.
 
     Feed it enriched views (``seq, ts, user_key, userid, gender, pageid,
-    viewtime``) in arrival order, one micro-batch at a time.
+    viewtime``) in arrival order, one micro-batch at a time. Rows sharing a
+    ``seq`` must be exact copies.
     """
 
     def __init__(
@@ -134,7 +135,7 @@ class IncrementalTopPages:
         prev_id, prev_us = self.previous(spark, batch_id)
         # The micro-batch feeds two actions (its latest event time, then the
         # counted pairs); keep it rather than read the source twice.
-        views = batch.dropDuplicates(["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+        views = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process(spark, views, batch_id, prev_id, prev_us)
         finally:

@@ -175,7 +175,7 @@ def enriched_views_stream(spark: SparkSession, base_dir: str, work_dir: str | No
 
     def enrich_batch(batch: DataFrame, batch_id: int) -> None:
         current = read_users_table(batch.sparkSession, users_path)
-        out = enrich.lookup_join(batch.dropDuplicates(["seq"]), current)
+        out = enrich.lookup_join(batch.distinct(), current)
         out.write.mode("overwrite").parquet(f"{work}/enriched/batch_id={batch_id}")
 
     views = streams.pageview_stream(spark, base_dir)
