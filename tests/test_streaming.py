@@ -138,3 +138,23 @@ def test_emissions_respect_the_hold(spark, split_tables):
 
 def test_enriched_view_stream_equals_lookup(spark, odd):
     assert_same_rows(jobs.enriched_views_stream(spark, odd).drop("batch_id"), odd, sql.LOOKUP_JOIN)
+
+
+def test_users_stream_resumes_after_stop(spark, odd):
+    root = tempfile.mkdtemp(prefix="viewrank-users-")
+    changes = pq.read_table(f"{odd}/user_changes.parquet")
+    folder = f"{root}/user_changes.parquet"
+    os.makedirs(folder)
+    step = (changes.num_rows + 3) // 4
+    work = tempfile.mkdtemp(prefix="viewrank-work-")
+    table, checkpoint = f"{work}/users", f"{work}/checkpoint"
+    for i in range(4):
+        path = f"{folder}/part-{i}.parquet"
+        pq.write_table(changes.slice(i * step, step), path)
+        stamp = time.time() - 100 + i
+        os.utime(path, (stamp, stamp))
+        if i in (1, 3):
+            jobs.start_users_table_stream(spark, root, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    os.makedirs(f"{root}/whole")
+    pq.write_table(pq.read_table(folder), f"{root}/whole/user_changes.parquet")
+    assert_same_rows(jobs.read_users_table(spark, table), f"{root}/whole", sql.USERS_LATEST)
