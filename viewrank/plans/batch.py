@@ -39,7 +39,9 @@ def users_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every user's profile versions with ``[valid_from, valid_to)`` intervals."""
-    return changelog.user_versions(tables.read_user_changes(spark, base_dir))
+    return changelog.user_versions(tables.read_user_changes(spark, base_dir)).select(
+        "user_key", "seq", "valid_from", "valid_to", "deleted", "userid", "regionid", "gender"
+    )
 
 
 # ---------------------------------------------------------------- joins

@@ -83,8 +83,7 @@ WITH changes AS (SELECT DISTINCT * FROM user_changes WHERE user_key IS NOT NULL)
 SELECT user_key, seq, ts AS valid_from,
        lead(ts) OVER (PARTITION BY user_key ORDER BY ts, seq) AS valid_to,
        profile IS NULL AS deleted,
-       profile.registertime AS registertime, profile.userid AS userid,
-       profile.regionid AS regionid, profile.gender AS gender
+       profile.userid AS userid, profile.regionid AS regionid, profile.gender AS gender
 FROM changes
 """
 
