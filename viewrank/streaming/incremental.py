@@ -13,7 +13,7 @@ the micro-batch that wrote it, so a retried batch overwrites its own output
 and leaves everything else unchanged:
 
 ``progress/batch_id=k``   stream time after batch k
-``pairs/batch_id=k``      per (window, gender, page, viewer) view time of batch k
+``pairs/window_hour=h/batch_id=k``  per (window, gender, page, viewer) view time of batch k
 ``updates/batch_id=k``    new statistics of every key batch k changed  (with ``changelog``)
 ``page_stats``            the current statistics of every key (hour partitions, merged)
 ``rankings/batch_id=k``   re-ranked groups touched by batch k          (mode ``updates``)
@@ -24,7 +24,8 @@ and leaves everything else unchanged:
 
 Every micro-batch touches only windows within the grace of stream time, so
 the hour partitions it reads and rewrites are bounded by the grace, not by
-the history. All page statistics are kept, not only the top pages, because a
+the history; it lists only the folders of those hours and of the previous
+batch, never the whole state. All page statistics are kept, not only the top pages, because a
 page outside the top k can climb back.
 """
 
@@ -115,7 +116,17 @@ class IncrementalTopPages:
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
-        """(id, stream time in microseconds) of the last committed batch before ``batch_id``."""
+        """(id, stream time in microseconds) of the last committed batch before ``batch_id``.
+
+        Batch ids run consecutively, so the previous batch is read by its path;
+        the whole progress table is listed only when that batch left no record.
+        """
+        if batch_id > 0:
+            last = read_if_exists(spark, self.path("progress", batch_id - 1), "stream_us long, prev_batch_id long")
+            if last is not None:
+                row = last.first()
+                if row is not None:
+                    return batch_id - 1, row["stream_us"]
         progress = self.read(spark, "progress")
         if progress is None:
             return None, None
@@ -157,7 +168,7 @@ class IncrementalTopPages:
                 .agg(F.sum("viewtime").alias("viewtime"), F.min("ts").alias("first_ts"))
                 .withColumn(HOUR_PARTITION, hour_partition())
             )
-            delta = self._write(delta, "pairs", batch_id, (HOUR_PARTITION,))
+            delta = self._write_pairs(delta, batch_id)
             # Bounded by the grace plus the batch's span of stream time: a counted
             # window ends after (previous stream time - grace).
             hours = sorted(r[0] for r in delta.select(HOUR_PARTITION).distinct().collect())
@@ -177,12 +188,33 @@ class IncrementalTopPages:
             [(batch_id, stream_us, prev_id)], "batch_id long, stream_us long, prev_batch_id long"
         ).drop("batch_id").write.mode("overwrite").parquet(self.path("progress", batch_id))
 
-    def _update_stats(self, spark: SparkSession, batch_id: int, delta: DataFrame, hours: list[str]) -> DataFrame:
-        pairs = (
-            spark.read.option("basePath", self.path("pairs"))
+    def _write_pairs(self, delta: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's viewer totals under ``pairs/window_hour=h/batch_id=k``.
+
+        Only the (hour, batch) partitions of this batch are replaced, so a retry
+        overwrites its own output and nothing else.
+        """
+        (
+            delta.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(HOUR_PARTITION, "batch_id")
             .parquet(self.path("pairs"))
-            .where(F.col(HOUR_PARTITION).isin(*hours))
         )
+        base = self.path("pairs")
+        return (
+            delta.sparkSession.read.option("basePath", base)
+            .parquet(f"{base}/{HOUR_PARTITION}=*/batch_id={batch_id}")
+            .drop("batch_id")
+        )
+
+    def _pairs_of_hours(self, spark: SparkSession, hours: list[str]) -> DataFrame:
+        """Stored viewer totals of the given hours, listing only their folders."""
+        base = self.path("pairs")
+        return spark.read.option("basePath", base).parquet(*[f"{base}/{HOUR_PARTITION}={h}" for h in hours])
+
+    def _update_stats(self, spark: SparkSession, batch_id: int, delta: DataFrame, hours: list[str]) -> DataFrame:
+        pairs = self._pairs_of_hours(spark, hours)
         earlier = pairs.where(F.col("batch_id") < batch_id)
         if earlier.limit(1).count() == 0:
             # Nothing stored for these hours yet: this batch's viewer totals are the whole state.
