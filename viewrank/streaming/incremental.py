@@ -322,7 +322,12 @@ class IncrementalTopPages:
         stats = self.read(spark, "page_stats")
         if stats is None:
             return
-        rows = join_null_safe(stats, due.select(*GROUP), list(GROUP), "left_semi")
+        lo, hi = due.agg(F.min(hour_partition()), F.max(hour_partition())).first()
+        if lo is None:
+            return
+        # Only the hours holding due windows are read (partition pruning).
+        in_hours = stats.where(F.col(HOUR_PARTITION).between(lo, hi))
+        rows = join_null_safe(in_hours, due.select(*GROUP), list(GROUP), "left_semi")
         emitted = self._ranked(rows).withColumn("emitted_at", F.timestamp_micros(F.lit(stream_us)))
         self._write(emitted, "emissions", batch_id)
 
