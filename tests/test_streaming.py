@@ -158,3 +158,13 @@ def test_users_stream_resumes_after_stop(spark, odd):
     os.makedirs(f"{root}/whole")
     pq.write_table(pq.read_table(folder), f"{root}/whole/user_changes.parquet")
     assert_same_rows(jobs.read_users_table(spark, table), f"{root}/whole", sql.USERS_LATEST)
+
+
+def test_echo_prints_emissions(spark, split_tables, capsys):
+    root, parts = split_tables
+    _land(root, parts, 2)
+    work = tempfile.mkdtemp(prefix="viewrank-work-")
+    query, _ = jobs.start_top_pages_engine(spark, root, work, ("updates",), echo_rows=3)
+    query.awaitTermination()
+    out = capsys.readouterr().out
+    assert "-- rankings, batch 0" in out and "window_start" in out

@@ -75,6 +75,7 @@ class IncrementalTopPages:
         modes: Iterable[str] = (),
         keyed_records: bool = False,
         changelog: bool = False,
+        echo_rows: int = 0,
     ) -> None:
         unknown = set(modes) - set(MODES)
         if unknown:
@@ -88,6 +89,8 @@ class IncrementalTopPages:
         self.modes = tuple(modes)
         self.keyed_records = keyed_records
         self.changelog = changelog
+        # Print up to this many rows of every emission to standard output, for watching a job.
+        self.echo_rows = echo_rows
 
     # ------------------------------------------------------------ storage
 
@@ -103,7 +106,11 @@ class IncrementalTopPages:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name, batch_id))
-        return df.sparkSession.read.parquet(self.path(name, batch_id))
+        written = df.sparkSession.read.parquet(self.path(name, batch_id))
+        if self.echo_rows and name in ("updates", "rankings", "final", "emissions"):
+            print(f"-- {name}, batch {batch_id}")
+            written.show(self.echo_rows, truncate=False)
+        return written
 
     def _stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         """Write an intermediate result of this batch and continue from the written copy.

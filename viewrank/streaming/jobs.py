@@ -61,9 +61,13 @@ def start_top_pages_engine(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     changelog: bool = False,
+    echo_rows: int = 0,
 ) -> tuple[StreamingQuery, IncrementalTopPages]:
-    """Start the view stream feeding an :class:`IncrementalTopPages` in ``work_dir``."""
-    engine = IncrementalTopPages(work_dir, modes=modes, changelog=changelog)
+    """Start the view stream feeding an :class:`IncrementalTopPages` in ``work_dir``.
+
+    ``echo_rows`` prints that many rows of each batch's results, to watch a job run.
+    """
+    engine = IncrementalTopPages(work_dir, modes=modes, changelog=changelog, echo_rows=echo_rows)
     writer = (
         enriched_view_stream(spark, base_dir, max_files_per_trigger=max_files_per_trigger)
         .writeStream.foreachBatch(engine.process_batch)
