@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from viewrank import config, session
 from viewrank.operators import enrich
 from viewrank.plans import inputs
-from viewrank.plans.topics import TOP_PAGES_SUBJECT
 from viewrank.plans.users import merge_user_changes, read_users_table
 from viewrank.sinks.merge import read_if_exists
 from viewrank.sources import records as rec
