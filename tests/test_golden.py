@@ -187,3 +187,28 @@ def test_input_order_does_not_change_the_ranking(spark, sf0001):
     a = rank_pages(enrich.lookup_join(changelog.distinct_views(raw), users))
     b = rank_pages(enrich.lookup_join(changelog.distinct_views(shuffled), users))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_as_of_join_edges(spark):
+    # Made-up history: equal time stamps, a deletion then re-creation, and a
+    # version that stays in force across several days.
+    day = 86_400
+    changes = spark.createDataFrame(
+        [
+            (1, at(10), "u", profile("F", key="u")),
+            (2, at(10), "u", profile("M", key="u")),
+            (3, at(20), "u", None),
+            (4, at(30), "u", profile("O", key="u")),
+            (5, at(0), "w", profile("F", key="w")),
+            (6, at(3 * day), "w", profile("M", key="w")),
+        ],
+        schemas.USER_CHANGES,
+    )
+    views = views_df(
+        spark,
+        [(5, "u", "P", 1), (10, "u", "P", 2), (15, "u", "P", 3), (20, "u", "P", 4), (25, "u", "P", 5),
+         (30, "u", "P", 6), (40, "u", "P", 7), (1.5 * day, "w", "P", 8), (4 * day, "w", "P", 9)],
+    )
+    joined = enrich.as_of_join(changelog.distinct_views(views), changelog.user_versions(changes))
+    got = sorted((r["viewtime"], r["gender"]) for r in joined.collect())
+    assert got == [(2, "M"), (3, "M"), (6, "O"), (7, "O"), (8, "F"), (9, "M")]
