@@ -26,3 +26,11 @@ def without(df: DataFrame, names) -> DataFrame:
 def row_key(bits: int, *parts) -> Column:
     """A uniform integer in ``[0, 2**bits)`` that depends only on the given columns."""
     return F.shiftrightunsigned(F.xxhash64(*parts), 64 - bits)
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row.
+
+    A column used inside a lambda is otherwise computed again for every element.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrank.llm.boilerplate import drop_site_lines, host_of, html_lines
 from viewrank.llm.columns import text_or_empty
 from viewrank.llm.decontamination import find_benchmark_items
 from viewrank.llm.mixing import mix_sources
 from viewrank.llm.quality import score_quality, train_quality_model
+from viewrank.llm.secret_scan import find_secrets, span_labels
 from viewrank.llm.sharding import kd_shards, number_slots
 from viewrank.llm.simhash import near_duplicates
+from viewrank.llm.spans import remove_repeated_spans
 from viewrank.session import materialize
 from viewrank.sources.tables import table_path
 
@@ -70,3 +73,32 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that lose passages which another document, or an earlier place, already has."""
+    return remove_repeated_spans(read_table(spark, folder, "documents"), run=3)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and random-looking tokens in every document, by position."""
+    found = read_table(spark, folder, "documents").select("doc_id", find_secrets().alias("spans"))
+    known = F.filter("spans", lambda s: s["kind"] < 3)
+    counts = [
+        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(name)
+        for k, name in enumerate(("n_assign", "n_access", "n_hex"))
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(span_labels(known), 256).alias("base_sha256"),
+        span_labels(F.col("spans")).alias("spans"),
+    )
+
+
+def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of every web page without the lines that its host repeats."""
+    pages = read_table(spark, folder, "pages").select(
+        "page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text")
+    )
+    return drop_site_lines(pages)
