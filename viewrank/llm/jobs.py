@@ -14,6 +14,7 @@ from viewrank.llm.secret_scan import find_secrets, span_labels
 from viewrank.llm.sharding import kd_shards, number_slots
 from viewrank.llm.simhash import near_duplicates
 from viewrank.llm.spans import remove_repeated_spans
+from viewrank.llm.substrings import find_repeated_bytes
 from viewrank.session import materialize
 from viewrank.sources.tables import table_path
 
@@ -102,3 +103,11 @@ def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text")
     )
     return drop_site_lines(pages)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when all strings of 200 bytes that occur twice are removed."""
+    cut = find_repeated_bytes(read_table(spark, folder, "documents"), length=200)
+    return cut.select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
+    )
