@@ -93,24 +93,25 @@ def link_within(members: np.ndarray, distance: int) -> list[tuple[int, int]]:
 def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Links ``a, b`` that connect distinct ``fingerprint`` values as all pairs within ``distance`` bits would.
 
-    ``fingerprints`` must be cheap to read again. Keys held by two fingerprints
-    are verified in place. The members of fuller keys are gathered and linked by
-    :func:`link_within`. A key with more than ``GATHER_LIMIT`` members is not
-    gathered: two fingerprints within 2r bits share a point within r bits of both, so its members are
-    linked through the smallest fingerprint around every such point, which loses no connection.
+    Postings are shuffled once, and only those whose key another fingerprint shares go on. The members of
+    a key are gathered and linked by :func:`link_within`. A key with more than ``GATHER_LIMIT``
+    members is not gathered but linked through midpoints, which loses no connection.
     """
     masks = F.array(*[F.lit(m) for m in _position_masks(8 - distance)])
-    postings = fingerprints.select("fingerprint", F.posexplode(masks).alias("positions", "mask")).select(
-        "fingerprint", "positions", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes")
+    postings = (
+        fingerprints.select("fingerprint", F.posexplode(masks).alias("positions", "mask"))
+        .select("fingerprint", "positions", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes"))
+        .repartition("positions", "bytes")
     )
-    keys = materialize(
+    # The lowest and highest member tell whether a key is shared and, unlike a bare count, read the same
+    # columns as the join, so both use one shuffle.
+    shared = (
         postings.groupBy("positions", "bytes")
-        .agg(F.count("*").alias("members"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
-        .where("members > 1"),
-        "simhash-keys",
+        .agg(F.count("*").alias("members"), F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
+        .where("low != high")
+        .select("positions", "bytes", "members")
     )
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    pairs = keys.where("members = 2").where(near).select("a", "b")
+    members = materialize(postings.join(shared.hint("shuffle_hash"), ["positions", "bytes"]), "simhash-members")
 
     @arrow_udf("array<struct<a:long,b:long>>")
     def linked(groups: pa.Array) -> pa.Array:
@@ -119,23 +120,21 @@ def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
         ]
         return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    full = keys.where((F.col("members") > 2) & (F.col("members") <= GATHER_LIMIT)).select("positions", "bytes")
-    gathered = (
-        postings.join(full, ["positions", "bytes"])
+    links = (
+        members.where(F.col("members") <= GATHER_LIMIT)
         .groupBy("positions", "bytes")
         .agg(F.collect_list("fingerprint").alias("group"))
         .select(F.explode(linked("group")).alias("link"))
         .select("link.a", "link.b")
     )
-    links = pairs.unionByName(gathered)
-    crowded = keys.where(F.col("members") > GATHER_LIMIT).select("positions", "bytes")
+    crowded = members.where(F.col("members") > GATHER_LIMIT).select("fingerprint").distinct()
     if not crowded.isEmpty():
-        links = links.unionByName(_midpoint_links(postings, crowded, distance))
+        links = links.unionByName(_midpoint_links(crowded, distance))
     return links.distinct()
 
 
-def _midpoint_links(postings: DataFrame, crowded: DataFrame, distance: int) -> DataFrame:
-    """Links of the members of crowded keys through the points between them.
+def _midpoint_links(members: DataFrame, distance: int) -> DataFrame:
+    """Links of distinct fingerprints through the points between them.
 
     Two fingerprints within ``distance`` bits have a point within half of it of one
     and within the rest of the other. Everything around a point is linked to the
@@ -143,7 +142,6 @@ def _midpoint_links(postings: DataFrame, crowded: DataFrame, distance: int) -> D
     """
     inner = distance // 2
     flips = [sum(1 << b for b in bits) for r in range(distance - inner + 1) for bits in combinations(range(64), r)]
-    members = postings.join(crowded, ["positions", "bytes"]).select("fingerprint").distinct()
     around = members.select(
         "fingerprint", F.explode(F.array(*[F.lit(_signed(f)) for f in flips])).alias("flip")
     ).select("fingerprint", "flip", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"))
