@@ -55,8 +55,12 @@ def fingerprint_hashes(fingerprint: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Shared share of two sets of fingerprint hashes, 0 to 1; two empty ones are alike."""
-    shared = F.size(F.array_intersect(a, b))
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
+
+    def share(both: Column) -> Column:
+        every = F.size(a) + F.size(b) - both
+        return F.when(every == 0, 1.0).otherwise(both / every)
+
+    return let(F.size(F.array_intersect(a, b)), share)
 
 
 def fingerprint_text(name: str = "text") -> Column:
