@@ -4,8 +4,9 @@ The strings that start at successive bytes of a text are grouped by anchors: the
 anchor of a string is its smallest hashed 32-byte gram, so equal strings have the same anchor
 wherever they stand, and about 85 successive strings share one. Only strings whose
 anchor gram occurs elsewhere can repeat. Most of those lie inside a longer repeat and are settled
-together, by comparing the whole stretch that shares the anchor; the strings at the edges of
-repeats are compared one by one.
+together, by comparing the whole stretch that shares the anchor. At the edges of repeats, stretches
+with the same gram are laid over each other at it: how far they agree to the left and to the right
+tells which of their strings are equal.
 """
 
 from __future__ import annotations
@@ -24,7 +25,15 @@ from viewrank.session import materialize
 GRAM = 32
 # Bytes of a text whose anchors are found at a time, which bounds the memory a long text needs.
 BLOCK = 1 << 20
-_SEGMENTS = "text_key long, gram long, first int, last int, stretch long"
+# Different stretches with one gram that one task compares pair by pair; if there are more, their strings are compared by hash.
+PAIR_LIMIT = 64
+_SEGMENTS = "text_key long, gram long, first int, last int, anchor int, stretch long"
+_BODIES = "text_key long, gram long, first int, last int, anchor int, body binary"
+_BODIES_ARROW = pa.schema(
+    [("text_key", pa.int64()), ("gram", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]
+    + [("anchor", pa.int32()), ("body", pa.binary())]
+)
+_STARTS_ARROW = pa.list_(pa.struct([("text_key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
 _STRINGS = "text_key long, gram long, at int, string long"
 
 
@@ -41,7 +50,7 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def anchored_stretches(data: bytes, length: int):
-    """``(gram, first, last)``: the starts ``first`` to ``last`` whose ``length``-byte strings share an anchor."""
+    """``(gram, first, last, anchor)``: starts ``first`` to ``last``, whose ``length``-byte strings share an anchor."""
     for offset in range(0, len(data) - length + 1, BLOCK):
         part = np.frombuffer(data, np.uint8, min(BLOCK + length - 1, len(data) - offset), offset)
         with np.errstate(over="ignore"):
@@ -57,7 +66,39 @@ def anchored_stretches(data: bytes, length: int):
         anchor = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         last = np.append(first[1:], len(anchor)) - 1
-        yield grams[anchor[first]].view(np.int64), first + offset, last + offset
+        yield grams[anchor[first]].view(np.int64), first + offset, last + offset, anchor[first] + offset
+
+
+def shared_starts(members: list[dict], length: int) -> list[dict]:
+    """The starts in each stretch whose strings another one of ``members``, laid over it at the anchor, has too."""
+    sides = []
+    for m in members:
+        cut = m["anchor"] - m["first"]
+        left, right = m["body"][:cut], m["body"][cut:]
+        # Read backwards from the anchor and forwards from it, padded to one width, so that the
+        # highest differing bit of two numbers tells how many bytes agree.
+        sides.append(
+            (
+                int.from_bytes(left[::-1].ljust(length, b"\0"), "big"),
+                int.from_bytes(right.ljust(2 * length, b"\0"), "big"),
+                len(left),
+                len(right),
+            )
+        )
+    found = []
+    for i, (m, x) in enumerate(zip(members, sides)):
+        ranges = set()
+        for j, y in enumerate(sides):
+            if i == j:
+                continue
+            before = min(x[2], y[2], length - ((x[0] ^ y[0]).bit_length() + 7) // 8)
+            after = min(x[3], y[3], 2 * length - ((x[1] ^ y[1]).bit_length() + 7) // 8)
+            first = max(m["first"], m["anchor"] - before)
+            last = min(m["last"], m["anchor"] + after - length)
+            if first <= last:
+                ranges.add((first, last))
+        found.extend({"text_key": m["text_key"], "first": a, "last": b} for a, b in ranges)
+    return found
 
 
 def _signed(value: int) -> int:
@@ -114,7 +155,7 @@ def find_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = text.as_py().encode("utf-8", "surrogatepass")
-                for gram, first, last in anchored_stretches(data, length):
+                for gram, first, last, anchor in anchored_stretches(data, length):
                     whole = [_signed(xxhash.xxh3_64_intdigest(data[a : b + length])) for a, b in zip(first.tolist(), last.tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -122,27 +163,58 @@ def find_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
                             pa.array(gram),
                             pa.array(first.astype(np.int32)),
                             pa.array(last.astype(np.int32)),
+                            pa.array(anchor.astype(np.int32)),
                             pa.array(whole, pa.int64()),
                         ],
-                        names=["text_key", "gram", "first", "last", "stretch"],
+                        names=["text_key", "gram", "first", "last", "anchor", "stretch"],
                     )
 
     found = materialize(
         texts.where(F.octet_length("text") >= length).select("text_key", "text").mapInArrow(stretches, _SEGMENTS),
         "stretches",
     )
-    # One row per different stretch, and whether its gram has others.
-    place = F.struct("text_key", "first", "last")
-    kinds = found.groupBy("gram", "stretch").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
-    kinds = materialize(kinds, "stretch-kinds")
-    mixed = kinds.groupBy("gram").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("a != b")
-    edges = materialize(kinds.join(mixed.select("gram"), "gram"), "stretch-edges")
+    # One row for each different stretch, where its gram has several.
+    place = F.struct("text_key", "first", "last", "anchor")
+    kinds = materialize(
+        found.groupBy("gram", "stretch").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "stretch-kinds"
+    )
+    forms = kinds.groupBy("gram").agg(F.count("*").alias("forms")).where("forms > 1")
+    wanted = (
+        kinds.join(forms, "gram")
+        .groupBy("place.text_key")
+        .agg(F.collect_list(F.struct("gram", "forms", "place.first", "place.last", "place.anchor")).alias("ranges"))
+    )
+    edges = materialize(
+        texts.join(wanted, "text_key").select("text_key", "text", "ranges").dropDuplicates(["text_key"]), "stretch-edges"
+    )
+
+    def bodies(batches):
+        for batch in batches:
+            for key, text, ranges in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                data = text.as_py().encode("utf-8", "surrogatepass")
+                ranges = [r for r in ranges if r["forms"] <= PAIR_LIMIT]
+                rows = [r | {"text_key": key, "body": data[r["first"] : r["last"] + length]} for r in ranges]
+                yield pa.RecordBatch.from_pylist(rows, _BODIES_ARROW)
+
+    @arrow_udf("array<struct<text_key:bigint,first:int,last:int>>")
+    def laid_over(groups: pa.Array) -> pa.Array:
+        return pa.array([shared_starts(g.as_py(), length) for g in groups], _STARTS_ARROW)
+
+    paired = (
+        edges.mapInArrow(bodies, _BODIES)
+        .groupBy("gram")
+        .agg(F.collect_list(F.struct("text_key", "first", "last", "anchor", "body")).alias("members"))
+        .select(F.explode(laid_over("members")).alias("found"))
+        .select("found.*")
+    )
 
     def strings(batches):
         for batch in batches:
             for key, text, ranges in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 data = text.as_py().encode("utf-8", "surrogatepass")
                 for r in ranges:
+                    if r["forms"] <= PAIR_LIMIT:
+                        continue
                     at = range(r["first"], r["last"] + 1)
                     own = [_signed(xxhash.xxh3_64_intdigest(data[i : i + length])) for i in at]
                     yield pa.RecordBatch.from_arrays(
@@ -155,15 +227,12 @@ def find_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
                         names=["text_key", "gram", "at", "string"],
                     )
 
-    wanted = edges.groupBy(F.col("place.text_key").alias("text_key")).agg(
-        F.collect_list(F.struct("gram", "place.first", "place.last")).alias("ranges")
-    )
-    one_of_each = texts.join(wanted, "text_key").select("text_key", "text", "ranges").dropDuplicates(["text_key"])
-    single = materialize(one_of_each.mapInArrow(strings, _STRINGS), "edge-strings")
+    single = materialize(edges.mapInArrow(strings, _STRINGS), "edge-strings")
     twice = single.groupBy("gram", "string").agg(F.count("*").alias("n")).where("n > 1").select("gram", "string")
     starts = (
         found.join(kinds.where("copies > 1").select("gram", "stretch"), ["gram", "stretch"], "left_semi")
         .select("text_key", "first", "last")
+        .unionByName(paired)
         .unionByName(
             single.join(twice, ["gram", "string"], "left_semi").select(
                 "text_key", F.col("at").alias("first"), F.col("at").alias("last")
