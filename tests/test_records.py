@@ -186,3 +186,22 @@ def test_topic_stream_matches_lateness_cut(spark, decoded):
     want = sorted(tuple(normalise(v) for v in row) for row in con.execute(sql.TOP_PAGES_WITH_LATENESS_CUT).fetchall())
     got = sorted(spark_rows(jobs.top_pages_topic_stream(spark, base)))
     assert got == want
+
+
+def test_any_bytes_get_a_reason(spark):
+    """Made-up records: ids beyond INT, white space around the object, and text after it."""
+    schema = rec.RecordSchema.parse('{"type":"object","properties":{"a":{"type":"integer"}},"required":["a"]}')
+    values = {
+        0: b"\x00\xff\xff\xff\xff{}",
+        1: b"\x07\x80\x00\x00\x00{}",
+        2: b'\x00\x00\x00\x00\x01\n {"a": 1}\r\n\t',
+        3: b'\x00\x00\x00\x00\x01{"a": 1} {"a": 2}',
+        4: b'\x00\x00\x00\x00\x01{"a": 1}, {"a": 2}',
+        5: b"\x00\x00\x00\x00\x01",
+    }
+    rows = spark.createDataFrame(
+        [("t", 0, k, bytearray(v)) for k, v in values.items()], "topic string, partition int, offset long, value binary"
+    )
+    checked = rec.check_records(rows, {("t-value", 1): schema})
+    got = {r["offset"]: r["reason"] for r in checked.select("offset", "reason").collect()}
+    assert got == {0: "unknown_schema", 1: "bad_magic", 2: None, 3: "bad_body", 4: "bad_body", 5: "bad_body"}

@@ -140,6 +140,19 @@ def test_enriched_view_stream_equals_lookup(spark, odd):
     assert_same_rows(jobs.enriched_views_stream(spark, odd).drop("batch_id"), odd, sql.LOOKUP_JOIN)
 
 
+def test_enriched_view_stream_keeps_very_late_and_drops_repeated_views(spark, odd):
+    """A second run brings views days older than the first run's, and some of its views again."""
+    root, work = (tempfile.mkdtemp(prefix=f"viewrank-{n}-") for n in ("late", "work"))
+    os.symlink(f"{odd}/user_changes.parquet", f"{root}/user_changes.parquet")
+    views = pq.read_table(f"{odd}/pageviews.parquet").sort_by([("ts", "descending")])
+    os.makedirs(f"{root}/pageviews.parquet")
+    half = views.num_rows // 2
+    for name, part in (("a", views.slice(0, half)), ("b", views.slice(half - 100))):
+        pq.write_table(part, f"{root}/pageviews.parquet/{name}.parquet")
+        got = jobs.enriched_views_stream(spark, root, work)
+    assert_same_rows(got.drop("batch_id"), odd, sql.LOOKUP_JOIN)
+
+
 def test_users_stream_resumes_after_stop(spark, odd):
     root = tempfile.mkdtemp(prefix="viewrank-users-")
     changes = pq.read_table(f"{odd}/user_changes.parquet")

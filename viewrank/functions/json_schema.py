@@ -105,7 +105,7 @@ class RecordSchema:
 
         The text must hold a single JSON object and nothing after it.
         """
-        body = F.trim(text)
+        body = F.btrim(text, F.lit(" \t\r\n"))
         checks = [
             parsed.isNotNull(),
             type_matches(parsed, "object"),

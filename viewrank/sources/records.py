@@ -40,12 +40,23 @@ def load_registry(registry: DataFrame) -> dict[tuple[str, int], RecordSchema]:
 
 
 def schema_id_of(value: Column) -> Column:
-    """The big-endian schema id in bytes 2-5 of an encoded value."""
-    return F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long").cast("int")
+    """The big-endian schema id in bytes 2-5 of an encoded value, unsigned."""
+    return F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
 
 
 def body_of(value: Column) -> Column:
-    return F.substring(value, 6, 1 << 30)
+    return F.substr(value, F.lit(6))
+
+
+def single_json_value(text: Column) -> Column:
+    """``text`` parsed as JSON, or null unless it holds exactly one value.
+
+    The parser ignores whatever follows a value. Inside an array that ends with a
+    marker, anything between the value and the marker shows.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of body"]')))
+    alone = F.try_variant_get(wrapped, "$[1]", "string") == "end of body"
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def check_records(
@@ -58,7 +69,7 @@ def check_records(
     subject = F.concat(F.col("topic"), F.lit("-value"))
     sid = schema_id_of(value)
     text = body_of(value).cast("string")
-    parsed = F.try_parse_json(text)
+    parsed = single_json_value(text)
 
     registered = F.lit(False)
     conforms = F.lit(False)
@@ -80,6 +91,8 @@ def check_records(
     )
     return (
         out.withColumn("reason", reason.cast("string"))
+        # Registered ids are INT; a larger one cannot be registered.
+        .withColumn("schema_id", F.col("schema_id").try_cast("int"))
         .withColumn("tombstone", value.isNull() & F.col("reason").isNull())
         .drop("__text")
     )

@@ -169,8 +169,9 @@ def enriched_views_stream(spark: SparkSession, base_dir: str, work_dir: str | No
 
     Each micro-batch of views joins the users table as it stands when the
     batch runs (re-read per batch), and its enriched rows are written under
-    the batch id. The users stream runs first here; started side by side
-    they interleave.
+    the batch id. However late a view is, it is enriched; a repeated delivery is
+    recognised among the stored views of the batch's own span of event time. The users
+    stream runs first here; started side by side they interleave.
     """
     work = work_dir or session.new_work_dir(spark, "enriched_views_stream")
     users_path = f"{work}/users"
@@ -179,12 +180,16 @@ def enriched_views_stream(spark: SparkSession, base_dir: str, work_dir: str | No
     def enrich_batch(batch: DataFrame, batch_id: int) -> None:
         current = read_users_table(batch.sparkSession, users_path)
         out = enrich.lookup_join(batch.distinct(), current)
+        stored = read_if_exists(batch.sparkSession, f"{work}/enriched")
+        first, last = batch.agg(F.min("ts"), F.max("ts")).first()
+        if stored is not None and first is not None:
+            earlier = stored.where((F.col("batch_id") < batch_id) & F.col("ts").between(first, last))
+            out = out.join(earlier.select("seq"), "seq", "left_anti")
         out.write.mode("overwrite").parquet(f"{work}/enriched/batch_id={batch_id}")
 
-    views = streams.pageview_stream(spark, base_dir)
-    views = views.withWatermark("ts", f"{DEDUP_DELAY_SECONDS} seconds").dropDuplicatesWithinWatermark(["seq"])
     query = (
-        views.writeStream.foreachBatch(enrich_batch)
+        streams.pageview_stream(spark, base_dir)
+        .writeStream.foreachBatch(enrich_batch)
         .option("checkpointLocation", f"{work}/views_checkpoint")
         .trigger(availableNow=True)
         .start()
