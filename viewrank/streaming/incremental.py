@@ -172,7 +172,7 @@ class IncrementalTopPages:
             counted = windows.assign_windows(timed, self.spec).where(lateness.counts_in_window(self.grace_seconds))
             delta = (
                 counted.groupBy("window_start", "window_end", "gender", "pageid", "userid")
-                .agg(F.sum("viewtime").alias("viewtime"), F.min("ts").alias("first_ts"))
+                .agg(F.sum("viewtime").alias("viewtime"), F.min("stream_time").alias("first_ts"))
                 .withColumn(HOUR_PARTITION, hour_partition())
             )
             delta = self._write_pairs(delta, batch_id)
@@ -313,7 +313,8 @@ class IncrementalTopPages:
         if pending is None:
             pending = spark.createDataFrame([], pending_schema)
         if delta is not None:
-            # A group's hold starts at the event time of its first update while nothing is held.
+            # A group's hold starts at the stream time of its first update while nothing is held, so
+            # that late views are held as long as others.
             started = delta.groupBy(*GROUP).agg(F.unix_micros(F.min("first_ts")).alias("since_us"))
             fresh = join_null_safe(started, pending, list(GROUP), "left_anti")
             pending = pending.unionByName(fresh)
