@@ -4,14 +4,14 @@ The strings that start at successive bytes of a text are grouped by anchors: the
 anchor of a string is its smallest hashed 32-byte gram, so equal strings have the same anchor
 wherever they stand, and about 85 successive strings share one. Only strings whose
 anchor gram occurs elsewhere can repeat. Most of those lie inside a longer repeat and are settled
-together, by comparing the whole stretch that shares the anchor. At the edges of repeats, stretches
-with the same gram are laid over each other at it: how far they agree to the left and to the right
-tells which of their strings are equal.
+together, by comparing the whole stretch that shares the anchor. At the edges of repeats, the suffixes of
+all stretches with the same gram are sorted (:mod:`viewrank.llm.suffixes`), and equal neighbours are repeats.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from viewrank.llm.suffixes import equal_runs
 from viewrank.session import materialize
 
 GRAM = 32
 # Bytes of a text whose anchors are found at a time, which bounds the memory a long text needs.
 BLOCK = 1 << 20
-# Different stretches with one gram that one task compares pair by pair; if there are more, their strings are compared by hash.
-PAIR_LIMIT = 64
+# Different stretches with one gram whose suffixes one task sorts; if there are more, Spark groups them by hash, in pieces.
+SORT_LIMIT = 64
+# Successive starts in a piece: about the root of those in a stretch, so that there are as few pieces as starts in one.
+PIECE = 13
 _SEGMENTS = "text_key long, gram long, first int, last int, anchor int, stretch long"
 _BODIES = "text_key long, gram long, first int, last int, anchor int, body binary"
 _BODIES_ARROW = pa.schema(
@@ -34,7 +37,11 @@ _BODIES_ARROW = pa.schema(
     + [("anchor", pa.int32()), ("body", pa.binary())]
 )
 _STARTS_ARROW = pa.list_(pa.struct([("text_key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
-_STRINGS = "text_key long, gram long, at int, string long"
+_PIECES = "text_key long, gram long, first int, core long, piece long, strings array<bigint>"
+_PIECES_ARROW = pa.schema(
+    [("text_key", pa.int64()), ("gram", pa.int64()), ("first", pa.int32()), ("core", pa.int64())]
+    + [("piece", pa.int64()), ("strings", pa.list_(pa.int64()))]
+)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -69,40 +76,43 @@ def anchored_stretches(data: bytes, length: int):
         yield grams[anchor[first]].view(np.int64), first + offset, last + offset, anchor[first] + offset
 
 
+def cut_pieces(first: int, last: int, anchor: int, length: int):
+    """The starts ``first`` to ``last`` in pieces of up to ``PIECE``, bounded at equal distances from the anchor.
+
+    Equal strings stand in the same piece of their stretches. Yields the first and last start of each piece, and
+    the slice of bytes that all strings of such a piece share.
+    """
+    while first <= last:
+        near = anchor - (anchor - first) // PIECE * PIECE
+        yield first, min(last, near), slice(near, near - PIECE + 1 + length)
+        first = near + 1
+
+
 def shared_starts(members: list[dict], length: int) -> list[dict]:
-    """The starts in each stretch whose strings another one of ``members``, laid over it at the anchor, has too."""
-    sides = []
+    """The starts in each stretch whose strings another one of ``members`` has too, as ranges.
+
+    Only pieces whose shared bytes another stretch has can repeat, and equal pieces repeat as a whole. The suffixes
+    that start in the others are sorted by their first ``length`` bytes, which brings equal ones together.
+    """
+    alike = defaultdict(lambda: defaultdict(list))
     for m in members:
-        cut = m["anchor"] - m["first"]
-        left, right = m["body"][:cut], m["body"][cut:]
-        # Read backwards from the anchor and forwards from it, padded to one width, so that the
-        # highest differing bit of two numbers tells how many bytes agree.
-        sides.append(
-            (
-                int.from_bytes(left[::-1].ljust(length, b"\0"), "big"),
-                int.from_bytes(right.ljust(2 * length, b"\0"), "big"),
-                len(left),
-                len(right),
-            )
-        )
-    found = []
-    for i, (m, x) in enumerate(zip(members, sides)):
-        ranges = set()
-        for j, y in enumerate(sides):
-            if i == j:
-                continue
-            before = min(x[2], y[2], length - ((x[0] ^ y[0]).bit_length() + 7) // 8)
-            after = min(x[3], y[3], 2 * length - ((x[1] ^ y[1]).bit_length() + 7) // 8)
-            first = max(m["first"], m["anchor"] - before)
-            last = min(m["last"], m["anchor"] + after - length)
-            if first <= last:
-                ranges.add((first, last))
-        found.extend({"text_key": m["text_key"], "first": a, "last": b} for a, b in ranges)
-    return found
-
-
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >= 1 << 63 else value
+        body, offset = m["body"], m["first"]
+        for first, last, core in cut_pieces(0, m["last"] - offset, m["anchor"] - offset, length):
+            alike[body[core]][body[first : last + length]].append((m["text_key"], offset + first, offset + last))
+    found, suffixes = [], []
+    for pieces in alike.values():
+        for piece, places in pieces.items():
+            if len(places) > 1:
+                found.extend(places)
+            if len(pieces) > 1:
+                key, first, last = places[0]
+                suffixes.extend((piece[i : i + length], (key, first + i)) for i in range(last - first + 1))
+    found.extend((key, at, at) for run in equal_runs(suffixes) if len(run) > 1 for _, (key, at) in run)
+    return [{"text_key": key, "first": first, "last": last} for key, first, last in found]
+
+
+def _hash(data: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
 
 def cut_bytes(data: bytes, starts: list[tuple[int, int]], length: int) -> dict:
@@ -156,7 +166,7 @@ def find_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = text.as_py().encode("utf-8", "surrogatepass")
                 for gram, first, last, anchor in anchored_stretches(data, length):
-                    whole = [_signed(xxhash.xxh3_64_intdigest(data[a : b + length])) for a, b in zip(first.tolist(), last.tolist())]
+                    whole = [_hash(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(np.full(len(gram), key, np.int64)),
@@ -192,52 +202,69 @@ def find_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
         for batch in batches:
             for key, text, ranges in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 data = text.as_py().encode("utf-8", "surrogatepass")
-                ranges = [r for r in ranges if r["forms"] <= PAIR_LIMIT]
+                ranges = [r for r in ranges if r["forms"] <= SORT_LIMIT]
                 rows = [r | {"text_key": key, "body": data[r["first"] : r["last"] + length]} for r in ranges]
                 yield pa.RecordBatch.from_pylist(rows, _BODIES_ARROW)
 
     @arrow_udf("array<struct<text_key:bigint,first:int,last:int>>")
-    def laid_over(groups: pa.Array) -> pa.Array:
+    def sort_suffixes(groups: pa.Array) -> pa.Array:
         return pa.array([shared_starts(g.as_py(), length) for g in groups], _STARTS_ARROW)
 
     paired = (
         edges.mapInArrow(bodies, _BODIES)
         .groupBy("gram")
         .agg(F.collect_list(F.struct("text_key", "first", "last", "anchor", "body")).alias("members"))
-        .select(F.explode(laid_over("members")).alias("found"))
+        .select(F.explode(sort_suffixes("members")).alias("found"))
         .select("found.*")
     )
 
-    def strings(batches):
+    def pieces(batches):
         for batch in batches:
             for key, text, ranges in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 data = text.as_py().encode("utf-8", "surrogatepass")
-                for r in ranges:
-                    if r["forms"] <= PAIR_LIMIT:
-                        continue
-                    at = range(r["first"], r["last"] + 1)
-                    own = [_signed(xxhash.xxh3_64_intdigest(data[i : i + length])) for i in at]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.full(len(own), key, np.int64)),
-                            pa.array(np.full(len(own), r["gram"], np.int64)),
-                            pa.array(np.arange(r["first"], r["last"] + 1, dtype=np.int32)),
-                            pa.array(own, pa.int64()),
-                        ],
-                        names=["text_key", "gram", "at", "string"],
-                    )
+                rows = [
+                    {
+                        "text_key": key,
+                        "gram": r["gram"],
+                        "first": first,
+                        "core": _hash(data[core]),
+                        "piece": _hash(data[first : last + length]),
+                        "strings": [_hash(data[i : i + length]) for i in range(first, last + 1)],
+                    }
+                    for r in ranges
+                    if r["forms"] > SORT_LIMIT
+                    for first, last, core in cut_pieces(r["first"], r["last"], r["anchor"], length)
+                ]
+                yield pa.RecordBatch.from_pylist(rows, _PIECES_ARROW)
 
-    single = materialize(edges.mapInArrow(strings, _STRINGS), "edge-strings")
+    crowded = materialize(edges.mapInArrow(pieces, _PIECES), "stretch-pieces")
+    piece_kinds = materialize(
+        crowded.groupBy("gram", "core", "piece").agg(
+            F.count("*").alias("copies"), F.min(F.struct("text_key", "first", "strings")).alias("place")
+        ),
+        "piece-kinds",
+    )
+    several = piece_kinds.groupBy("gram", "core").agg(F.count("*").alias("forms")).where("forms > 1")
+    single = materialize(
+        piece_kinds.join(several, ["gram", "core"], "left_semi")
+        .select("gram", "copies", "place.text_key", "place.first", F.posexplode("place.strings").alias("at", "string")),
+        "edge-strings",
+    )
     twice = single.groupBy("gram", "string").agg(F.count("*").alias("n")).where("n > 1").select("gram", "string")
     starts = (
         found.join(kinds.where("copies > 1").select("gram", "stretch"), ["gram", "stretch"], "left_semi")
         .select("text_key", "first", "last")
         .unionByName(paired)
         .unionByName(
-            single.join(twice, ["gram", "string"], "left_semi").select(
-                "text_key", F.col("at").alias("first"), F.col("at").alias("last")
+            crowded.join(piece_kinds.where("copies > 1"), ["gram", "core", "piece"], "left_semi").select(
+                "text_key", "first", (F.col("first") + F.size("strings") - 1).alias("last")
             )
         )
+        .unionByName(
+            single.where("copies = 1")
+            .join(twice, ["gram", "string"], "left_semi")
+            .select("text_key", (F.col("first") + F.col("at")).alias("first"), (F.col("first") + F.col("at")).alias("last"))
+        )
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("first", "last")).alias("starts"))
     )
