@@ -8,8 +8,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from viewrank.plans import batch, users
+from viewrank.operators import ranking, stats
+from viewrank.plans import batch, reports, users
 from viewrank.plans import expected_sql as sql
+from viewrank.sinks.merge import HOUR_PARTITION, hour_partition
+from viewrank.sinks.tables import replace_partitions
 from viewrank.sources import tables
 
 
@@ -50,3 +53,14 @@ def test_backfill_replaces_only_its_range(spark, sf001):
     assert _rows(stored.select(*columns)) == before
     batch.backfill_top_pages(spark, sf001, table, start, end)
     assert _rows(spark.read.parquet(table).drop("window_hour").select(*columns)) == before
+
+
+def test_corrections_make_the_stored_rankings_whole(spark, sf0001, tmp_path):
+    table = str(tmp_path / "published")
+    counted, _ = batch.counted_and_late(spark, sf0001)
+    published = ranking.top_pages(stats.page_stats(counted)).select(*batch.TOP_PAGE_COLUMNS)
+    replace_partitions(published.withColumn(HOUR_PARTITION, hour_partition()), table, [HOUR_PARTITION])
+    for _ in range(2):
+        assert reports.late_view_corrections(spark, sf0001, table).count() > 0
+        stored = spark.read.parquet(table).select(*batch.TOP_PAGE_COLUMNS)
+        assert_same_rows(stored, sf0001, sql.TOP_PAGES_BY_GENDER)

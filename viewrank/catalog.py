@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from viewrank.plans import batch, topics, users
+from viewrank.plans import batch, reports, topics, users
 from viewrank.streaming import jobs
 
 JOBS = {
@@ -29,6 +29,9 @@ JOBS = {
     "top_pages_backfill": batch.top_pages_backfill,
     "late_views": batch.late_views,
     "page_stats_updates": batch.page_stats_updates,
+    "top_pages_changes": reports.top_pages_changes,
+    "view_audit": reports.view_audit,
+    "late_view_corrections": reports.late_view_corrections,
     "decode_pageview_records": topics.decode_pageview_records,
     "decode_user_records": topics.decode_user_records,
     "quarantine_records": topics.quarantine_records,

@@ -207,3 +207,37 @@ classified AS (
 SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, reason, count(*) AS views, CAST(sum(viewtime) AS BIGINT) AS viewtime
 FROM classified GROUP BY ALL
 """
+
+# Rank changes between successive minutes, the minute after the last view included.
+TOP_PAGES_CHANGES = f"""
+WITH {_ENRICHED}, {_windowed(60, 60)}, {_STATS}, {_RANKED},
+earlier AS (SELECT window_start + INTERVAL 60 SECOND AS window_start, gender, pageid, rank FROM ranked)
+SELECT coalesce(r.window_start, e.window_start) AS window_start, coalesce(r.gender, e.gender) AS gender,
+       coalesce(r.pageid, e.pageid) AS pageid,
+       coalesce(r.gender, e.gender, 'null') || ':' || coalesce(r.pageid, e.pageid) AS page_key,
+       e.rank AS previous_rank, r.rank AS rank
+FROM ranked r FULL JOIN earlier e
+  ON r.window_start = e.window_start AND coalesce('=' || r.gender, '') = coalesce('=' || e.gender, '') AND r.pageid = e.pageid
+WHERE r.rank IS DISTINCT FROM e.rank
+"""
+
+VIEW_AUDIT = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_TIMED},
+per_view AS (
+  SELECT seq, count(*) FILTER (window_end > stream_time - INTERVAL 86340 SECOND) AS counted, count(*) AS pairs
+  FROM timed GROUP BY seq),
+landed AS (SELECT seq, any_value(ts) AS ts, count(*) AS deliveries FROM pageviews GROUP BY seq)
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, CAST(sum(deliveries) AS BIGINT) AS deliveries,
+       CAST(sum(deliveries - 1) AS BIGINT) AS repeats, count(p.seq) AS joined, count(*) - count(p.seq) AS unmatched,
+       CAST(coalesce(sum(counted), 0) AS BIGINT) AS counted, CAST(coalesce(sum(pairs - counted), 0) AS BIGINT) AS late
+FROM landed l LEFT JOIN per_view p ON l.seq = p.seq GROUP BY ALL
+"""
+
+# Whole rankings over all views, where any of their rows is missing from those published without late views.
+LATE_VIEW_CORRECTIONS = f"""
+WITH published AS ({TOP_PAGES_WITH_LATENESS_CUT}), corrected AS ({TOP_PAGES_BY_GENDER}),
+wrong AS (
+  SELECT DISTINCT window_start, gender
+  FROM ((SELECT * FROM published EXCEPT SELECT * FROM corrected) UNION ALL (SELECT * FROM corrected EXCEPT SELECT * FROM published)))
+SELECT c.* FROM corrected c JOIN wrong w ON c.window_start = w.window_start AND c.gender IS NOT DISTINCT FROM w.gender
+"""
