@@ -5,14 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from viewrank.operators import ranking, stats
 from viewrank.plans import batch, reports, users
 from viewrank.plans import expected_sql as sql
-from viewrank.sinks.merge import HOUR_PARTITION, hour_partition
-from viewrank.sinks.tables import replace_partitions
+from viewrank.sinks.merge import read_rankings, replace_rankings
 from viewrank.sources import tables
 
 
@@ -49,18 +50,67 @@ def test_backfill_replaces_only_its_range(spark, sf001):
     part = batch.backfill_top_pages(spark, sf001, table, start, end)
     assert part.count() == expected_in_range > 0
     assert part.where(~in_range).count() == 0
-    stored = spark.read.parquet(table).drop("window_hour")
-    assert _rows(stored.select(*columns)) == before
+    assert _rows(read_rankings(spark, table).select(*columns)) == before
     batch.backfill_top_pages(spark, sf001, table, start, end)
-    assert _rows(spark.read.parquet(table).drop("window_hour").select(*columns)) == before
+    assert _rows(read_rankings(spark, table).select(*columns)) == before
+
+
+def _ranking(spark, *rows):
+    rows = [(dt.datetime(2025, 3, 10, hour), gender, 1, page, 5, 1) for hour, gender, page in rows]
+    return spark.createDataFrame(
+        rows, "window_start timestamp, gender string, rank int, pageid string, total_viewtime long, unique_users long"
+    )
+
+
+def _pages(spark, table):
+    return {(r.window_start.hour, r.gender, r.pageid) for r in read_rankings(spark, table).collect()}
+
+
+def test_backfill_removes_rankings_that_are_gone(spark, tmp_path):
+    table = str(tmp_path / "rankings")
+    replace_rankings(_ranking(spark, (1, "F", "a"), (2, "F", "b"), (2, None, "c"), (3, "F", "d")), table)
+    second_hour = F.hour("window_start") == 2
+    replace_rankings(_ranking(spark, (2, "F", "e")), table, second_hour)
+    assert _pages(spark, table) == {(1, "F", "a"), (2, "F", "e"), (3, "F", "d")}
+    replace_rankings(_ranking(spark), table, second_hour)
+    assert _pages(spark, table) == {(1, "F", "a"), (3, "F", "d")}
+
+
+def test_repeating_an_interrupted_write_gives_the_whole_ranking(spark, tmp_path):
+    table = str(tmp_path / "rankings")
+    replace_rankings(_ranking(spark, (1, "F", "a"), (1, "M", "b")), table)
+    # What a stopped write leaves: some files of the new version.
+    replace_rankings(_ranking(spark, (1, "F", "c")), table)
+    replace_rankings(_ranking(spark, (1, "F", "c"), (2, "F", "d")), table)
+    assert _pages(spark, table) == {(1, "F", "c"), (1, "M", "b"), (2, "F", "d")}
+
+
+def test_compacted_users_table_keeps_deletions(spark, odd, tmp_path):
+    table, compacted = str(tmp_path / "users"), str(tmp_path / "compacted")
+    changes = tables.read_user_changes(spark, odd)
+    for _ in range(2):
+        users.merge_user_changes(changes, table)
+    users.compact_users(spark, table, compacted)
+    users.merge_user_changes(changes.where(F.col("profile").isNotNull()), compacted)
+    assert_same_rows(users.read_users_table(spark, compacted), odd, sql.USERS_LATEST)
+
+
+def test_scan_reports_a_column_missing_from_one_part_file(spark, sf0001, tmp_path):
+    views = pq.read_table(f"{sf0001}/pageviews.parquet").slice(0, 200)
+    folder = tmp_path / "pageviews.parquet"
+    folder.mkdir()
+    pq.write_table(views.slice(0, 100), folder / "a.parquet")
+    pq.write_table(views.slice(100).drop_columns(["viewtime"]), folder / "b.parquet")
+    with pytest.raises(Exception, match="viewtime"):
+        batch.pageview_scan(spark, str(tmp_path)).collect()
 
 
 def test_corrections_make_the_stored_rankings_whole(spark, sf0001, tmp_path):
     table = str(tmp_path / "published")
     counted, _ = batch.counted_and_late(spark, sf0001)
     published = ranking.top_pages(stats.page_stats(counted)).select(*batch.TOP_PAGE_COLUMNS)
-    replace_partitions(published.withColumn(HOUR_PARTITION, hour_partition()), table, [HOUR_PARTITION])
+    replace_rankings(published, table)
     for _ in range(2):
         assert reports.late_view_corrections(spark, sf0001, table).count() > 0
-        stored = spark.read.parquet(table).select(*batch.TOP_PAGE_COLUMNS)
+        stored = read_rankings(spark, table).select(*batch.TOP_PAGE_COLUMNS)
         assert_same_rows(stored, sf0001, sql.TOP_PAGES_BY_GENDER)

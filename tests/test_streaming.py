@@ -33,6 +33,24 @@ def test_page_stats_stream_and_merge(spark, odd):
     assert_same_rows(jobs.page_stats_merge(spark, odd), odd, sql.PAGE_STATS_WITH_LATENESS_CUT)
 
 
+def test_closed_windows_are_folded(spark, sf001):
+    assert_same_rows(jobs.page_stats_compaction(spark, sf001), sf001, sql.CLOSED_PAGE_STATS)
+
+
+def test_users_added_while_a_ranking_runs_match_later_views(spark, split_tables):
+    root, parts = split_tables
+    work = tempfile.mkdtemp(prefix="viewrank-work-")
+    changes = jobs.tables.read_user_changes(spark, root)
+    jobs.merge_user_changes(changes.limit(0), f"{work}/users")
+    _land(root, parts, 1)
+    engine = jobs.run_top_pages_engine(spark, root, work, (), users_table=f"{work}/users")
+    assert engine.page_stats(spark).count() == 0
+    jobs.merge_user_changes(changes, f"{work}/users")
+    _land(root, parts, 2, start=1)
+    engine = jobs.run_top_pages_engine(spark, root, work, (), users_table=f"{work}/users")
+    assert engine.page_stats(spark).count() > 0
+
+
 def test_users_stream(spark, odd):
     assert_same_rows(jobs.users_latest_stream(spark, odd), odd, sql.USERS_LATEST)
 
@@ -65,9 +83,9 @@ def test_restart_resumes_without_loss_or_repeats(spark, split_tables):
     work = tempfile.mkdtemp(prefix="viewrank-work-")
     modes = ("final", "updates", "throttled")
     _land(root, parts, 3)
-    jobs.run_top_pages_engine(spark, root, work, modes, max_files_per_trigger=1, changelog=True)
+    jobs.run_top_pages_engine(spark, root, work, modes, max_files_per_trigger=1)
     _land(root, parts, 6, start=3)
-    engine = jobs.run_top_pages_engine(spark, root, work, modes, max_files_per_trigger=1, changelog=True)
+    engine = jobs.run_top_pages_engine(spark, root, work, modes, max_files_per_trigger=1)
     progress = spark.read.parquet(f"{work}/progress")
     assert progress.count() >= 6
     engine.flush(spark)
@@ -81,8 +99,11 @@ def test_restart_resumes_without_loss_or_repeats(spark, split_tables):
     assert_same_rows(final, _land_full, sql.TOP_PAGES_WITH_LATENESS_CUT)
     assert_same_rows(engine.latest_rankings(spark), _land_full, sql.TOP_PAGES_WITH_LATENESS_CUT)
     assert_same_rows(engine.last_emissions(spark), _land_full, sql.TOP_PAGES_WITH_LATENESS_CUT)
-    assert_same_rows(engine.latest_stats(spark), _land_full, sql.PAGE_STATS_WITH_LATENESS_CUT)
     assert_same_rows(engine.page_stats(spark), _land_full, sql.PAGE_STATS_WITH_LATENESS_CUT)
+    # Folding closed windows, twice, changes no statistics and removes what this run wrote for them.
+    for _ in range(2):
+        engine.compact(spark)
+        assert_same_rows(engine.page_stats(spark), _land_full, sql.PAGE_STATS_WITH_LATENESS_CUT)
 
 
 class RecordingEngine(IncrementalTopPages):
@@ -97,7 +118,7 @@ def test_retried_batch_leaves_state_unchanged(spark, split_tables):
     root, parts = split_tables
     work = tempfile.mkdtemp(prefix="viewrank-work-")
     _land(root, parts, 6)
-    engine = RecordingEngine(work, modes=("updates", "final", "throttled"), changelog=True)
+    engine = RecordingEngine(work, modes=("updates", "final", "throttled"))
     query = (
         jobs.enriched_view_stream(spark, root, max_files_per_trigger=2)
         .writeStream.foreachBatch(engine.process_batch)
@@ -106,7 +127,7 @@ def test_retried_batch_leaves_state_unchanged(spark, split_tables):
         .start()
     )
     query.awaitTermination()
-    state = ("page_stats", "updates", "rankings", "final", "pending", "emissions", "progress")
+    state = ("seen", "pairs", "updates", "rankings", "final", "pending", "emissions", "progress")
     before = {name: sorted(spark.read.parquet(f"{work}/{name}").collect(), key=repr) for name in state}
     last = spark.read.parquet(f"{work}/progress").agg({"batch_id": "max"}).first()[0]
     assert last >= 2

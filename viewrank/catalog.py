@@ -43,6 +43,7 @@ JOBS = {
     "top_pages_emissions": jobs.top_pages_emissions,
     "page_stats_stream": jobs.page_stats_stream,
     "page_stats_merge": jobs.page_stats_merge,
+    "page_stats_compaction": jobs.page_stats_compaction,
     "users_latest_stream": jobs.users_latest_stream,
     "enriched_views_stream": jobs.enriched_views_stream,
     "top_pages_topic_stream": jobs.top_pages_topic_stream,

@@ -44,3 +44,5 @@ GRACE_SECONDS = 86_340
 HOLD_SECONDS = 60
 # Relative standard error asked of approximate distinct counts.
 APPROX_RSD = 0.02
+# Most input files that one micro-batch of a stream takes, so that a backlog is worked off in steps.
+MAX_FILES_PER_TRIGGER = 1000

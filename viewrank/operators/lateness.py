@@ -27,15 +27,12 @@ def with_stream_time(
     ``start`` is the stream time carried in from earlier input (for example
     earlier micro-batches). The running maximum is computed per block of
     arrival order in parallel and stitched together through a per-block table.
-    Without ``block_size``, blocks are sized from the span of ``order_col``
+    Without ``block_size``, blocks are sized from the number of views
     (one small aggregation), giving a few blocks per core; pass a size to skip it.
     """
-    broadcast_prior = False
     if block_size is None:
-        block_size, broadcast_prior = block_size_for(views, order_col)
-    out = running_aggregate(
-        views, order_col, {"stream_time": ts_col}, how="max", block_size=block_size, broadcast_prior=broadcast_prior
-    )
+        block_size = block_size_for(views, order_col)
+    out = running_aggregate(views, order_col, {"stream_time": ts_col}, how="max", block_size=block_size)
     if start is not None:
         out = out.withColumn("stream_time", F.greatest(F.col("stream_time"), start))
     return out

@@ -43,7 +43,6 @@ def running_aggregate(
     how: str = "sum",
     partition_cols: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_ROWS,
-    broadcast_prior: bool = False,
 ) -> DataFrame:
     """Add, for each ``out: value`` in ``values``, the running ``how`` of ``value``.
 
@@ -54,9 +53,7 @@ def running_aggregate(
 
     Only partitions that span several blocks need a carried-in total, so the
     per-block table is cut to those rows before it is joined back; it is
-    usually small enough for a broadcast. Pass ``broadcast_prior`` when the
-    number of blocks is known to be small (it has at most one row per block
-    and partition).
+    usually small enough for a broadcast.
     """
     parts = list(partition_cols)
     keyed = parts + [_BLOCK]
@@ -76,28 +73,23 @@ def running_aggregate(
         *keyed,
         *[_agg(how, f"__tot_{out}").over(before).alias(f"__pre_{out}") for out in values],
     ).where(F.col(f"__pre_{next(iter(values))}").isNotNull())
-    joined = join_null_safe(d, F.broadcast(prior) if broadcast_prior else prior, keyed, "left")
+    joined = join_null_safe(d, prior, keyed, "left")
     for out in values:
         joined = joined.withColumn(out, _combine(how, F.col(f"__pre_{out}"), F.col(f"__in_{out}")))
     return joined.drop(_BLOCK, *[f"__in_{o}" for o in values], *[f"__pre_{o}" for o in values])
 
 
-def block_size_for(df: DataFrame, order_col: str, max_blocks: int = 1 << 20) -> tuple[int, bool]:
-    """Block size for a whole-frame scan over ``order_col``, and whether its block table may be broadcast.
+def block_size_for(df: DataFrame, order_col: str) -> int:
+    """Block size for a whole-frame scan over ``order_col``.
 
-    Aims at about four blocks per core so that small inputs still scan in
-    parallel, with blocks of at most :data:`DEFAULT_BLOCK_ROWS` values so
-    that no block outgrows a task. The block table has one row per block;
-    it is broadcast only when that count is at most ``max_blocks``.
+    Aims at four blocks per core, or at more of :data:`DEFAULT_BLOCK_ROWS` rows each. The number of rows
+    decides, not the span of the values, so sparse values give no more blocks than dense ones.
     """
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    lo, hi, rows = df.agg(F.min(order_col), F.max(order_col), F.count("*")).first()
     if lo is None:
-        return DEFAULT_BLOCK_ROWS, True
-    span = int(hi) - int(lo) + 1
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = max(1024, min(DEFAULT_BLOCK_ROWS, span // (4 * cores) + 1))
-    blocks = int(hi) // size - int(lo) // size + 1
-    return size, blocks <= max_blocks
+        return DEFAULT_BLOCK_ROWS
+    blocks = max(4 * df.sparkSession.sparkContext.defaultParallelism, rows // DEFAULT_BLOCK_ROWS)
+    return max(1024, (int(hi) - int(lo)) // blocks + 1)
 
 
 def next_value(

@@ -12,10 +12,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank import config, session
+from viewrank import config, schemas, session
 from viewrank.functions.keys import output_key, top_page_value
 from viewrank.operators import changelog, enrich, lateness, ranking, stats, updates, windows
 from viewrank.plans import inputs
+from viewrank.sinks.merge import read_rankings, replace_rankings
 from viewrank.sinks.tables import write_keyed_records, write_table
 from viewrank.sources import tables
 
@@ -27,8 +28,11 @@ STATS_COLUMNS = ("window_start", "window_end", "gender", "pageid", "total_viewti
 
 
 def pageview_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed page views with their declared schema, repeated deliveries removed."""
-    raw = tables.read_pageviews(spark, base_dir)
+    """Landed page views with their declared schema, repeated deliveries removed.
+
+    A part file that lacks a column whose values are never null is an error.
+    """
+    raw = tables.require_values(tables.read_pageviews(spark, base_dir), schemas.PAGEVIEWS_FILLED)
     return changelog.distinct_views(raw, tuple(raw.columns))
 
 
@@ -187,13 +191,11 @@ def backfill_top_pages(
     ``start`` and ``end`` without a time zone are read as UTC.
 
     Only views that can fall in those windows are read (the time filter
-    reaches the Parquet scan). The stored table is partitioned by window
-    hour; only touched hours are rewritten, keeping their rows outside the
-    range, so running the same backfill twice leaves the table unchanged.
+    reaches the Parquet scan). Rankings that the range no longer has are removed from the
+    table; those outside stay. Running the same backfill again, also after one that was
+    interrupted, gives the same table (:func:`viewrank.sinks.merge.read_rankings`).
     Open bounds mean the whole history.
     """
-    from viewrank.sinks.merge import replace_range
-
     # Bounds without a zone are UTC, whatever the session time zone.
     start = start.replace(tzinfo=timezone.utc) if start is not None and start.tzinfo is None else start
     end = end.replace(tzinfo=timezone.utc) if end is not None and end.tzinfo is None else end
@@ -210,7 +212,8 @@ def backfill_top_pages(
         in_range = in_range & (F.col("window_start") >= F.lit(start))
     if end is not None:
         in_range = in_range & (F.col("window_start") < F.lit(end))
-    return replace_range(ranked.where(in_range), table_path, in_range)
+    replace_rankings(ranked.where(in_range), table_path, in_range)
+    return read_rankings(spark, table_path).where(in_range)
 
 
 def top_pages_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,5 +246,7 @@ def late_views(spark: SparkSession, base_dir: str, output_dir: str | None = None
 
 def page_stats_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running total and viewer count of every window key after each counted view."""
-    counted, _ = counted_and_late(spark, base_dir)
-    return updates.page_stats_changelog(session.materialize(counted))
+    enriched = session.materialize(inputs.enriched_views(spark, base_dir))
+    # One stored row per view; the windows are added while reading.
+    timed = session.materialize(lateness.with_stream_time(enriched))
+    return updates.page_stats_changelog(windows.assign_windows(timed).where(lateness.counts_in_window()))

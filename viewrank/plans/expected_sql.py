@@ -187,6 +187,17 @@ SELECT window_start, window_end, gender, pageid, CAST(sum(viewtime) AS BIGINT) A
 FROM counted GROUP BY ALL
 """
 
+# Page statistics of the windows that no later view can change once all views have arrived.
+CLOSED_PAGE_STATS = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)}, {_TIMED},
+counted AS (SELECT * FROM timed WHERE window_end > stream_time - INTERVAL 86340 SECOND)
+SELECT to_timestamp(epoch_us(window_start) // 3600000000 * 3600) AS hour, window_start, gender, pageid,
+       CAST(sum(viewtime) AS BIGINT) AS total_viewtime, count(DISTINCT userid) AS unique_users
+FROM counted
+WHERE window_end <= (SELECT max(ts) FROM enriched) - INTERVAL 86340 SECOND
+GROUP BY ALL
+"""
+
 # Unmatched views per hour and cause: null id, empty id, deleted key, a case or
 # white-space variant of a live key, or unknown.
 JOIN_MISSES_BY_REASON = f"""

@@ -10,8 +10,7 @@ from viewrank.functions.keys import group_label
 from viewrank.operators import changelog, lateness, ranking, stats, windows
 from viewrank.plans import inputs
 from viewrank.plans.batch import TOP_PAGE_COLUMNS
-from viewrank.sinks.merge import HOUR_PARTITION, hour_partition, replace_groups
-from viewrank.sinks.tables import replace_partitions
+from viewrank.sinks.merge import replace_rankings
 from viewrank.sources import tables
 
 
@@ -74,8 +73,8 @@ def view_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_view_corrections(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Corrected top 10 of every published ranking that late views would change, also replaced in the stored table.
 
-    ``table_path`` is a table of published rankings, partitioned by hour. Without it, the rankings are published to a
-    new one first. Only rankings with a late view are computed again, and only those that differ are
+    ``table_path`` is a table of published rankings (:mod:`viewrank.sinks.merge`). Without it, the rankings are
+    published to a new one first. Only rankings with a late view are computed again, and only those that differ are
     replaced, so a second run leaves the table as it is.
     """
     enriched = session.materialize(inputs.enriched_views(spark, base_dir))
@@ -84,7 +83,7 @@ def late_view_corrections(spark: SparkSession, base_dir: str, table_path: str |
     if table_path is None:
         table_path = session.new_work_dir(spark, "published-rankings")
         published = ranking.top_pages(stats.page_stats(counted)).select(*TOP_PAGE_COLUMNS)
-        replace_partitions(published.withColumn(HOUR_PARTITION, hour_partition()), table_path, [HOUR_PARTITION])
+        replace_rankings(published, table_path)
 
     touched = late.select(F.col("window_start").alias("late_start"), F.col("gender").alias("late_gender")).distinct()
     same = (F.col("window_start") == F.col("late_start")) & F.col("gender").eqNullSafe(F.col("late_gender"))
@@ -98,5 +97,5 @@ def late_view_corrections(spark: SparkSession, base_dir: str, table_path: str |
     )
     changed = lists(affected).join(before, same, "left").where(~F.col("pages").eqNullSafe(F.col("published")))
     corrections = session.materialize(ranking.flatten_rankings(changed).select(*TOP_PAGE_COLUMNS), "corrections")
-    replace_groups(corrections, table_path, ranking.RANK_GROUP)
+    replace_rankings(corrections, table_path)
     return corrections

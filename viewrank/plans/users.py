@@ -1,4 +1,8 @@
-"""Keeping a stored users table current from the user changelog."""
+"""Keeping a stored users table current from the user changelog.
+
+The table holds the changes themselves, reduced per merge, and readers take the newest of each key.
+Merges therefore may repeat, overlap or come in any order, and readers may run beside them.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,13 @@ from pyspark.sql import functions as F
 
 from viewrank import session
 from viewrank.operators.changelog import PROFILE_FIELDS
-from viewrank.sinks.merge import merge_changes_by_key
+from viewrank.sinks.merge import newest_by_key
 from viewrank.sources import tables
 
 USER_COLUMNS = ("user_key", "seq", "ts", *PROFILE_FIELDS)
 
 
-def merge_user_changes(changes: DataFrame, table_path: str, buckets: int = 64) -> None:
+def merge_user_changes(changes: DataFrame, table_path: str) -> None:
     """Merge a batch of user changes into the stored table: upserts, and deletes on tombstones.
 
     Changes with a null key are skipped. Safe to repeat, and merging the
@@ -26,13 +30,18 @@ def merge_user_changes(changes: DataFrame, table_path: str, buckets: int = 64) -
         F.col("profile").isNull().alias("deleted"),
         *[F.col(f"profile.{f}").alias(f) for f in PROFILE_FIELDS],
     )
-    merge_changes_by_key(rows, table_path, "user_key", "seq", buckets)
+    newest_by_key(rows, "user_key", "seq").write.mode("append").parquet(table_path)
+
+
+def compact_users(spark: SparkSession, table_path: str, compacted_path: str) -> None:
+    """Write a stored users table anew with one row per key, for a table that has taken many merges."""
+    newest_by_key(spark.read.parquet(table_path), "user_key", "seq").write.parquet(compacted_path)
 
 
 def read_users_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Current users in a stored table: one row per live key."""
-    stored = spark.read.option("basePath", table_path).parquet(table_path)
-    return stored.where(~F.col("deleted")).select(*USER_COLUMNS)
+    current = newest_by_key(spark.read.parquet(table_path), "user_key", "seq")
+    return current.where(~F.col("deleted")).select(*USER_COLUMNS)
 
 
 def users_upsert(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:

@@ -26,6 +26,9 @@ PAGEVIEWS = T.StructType(
     ]
 )
 
+# View columns that always hold a value.
+PAGEVIEWS_FILLED = ("seq", "ts", "pageid", "viewtime", "topic_partition", "topic_offset")
+
 # Every write of a user profile; a null profile is a tombstone.
 USER_CHANGES = T.StructType(
     [

@@ -26,20 +26,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     return reader.schema(df.schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` has rows for.
-
-    ``df`` must not read from ``path`` itself; materialise it first (for
-    example with ``DataFrame.checkpoint``) when it is derived from the table.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def write_keyed_records(df: DataFrame, path: str, key_col: str = "out_key", value_col: str = "value",
                         fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write ``(key, value)`` records to a folder (or, with ``fmt="kafka"``, to a topic).

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from viewrank import schemas
+from viewrank.config import MAX_FILES_PER_TRIGGER
 from viewrank.sources.tables import check_schema, table_path
 
 
@@ -14,7 +15,7 @@ def read_stream(
     path: str,
     schema: T.StructType,
     table: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """A file stream over the Parquet table at ``path``, checked against ``schema``.
 
@@ -23,9 +24,7 @@ def read_stream(
     """
     batch = spark.read.parquet(path)
     check_schema(batch.schema, schema, table)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     name = path.rstrip("/").rsplit("/", 1)[-1]
     is_folder = any(f"/{name}/" in f for f in batch.inputFiles())
     if is_folder:
@@ -34,19 +33,19 @@ def read_stream(
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def pageview_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def pageview_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     return read_stream(
         spark, table_path(base_dir, "pageviews"), schemas.PAGEVIEWS, "pageviews", max_files_per_trigger
     )
 
 
-def user_change_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def user_change_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     return read_stream(
         spark, table_path(base_dir, "user_changes"), schemas.USER_CHANGES, "user_changes", max_files_per_trigger
     )
 
 
-def topic_record_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_record_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     return read_stream(
         spark, table_path(base_dir, "topic_dump"), schemas.TOPIC_RECORDS, "topic_dump", max_files_per_trigger
     )

@@ -8,7 +8,10 @@ Catalyst prunes further to what a query uses.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewrank import schemas
@@ -49,6 +52,17 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: s
     return spark.read.schema(schema).parquet(path)
 
 
+def require_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df``, failing on a null in ``columns``.
+
+    Spark reads a column that some part files lack as null there. The check runs with the scan, so it
+    covers every file without opening any twice.
+    """
+    return df.withColumns(
+        {c: F.coalesce(F.col(c), F.raise_error(F.lit(f"column {c} is null or missing in a part file"))) for c in columns}
+    )
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

@@ -8,25 +8,24 @@ instead each micro-batch (a batch DataFrame inside ``foreachBatch``) carries
 the stream time of the previous batch in, replays its own views in arrival
 order with the parallel block scan, and keeps only the counted pairs.
 
-State lives in Parquet tables under one work folder, every table keyed by
-the micro-batch that wrote it, so a retried batch overwrites its own output
-and leaves everything else unchanged:
+State lives in Parquet tables under one work folder. Every micro-batch adds its own
+files and changes no others, so a retried batch overwrites its own output and an
+interrupted one loses nothing:
 
-``progress/batch_id=k``   stream time after batch k
+``progress/batch_id=k``   stream time after batch k; written last, it completes the batch
+``seen/view_hour=h/batch_id=k``     views taken so far, to recognise repeated deliveries
 ``pairs/window_hour=h/batch_id=k``  per (window, gender, page, viewer) view time of batch k
-``updates/batch_id=k``    new statistics of every key batch k changed  (with ``changelog``)
-``page_stats``            the current statistics of every key (hour partitions, merged)
+``updates/window_hour=h/batch_id=k``  new statistics of every key that batch k changed
+``closed/window_hour=h``  statistics of windows that no view can change any more (:meth:`compact`)
 ``rankings/batch_id=k``   re-ranked groups touched by batch k          (mode ``updates``)
 ``final/batch_id=k``      rankings of windows that became final        (mode ``final``)
 ``pending/batch_id=k``    groups waiting out their hold after batch k  (mode ``throttled``)
 ``emissions/batch_id=k``  rankings sent when a hold expired            (mode ``throttled``)
-``staging/...``           copies that cut a batch's plan from tables it rewrites
 
-Every micro-batch touches only windows within the grace of stream time, so
-the hour partitions it reads and rewrites are bounded by the grace, not by
-the history; it lists only the folders of those hours and of the previous
-batch, never the whole state. All page statistics are kept, not only the top pages, because a
-page outside the top k can climb back.
+The current statistics of a key are those of its newest update. A micro-batch
+touches only windows within the grace of stream time, so the hours it reads are bounded
+by the grace, not by the history. All page statistics are kept, not only the
+top pages, because a page outside the top k can climb back.
 """
 
 from __future__ import annotations
@@ -42,13 +41,17 @@ from viewrank import config
 from viewrank.functions.keys import output_key, top_page_value
 from viewrank.operators import lateness, ranking, windows
 from viewrank.operators.joins import join_null_safe
-from viewrank.sinks.merge import HOUR_PARTITION, hour_partition, read_if_exists
-from viewrank.sinks.tables import replace_partitions
+from viewrank.session import remove_folder
+from viewrank.sinks.merge import HOUR_PARTITION, by_partition, hour_partition, read_if_exists
 
 MODES = ("updates", "final", "throttled")
 KEY = ("window_start", "gender", "pageid")
 GROUP = ("window_start", "gender")
+VIEW_HOUR = "view_hour"
 STATS_COLUMNS = ("window_start", "window_end", "gender", "pageid", "total_viewtime", "unique_users")
+STATS_SCHEMA = (
+    "window_start timestamp, window_end timestamp, gender string, pageid string, total_viewtime long, unique_users long"
+)
 TOP_PAGE_COLUMNS = ("window_start", "gender", "rank", "pageid", "total_viewtime", "unique_users")
 
 
@@ -62,7 +65,7 @@ class IncrementalTopPages:
 
     Feed it enriched views (``seq, ts, user_key, userid, gender, pageid,
     viewtime``) in arrival order, one micro-batch at a time. Rows sharing a
-    ``seq`` must be exact copies.
+    ``seq`` must be exact copies; they count once, also when batches apart.
     """
 
     def __init__(
@@ -74,7 +77,6 @@ class IncrementalTopPages:
         hold_seconds: int = config.HOLD_SECONDS,
         modes: Iterable[str] = (),
         keyed_records: bool = False,
-        changelog: bool = False,
         echo_rows: int = 0,
     ) -> None:
         unknown = set(modes) - set(MODES)
@@ -88,9 +90,10 @@ class IncrementalTopPages:
         self.hold_us = hold_seconds * 1_000_000
         self.modes = tuple(modes)
         self.keyed_records = keyed_records
-        self.changelog = changelog
         # Print up to this many rows of every emission to standard output, for watching a job.
         self.echo_rows = echo_rows
+        # (table, hour, batch) of the state files that this object wrote.
+        self._written: set[tuple[str, str, int]] = set()
 
     # ------------------------------------------------------------ storage
 
@@ -101,26 +104,32 @@ class IncrementalTopPages:
     def read(self, spark: SparkSession, name: str) -> DataFrame | None:
         return read_if_exists(spark, self.path(name))
 
-    def _write(self, df: DataFrame, name: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name, batch_id))
-        written = df.sparkSession.read.parquet(self.path(name, batch_id))
-        if self.echo_rows and name in ("updates", "rankings", "final", "emissions"):
-            print(f"-- {name}, batch {batch_id}")
-            written.show(self.echo_rows, truncate=False)
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        written = df.sparkSession.read.schema(df.schema).parquet(self.path(name, batch_id))
+        self._echo(written, name, batch_id)
         return written
 
-    def _stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """Write an intermediate result of this batch and continue from the written copy.
+    def _write_hours(self, df: DataFrame, name: str, batch_id: int, hour: str = HOUR_PARTITION) -> DataFrame:
+        """Store ``df`` under ``name/<hour>=h/batch_id=k``, replacing only what an earlier try of this batch left."""
+        base = self.path(name)
+        (
+            by_partition(df.withColumn("batch_id", F.lit(batch_id).cast("long")), hour)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(hour, "batch_id")
+            .parquet(base)
+        )
+        schema = df.withColumn("batch_id", F.lit(batch_id).cast("long")).schema
+        written = df.sparkSession.read.schema(schema).option("basePath", base).parquet(base)
+        written = written.where(F.col("batch_id") == batch_id)
+        self._echo(written, name, batch_id)
+        return written
 
-        Cuts the plan's link to tables the batch is about to rewrite; keyed by
-        batch so that a retry overwrites its own copy.
-        """
-        path = f"{self.work_dir}/staging/{name}/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+    def _echo(self, written: DataFrame, name: str, batch_id: int) -> None:
+        if self.echo_rows and name in ("updates", "rankings", "final", "emissions"):
+            print(f"-- {name}, batch {batch_id}")
+            written.show(self.echo_rows, truncate=False)
 
     def previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
         """(id, stream time in microseconds) of the last committed batch before ``batch_id``.
@@ -153,12 +162,25 @@ class IncrementalTopPages:
         prev_id, prev_us = self.previous(spark, batch_id)
         # The micro-batch feeds two actions (its latest event time, then the
         # counted pairs); keep it rather than read the source twice.
-        views = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        views = self._new_views(batch, batch_id, prev_us).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process(spark, views, batch_id, prev_id, prev_us)
         finally:
             views.unpersist()
 
+    def _new_views(self, batch: DataFrame, batch_id: int, prev_us: int | None) -> DataFrame:
+        """The batch's views that no earlier batch had, less those too late for every window."""
+        views = batch.distinct()
+        if prev_us is None:
+            return views
+        oldest = prev_us - self.grace_us - self.spec.size_seconds * 1_000_000
+        views = views.where(F.unix_micros("ts") > oldest)
+        seen = self.read(batch.sparkSession, "seen")
+        if seen is None:
+            return views
+        earlier = seen.where((F.col("batch_id") < batch_id) & (F.col(VIEW_HOUR) >= _hour_of(oldest)))
+        return views.join(earlier.select("seq"), "seq", "left_anti")
+
     def _process(
         self, spark: SparkSession, views: DataFrame, batch_id: int, prev_id: int | None, prev_us: int | None
     ) -> None:
@@ -167,6 +189,7 @@ class IncrementalTopPages:
 
         hours: list[str] = []
         if batch_max is not None:
+            self._write_hours(views.select("seq", hour_partition("ts").alias(VIEW_HOUR)), "seen", batch_id, VIEW_HOUR)
             start = None if prev_us is None else F.timestamp_micros(F.lit(prev_us))
             timed = lateness.with_stream_time(views, start=start)
             counted = windows.assign_windows(timed, self.spec).where(lateness.counts_in_window(self.grace_seconds))
@@ -175,13 +198,14 @@ class IncrementalTopPages:
                 .agg(F.sum("viewtime").alias("viewtime"), F.min("stream_time").alias("first_ts"))
                 .withColumn(HOUR_PARTITION, hour_partition())
             )
-            delta = self._write_pairs(delta, batch_id)
+            delta = self._write_hours(delta, "pairs", batch_id).drop("batch_id")
             # Bounded by the grace plus the batch's span of stream time: a counted
             # window ends after (previous stream time - grace).
             hours = sorted(r[0] for r in delta.select(HOUR_PARTITION).distinct().collect())
 
         if hours:
             updates = self._update_stats(spark, batch_id, delta, hours)
+            self._written |= {(name, hour, batch_id) for name in ("pairs", "updates") for hour in hours}
             if "updates" in self.modes:
                 self._rank_touched(spark, batch_id, updates, hours)
             if "throttled" in self.modes:
@@ -195,26 +219,6 @@ class IncrementalTopPages:
             [(batch_id, stream_us, prev_id)], "batch_id long, stream_us long, prev_batch_id long"
         ).drop("batch_id").write.mode("overwrite").parquet(self.path("progress", batch_id))
 
-    def _write_pairs(self, delta: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's viewer totals under ``pairs/window_hour=h/batch_id=k``.
-
-        Only the (hour, batch) partitions of this batch are replaced, so a retry
-        overwrites its own output and nothing else.
-        """
-        (
-            delta.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(HOUR_PARTITION, "batch_id")
-            .parquet(self.path("pairs"))
-        )
-        base = self.path("pairs")
-        return (
-            delta.sparkSession.read.option("basePath", base)
-            .parquet(f"{base}/{HOUR_PARTITION}=*/batch_id={batch_id}")
-            .drop("batch_id")
-        )
-
     def _pairs_of_hours(self, spark: SparkSession, hours: list[str]) -> DataFrame:
         """Stored viewer totals of the given hours, listing only their folders."""
         base = self.path("pairs")
@@ -235,40 +239,90 @@ class IncrementalTopPages:
         updates = per_viewer.groupBy(HOUR_PARTITION, "window_start", "window_end", "gender", "pageid").agg(
             F.sum("viewtime").alias("total_viewtime"), F.count("userid").alias("unique_users")
         )
-        updates = updates.select(*STATS_COLUMNS, HOUR_PARTITION)
-        if self.changelog:
-            updates = self._write(updates, "updates", batch_id, (HOUR_PARTITION,))
-        else:
-            updates = self._stage(updates, "updates", batch_id)
-
-        stored = self.read(spark, "page_stats")
-        if stored is None:
-            merged = updates
-        else:
-            current = stored.where(F.col(HOUR_PARTITION).isin(*hours)).select(*STATS_COLUMNS, HOUR_PARTITION)
-            kept = join_null_safe(current, updates.select(*KEY), list(KEY), "left_anti")
-            merged = self._stage(kept.unionByName(updates.select(*STATS_COLUMNS, HOUR_PARTITION)), "page_stats", batch_id)
-        replace_partitions(merged, self.path("page_stats"), [HOUR_PARTITION])
-        return updates
+        return self._write_hours(updates.select(*STATS_COLUMNS, HOUR_PARTITION), "updates", batch_id)
 
-    def _stats_in(self, spark: SparkSession, hours: list[str]) -> DataFrame:
+    def _newest_updates(self, spark: SparkSession, open_from: str) -> DataFrame | None:
+        updates = self.read(spark, "updates")
+        if updates is None:
+            return None
         return (
-            spark.read.option("basePath", self.path("page_stats"))
-            .parquet(self.path("page_stats"))
-            .where(F.col(HOUR_PARTITION).isin(*hours))
+            updates.where(F.col(HOUR_PARTITION) >= open_from)
+            .groupBy(HOUR_PARTITION, "window_start", "window_end", "gender", "pageid")
+            .agg(F.max_by(F.struct("total_viewtime", "unique_users"), "batch_id").alias("last"))
+            .select("window_start", "window_end", "gender", "pageid", "last.*", HOUR_PARTITION)
         )
 
+    def _stats(self, spark: SparkSession) -> DataFrame | None:
+        """The current statistics of every key, with their hour. Filters on the hour reach the files."""
+        open_from = self._open_from(spark)
+        current = self._newest_updates(spark, open_from)
+        if not open_from:
+            return current
+        closed = self.read(spark, "closed").where(F.col(HOUR_PARTITION) < open_from)
+        closed = closed.select(*STATS_COLUMNS, HOUR_PARTITION)
+        return closed if current is None else closed.unionByName(current)
+
+    def _open_from(self, spark: SparkSession) -> str:
+        """The first hour whose statistics are not yet folded; empty when none are."""
+        folds = self.read(spark, "folds")
+        return "" if folds is None else folds.agg(F.max("open_from")).first()[0]
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the statistics of closed windows into one partition an hour.
+
+        A window is closed when stream time has passed its end by the grace. Hours with closed windows
+        only are read from the fold from then on, and the per-batch files that this engine
+        wrote for them are removed. An hour that still has open windows keeps its updates and is
+        folded again next time. An interrupted run leaves the old files valid.
+        """
+        _, stream_us = self.previous(spark, 1 << 62)
+        done = self._open_from(spark)
+        stats = self._newest_updates(spark, done)
+        if stream_us is None or stats is None:
+            return
+        end = stream_us - self.grace_us
+        open_from = _hour_of(end - self.spec.size_seconds * 1_000_000 + 1)
+        stats = stats.where(F.unix_micros("window_end") <= end)
+        (
+            by_partition(stats)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(HOUR_PARTITION)
+            .parquet(self.path("closed"))
+        )
+        if open_from > done:
+            spark.createDataFrame([(open_from,)], "open_from string").write.mode("append").parquet(self.path("folds"))
+        self._remove_folded(spark, max(open_from, done))
+
+    def _remove_folded(self, spark: SparkSession, open_from: str) -> None:
+        for written in sorted(self._written):
+            name, hour, batch_id = written
+            if hour < open_from:
+                remove_folder(spark, f"{self.path(name)}/{HOUR_PARTITION}={hour}/batch_id={batch_id}")
+                self._written.discard(written)
+
+    def closed_stats(self, spark: SparkSession) -> DataFrame:
+        """The folded statistics of closed windows."""
+        return self._or_empty(self.read(spark, "closed"), spark)
+
+    @staticmethod
+    def _or_empty(stats: DataFrame | None, spark: SparkSession) -> DataFrame:
+        if stats is None:
+            stats = spark.createDataFrame([], STATS_SCHEMA)
+        return stats.select(*STATS_COLUMNS)
+
     def _ranked(self, stats: DataFrame) -> DataFrame:
         return ranking.top_pages(stats, self.k).select(*TOP_PAGE_COLUMNS)
 
     def _rank_touched(self, spark: SparkSession, batch_id: int, updates: DataFrame, hours: list[str]) -> None:
         groups = updates.select(*GROUP).distinct()
-        rows = join_null_safe(self._stats_in(spark, hours), groups, list(GROUP), "left_semi")
+        stats = self._stats(spark).where(F.col(HOUR_PARTITION).isin(*hours))
+        rows = join_null_safe(stats, groups, list(GROUP), "left_semi")
         self._write(self._ranked(rows), "rankings", batch_id)
 
     def _final_rows(self, spark: SparkSession, low_us: int | None, high_us: int | None) -> DataFrame | None:
         """Statistics of windows whose end lies in ``(low, high]`` (open bounds when None)."""
-        stats = self.read(spark, "page_stats")
+        stats = self._stats(spark)
         if stats is None:
             return None
         end_us = F.unix_micros("window_end")
@@ -318,7 +372,13 @@ class IncrementalTopPages:
             started = delta.groupBy(*GROUP).agg(F.unix_micros(F.min("first_ts")).alias("since_us"))
             fresh = join_null_safe(started, pending, list(GROUP), "left_anti")
             pending = pending.unionByName(fresh)
-        pending = self._stage(pending, "pending", batch_id)
+        pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._send_due(spark, batch_id, pending, stream_us)
+        finally:
+            pending.unpersist()
+
+    def _send_due(self, spark: SparkSession, batch_id: int, pending: DataFrame, stream_us: int | None) -> None:
         if stream_us is not None:
             due_flag = F.col("since_us") + F.lit(self.hold_us) <= F.lit(stream_us)
         else:
@@ -327,7 +387,7 @@ class IncrementalTopPages:
         self._write(pending.where(~due_flag), "pending", batch_id)
         if stream_us is None:
             return
-        stats = self.read(spark, "page_stats")
+        stats = self._stats(spark)
         if stats is None:
             return
         lo, hi = due.agg(F.min(hour_partition()), F.max(hour_partition())).first()
@@ -362,7 +422,7 @@ class IncrementalTopPages:
                     self._records(ranked).write.mode("overwrite").parquet(self.path("records_flush"))
         if "throttled" in self.modes:
             pending = read_if_exists(spark, self.path("pending", last_id))
-            stats = self.read(spark, "page_stats")
+            stats = self._stats(spark)
             if pending is not None and stats is not None:
                 rows = join_null_safe(stats, pending.select(*GROUP), list(GROUP), "left_semi")
                 emitted = self._ranked(rows).withColumns(
@@ -373,19 +433,13 @@ class IncrementalTopPages:
     # ------------------------------------------------------------ results
 
     def page_stats(self, spark: SparkSession) -> DataFrame:
-        """The merged statistics table."""
-        return self.read(spark, "page_stats").select(*STATS_COLUMNS)
+        """The current statistics of every key."""
+        return self._or_empty(self._stats(spark), spark)
 
     def stats_updates(self, spark: SparkSession) -> DataFrame:
-        """Every statistics update, with the micro-batch that emitted it (needs ``changelog``)."""
+        """Every statistics update not yet folded, with the micro-batch that emitted it."""
         return self.read(spark, "updates").select("batch_id", *STATS_COLUMNS)
 
-    def latest_stats(self, spark: SparkSession) -> DataFrame:
-        """The last update of every key."""
-        upd = self.stats_updates(spark)
-        last = upd.groupBy(*KEY).agg(F.max("batch_id").alias("batch_id"))
-        return join_null_safe(upd, last, [*KEY, "batch_id"], "left_semi").select(*STATS_COLUMNS)
-
     @staticmethod
     def _latest_per_group(rows: DataFrame, order_col: str = "batch_id") -> DataFrame:
         last = rows.groupBy(*GROUP).agg(F.max(order_col).alias(order_col))

@@ -21,10 +21,9 @@ from viewrank.sources import records as rec
 from viewrank.sources import streams, tables
 from viewrank.streaming.incremental import IncrementalTopPages
 
-# Repeated deliveries are dropped while their event time is within this
-# delay of the watermark. It is the grace plus the window size, so a view
-# older than that would be late for every one of its windows anyway.
-DEDUP_DELAY_SECONDS = config.GRACE_SECONDS + config.DEFAULT_WINDOWS.size_seconds
+
+# What identifies a raw record.
+RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def _run(query: StreamingQuery) -> None:
@@ -37,9 +36,9 @@ def enriched_view_stream(
     spark: SparkSession,
     base_dir: str,
     users: DataFrame | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = config.MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """The view stream joined to a users table, repeated deliveries removed.
+    """The view stream joined to a users table, repeated deliveries included.
 
     The users side is a batch DataFrame (stream-static join); by default the
     current users table reduced from the changelog, materialised once so that
@@ -48,8 +47,7 @@ def enriched_view_stream(
     views = streams.pageview_stream(spark, base_dir, max_files_per_trigger)
     if users is None:
         users = session.materialize(inputs.users(spark, base_dir))
-    joined = enrich.lookup_join(views, users)
-    return joined.withWatermark("ts", f"{DEDUP_DELAY_SECONDS} seconds").dropDuplicatesWithinWatermark(["seq"])
+    return enrich.lookup_join(views, users)
 
 
 def start_top_pages_engine(
@@ -57,19 +55,28 @@ def start_top_pages_engine(
     base_dir: str,
     work_dir: str,
     modes: tuple[str, ...],
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = config.MAX_FILES_PER_TRIGGER,
     available_now: bool = True,
-    changelog: bool = False,
+    users_table: str | None = None,
     echo_rows: int = 0,
 ) -> tuple[StreamingQuery, IncrementalTopPages]:
     """Start the view stream feeding an :class:`IncrementalTopPages` in ``work_dir``.
 
+    Views join the users as they are now. With ``users_table``, the path of a table that
+    :func:`start_users_table_stream` keeps current, every micro-batch joins the users as they are then.
     ``echo_rows`` prints that many rows of each batch's results, to watch a job run.
     """
-    engine = IncrementalTopPages(work_dir, modes=modes, changelog=changelog, echo_rows=echo_rows)
+    engine = IncrementalTopPages(work_dir, modes=modes, echo_rows=echo_rows)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if users_table:
+            batch = enrich.lookup_join(batch, read_users_table(batch.sparkSession, users_table))
+        engine.process_batch(batch, batch_id)
+
+    read = streams.pageview_stream if users_table else enriched_view_stream
     writer = (
-        enriched_view_stream(spark, base_dir, max_files_per_trigger=max_files_per_trigger)
-        .writeStream.foreachBatch(engine.process_batch)
+        read(spark, base_dir, max_files_per_trigger=max_files_per_trigger)
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -81,11 +88,11 @@ def run_top_pages_engine(
     base_dir: str,
     work_dir: str,
     modes: tuple[str, ...],
-    max_files_per_trigger: int | None = None,
-    changelog: bool = False,
+    max_files_per_trigger: int = config.MAX_FILES_PER_TRIGGER,
+    users_table: str | None = None,
 ) -> IncrementalTopPages:
     query, engine = start_top_pages_engine(
-        spark, base_dir, work_dir, modes, max_files_per_trigger, changelog=changelog
+        spark, base_dir, work_dir, modes, max_files_per_trigger, users_table=users_table
     )
     _run(query)
     return engine
@@ -125,8 +132,8 @@ def top_pages_emissions(spark: SparkSession, base_dir: str, work_dir: str | None
 def page_stats_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Page statistics as a stream of per-key updates; the last update of each key."""
     work = work_dir or session.new_work_dir(spark, "page_stats_stream")
-    engine = run_top_pages_engine(spark, base_dir, work, (), changelog=True)
-    return engine.latest_stats(spark)
+    engine = run_top_pages_engine(spark, base_dir, work, ())
+    return engine.page_stats(spark)
 
 
 def page_stats_merge(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -136,6 +143,18 @@ def page_stats_merge(spark: SparkSession, base_dir: str, work_dir: str | None =
     return engine.page_stats(spark)
 
 
+def page_stats_compaction(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Statistics of closed windows, folded from the per-batch updates into one partition an hour."""
+    work = work_dir or session.new_work_dir(spark, "page_stats_compaction")
+    engine = run_top_pages_engine(spark, base_dir, work, ())
+    engine.compact(spark)
+    # Hours since the epoch, so that they do not depend on the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("window_start") / 3600) * 3600)
+    return engine.closed_stats(spark).select(
+        hour.alias("hour"), "window_start", "gender", "pageid", "total_viewtime", "unique_users"
+    )
+
+
 # ---------------------------------------------------------------- users
 
 
@@ -144,7 +163,7 @@ def start_users_table_stream(
     base_dir: str,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = config.MAX_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the users table at ``table_path`` current from the user changelog stream."""
@@ -201,21 +220,27 @@ def enriched_views_stream(spark: SparkSession, base_dir: str, work_dir: str | No
 # ---------------------------------------------------------------- raw topic records
 
 
-def top_pages_topic_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def top_pages_topic_stream(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, records: DataFrame | None = None
+) -> DataFrame:
     """The whole job on raw topic records, continuously: decode, users, lateness cut, ranking, keyed output.
 
     Two queries read the record stream: one keeps the users table from the
     users topic (a replicated table, so repeated records are harmless), one
-    decodes views, drops repeated records and feeds the incremental ranking
+    decodes views and feeds the incremental ranking
     in ``final`` mode, which writes keyed records. Invalid records of both
     topics are written, with their reason, under ``quarantine``.
+
+    ``records`` is any stream with the columns of a topic dump, such as
+    :func:`viewrank.sources.streams.kafka_record_stream`; by default the dump in ``base_dir``.
     """
     work = work_dir or session.new_work_dir(spark, "top_pages_topic_stream")
     registry = rec.load_registry(tables.read_schema_registry(spark, base_dir))
     users_path = f"{work}/users"
 
     def users_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = rec.check_records(batch.where(F.col("topic") == "users"), registry)
+        found = batch.where(F.col("topic") == "users").dropDuplicates(RECORD_KEY)
+        checked = rec.check_records(found, registry)
         rec.quarantined(checked).write.mode("overwrite").parquet(f"{work}/quarantine/topic=users/batch_id={batch_id}")
         changes = rec.decoded_user_changes(checked).where(F.col("user_key").isNotNull())
         profile = F.when(~F.col("deleted"), F.struct(*[n for n, _ in rec.USER_FIELDS]))
@@ -223,7 +248,7 @@ def top_pages_topic_stream(spark: SparkSession, base_dir: str, work_dir: str | N
             changes.select("user_key", F.col("offset").alias("seq"), "ts", profile.alias("profile")), users_path
         )
 
-    raw = streams.topic_record_stream(spark, base_dir)
+    raw = streams.topic_record_stream(spark, base_dir) if records is None else records
     _run(
         raw.writeStream.foreachBatch(users_batch)
         .option("checkpointLocation", f"{work}/users_checkpoint")
@@ -234,7 +259,7 @@ def top_pages_topic_stream(spark: SparkSession, base_dir: str, work_dir: str | N
     engine = IncrementalTopPages(f"{work}/ranking", modes=("final",), keyed_records=True)
 
     def views_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = rec.check_records(batch, registry)
+        checked = rec.check_records(batch.dropDuplicates(RECORD_KEY), registry)
         rec.quarantined(checked).write.mode("overwrite").parquet(
             f"{work}/quarantine/topic=pageviews/batch_id={batch_id}"
         )
@@ -248,13 +273,9 @@ def top_pages_topic_stream(spark: SparkSession, base_dir: str, work_dir: str | N
             return
         engine.process_batch(enrich.lookup_join(views, users), batch_id)
 
-    view_records = (
-        raw.where(F.col("topic") == "pageviews")
-        .withWatermark("timestamp", f"{DEDUP_DELAY_SECONDS} seconds")
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    )
     _run(
-        view_records.writeStream.foreachBatch(views_batch)
+        raw.where(F.col("topic") == "pageviews")
+        .writeStream.foreachBatch(views_batch)
         .option("checkpointLocation", f"{work}/views_checkpoint")
         .trigger(availableNow=True)
         .start()
