@@ -27,7 +27,8 @@ ALLOWED = (
     r"^[A-Za-z]+$",
     r"^[0-9]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[/_=+-]*([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*[/_=+-]*$",
+    # Possessive, as a repeated group would otherwise take stack for every part of a long string.
+    r"^[/_=+-]*+([A-Za-z]++|[0-9]++)([/_=+-]++([A-Za-z]++|[0-9]++))*+[/_=+-]*$",
     r"(?i)example|sample|placeholder|your[_-]",
 )
 
@@ -54,6 +55,12 @@ def _weigh(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
 
+def _gain(count: Column) -> Column:
+    """What one more character adds to c log2 c, for a count of 0 to ``WINDOW`` - 1."""
+    gains = [(c + 1) * math.log2(c + 1) - (c * math.log2(c) if c else 0.0) for c in range(WINDOW)]
+    return F.element_at(F.array(*[F.lit(g) for g in gains]), count + 1)
+
+
 def highest_entropy(candidate: Column) -> Column:
     """Bits per character of the most random window of an ASCII string of ``WINDOW`` characters or more.
 
@@ -67,20 +74,23 @@ def highest_entropy(candidate: Column) -> Column:
             F.array_distinct(first), F.lit(0.0), lambda s, c: s + _weigh(F.size(F.filter(first, lambda x: x == c)))
         )
 
-        def slide(state: Column, at: Column) -> Column:
-            leaves, enters = F.element_at(chars, at), F.element_at(chars, at + WINDOW)
-            stay = F.slice(chars, at + 1, WINDOW - 1)
+        def slide(state: Column, enters: Column) -> Column:
+            leaves, stay = F.element_at(state["window"], 1), F.slice(state["window"], 2, WINDOW - 1)
             left = F.size(F.filter(stay, lambda x: x == leaves))
             came = F.size(F.filter(stay, lambda x: x == enters))
-            total = state["sum"] - _weigh(left + 1) + _weigh(left) - _weigh(came) + _weigh(came + 1)
-            return F.struct(total.alias("sum"), F.least(state["least"], total).alias("least"))
+            total = state["sum"] - _gain(left) + _gain(came)
+            return let(
+                total,
+                lambda t: F.struct(
+                    t.alias("sum"),
+                    F.least(state["least"], t).alias("least"),
+                    F.concat(stay, F.array(enters)).alias("window"),
+                ),
+            )
 
-        steps = F.when(F.size(chars) > WINDOW, F.sequence(F.lit(1), F.size(chars) - WINDOW)).otherwise(
-            F.array().cast("array<int>")
-        )
         return F.aggregate(
-            steps,
-            F.struct(begin.alias("sum"), begin.alias("least")),
+            F.slice(chars, WINDOW + 1, F.size(chars)),
+            F.struct(begin.alias("sum"), begin.alias("least"), first.alias("window")),
             slide,
             lambda s: F.lit(math.log2(WINDOW)) - s["least"] / WINDOW,
         )
