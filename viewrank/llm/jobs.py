@@ -78,7 +78,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that lose passages which another document, or an earlier place, already has."""
-    return remove_repeated_spans(read_table(spark, folder, "documents"), run=3)
+    return remove_repeated_spans(read_table(spark, folder, "documents"), run=3, min_words=0)
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
