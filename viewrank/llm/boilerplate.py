@@ -23,11 +23,11 @@ def html_lines(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(visible, _BREAKS, "\n"), r"<[^>]*>", "")
 
 
-def drop_site_lines(pages: DataFrame, max_share: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_site_lines(pages: DataFrame, max_share: float = 0.1, min_pages: int = 2) -> DataFrame:
     """``pages`` (``host``, ``text``) without the lines that recur across their host.
 
     A line goes when more than ``max_share`` of the host's pages, and at least ``min_pages`` of
-    them, contain it. Lines are compared without surrounding white space; a page counts
+    them, contain it. So a line on a single page stays, however small its host. Lines are compared without surrounding white space; a page counts
     a line once. Blank lines are left out. ``text`` holds the kept lines, and ``n_lines``
     and ``n_dropped`` count the lines before and those dropped; input columns of these
     names are replaced.
