@@ -21,15 +21,15 @@ WINDOW = 24
 CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
 HEX_BITS = 3.2
 MIXED_BITS = 4.0
-# Long strings that are no secrets: letters only, digits only, UUIDs, words or numbers joined by
-# separators, and placeholders.
+# Words that mark a placeholder, with the letters and digits around them. What separators join to them is judged by itself.
+PLACEHOLDER = r"(?i)(?<![a-z0-9])[a-z0-9]*?(?:example|sample|placeholder)[a-z0-9]*+|your[_-]"
+# Long strings that are no secrets: letters only, digits only, UUIDs, and words or numbers joined by separators.
 ALLOWED = (
     r"^[A-Za-z]+$",
     r"^[0-9]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     # Possessive, as a repeated group would otherwise take stack for every part of a long string.
     r"^[/_=+-]*+([A-Za-z]++|[0-9]++)([/_=+-]++([A-Za-z]++|[0-9]++))*+[/_=+-]*$",
-    r"(?i)example|sample|placeholder|your[_-]",
 )
 
 _SPAN = "array<struct<start:bigint,kind:int,end:bigint,found:string>>"
@@ -99,12 +99,14 @@ def highest_entropy(candidate: Column) -> Column:
 
 
 def _looks_random(span: Column) -> Column:
-    found = span["found"]
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | found.rlike(pattern)
-    limit = F.when(found.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    return F.when(allowed, F.lit(False)).otherwise(highest_entropy(found) >= limit)
+    def random(part: Column) -> Column:
+        allowed = F.length(part) < WINDOW
+        for pattern in ALLOWED:
+            allowed = allowed | part.rlike(pattern)
+        limit = F.when(part.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+        return F.when(allowed, F.lit(False)).otherwise(highest_entropy(part) >= limit)
+
+    return F.exists(F.split(span["found"], PLACEHOLDER), random)
 
 
 def find_secrets(name: str = "text") -> Column:
