@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.llm.boilerplate import drop_site_lines, host_of, html_lines
 from viewrank.llm.columns import text_or_empty
 from viewrank.llm.decontamination import find_benchmark_items
+from viewrank.llm.fill_middle import fill_in_middle, restore_middle
 from viewrank.llm.mixing import mix_sources
 from viewrank.llm.quality import score_quality, train_quality_model
 from viewrank.llm.secret_scan import find_secrets, span_labels
@@ -15,6 +18,7 @@ from viewrank.llm.sharding import kd_shards, number_slots
 from viewrank.llm.simhash import near_duplicates
 from viewrank.llm.spans import remove_repeated_spans
 from viewrank.llm.substrings import find_repeated_bytes
+from viewrank.llm.tokens import Vocabulary, decode_ids, encode_texts, packed_ids
 from viewrank.session import materialize
 from viewrank.sources.tables import table_path
 
@@ -111,3 +115,34 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def rearranged_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut at two line ends with its middle last, and what restoring it gives."""
+    moved = read_table(spark, folder, "documents").select(
+        "doc_id", fill_in_middle(F.col("text"), F.col("doc_id"), seed=7, percent=100, spm_percent=50).alias("moved")
+    )
+    return moved.select(
+        "doc_id",
+        F.col("moved.lines").alias("n"),
+        "moved.form",
+        "moved.prefix_chars",
+        "moved.middle_chars",
+        F.sha2("moved.text", 256).alias("output_sha256"),
+        F.sha2(restore_middle(F.col("moved.text"), F.col("moved.form")), 256).alias("restored_sha256"),
+    )
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level BPE tokens of every document, and the bytes that they decode to.
+
+    ``tokenizer_dir`` holds the vocabulary; by default the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = Vocabulary(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
