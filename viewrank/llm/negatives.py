@@ -19,8 +19,8 @@ from viewrank.session import materialize
 
 # Candidates of a block: enough to be worth sorting, few enough for one task's memory.
 MIN_BLOCK, MAX_BLOCK = 4096, 1 << 17
-# Entries first read from each list; every further reading takes twice as many.
-FIRST_DEPTH = 16
+# Entries first read from each list, and how many times deeper each further reading goes.
+FIRST_DEPTH, STRIDE = 16, 3
 EVERYTHING = 1 << 62
 FOUND = "anchor_id long, positive_id long, positive_score long, found_id long, score long"
 FOUND_SCHEMA = pa.schema([(name.split()[0], pa.int64()) for name in FOUND.split(", ")])
@@ -45,32 +45,32 @@ class SortedLists:
     ) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each window of scores, both ends included, the best ``keep`` allowed rows: (rows, scores)."""
         size = len(self.ids)
-        used = np.flatnonzero(anchor)  # a component of zero adds nothing to any score
-        falling, rising = self.lists[anchor > 0], self.lists[anchor < 0]
+        up, down = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
         none = np.empty(0, np.int64)
         found = [(none, none) for _ in windows]
         unseen, depth = allowed.copy(), 0
         while depth < size and unseen.any():
-            to = min(3 * depth or FIRST_DEPTH, size) if len(used) else size
+            to = min(STRIDE * depth or FIRST_DEPTH, size)
+            falling, rising = self.lists[up, size - to : size - depth], self.lists[down, depth:to]
             met = np.zeros(size, bool)
-            met[falling[:, size - to : size - depth]] = True
-            met[rising[:, depth:to]] = True
-            rows = np.flatnonzero(met & unseen if len(used) else unseen)
+            met[falling] = met[rising] = True
+            # A component of zero adds nothing to a score, so an anchor of zeros has no list to read.
+            rows = np.flatnonzero(met & unseen if len(up) + len(down) else unseen)
             unseen[rows] = False
-            scores = self._scores(self.vectors[rows], anchor)
+            scores = self._scores(self.vectors.take(rows, axis=0), anchor)
             # What is not yet seen has at most the last read component in every dimension.
             last = np.zeros((1, len(anchor)))
-            last[0, anchor > 0] = self.vectors[falling[:, size - to], np.flatnonzero(anchor > 0)]
-            last[0, anchor < 0] = self.vectors[rising[:, to - 1], np.flatnonzero(anchor < 0)]
+            last[0, up], last[0, down] = self.vectors[falling[:, 0], up], self.vectors[rising[:, -1], down]
             bound, open_windows = self._scores(last, anchor)[0], False
             for i, (low, high) in enumerate(windows):
                 held, held_scores = found[i]
                 enough = held_scores[-1] if len(held) == keep else low
                 more = np.flatnonzero((scores >= enough) & (scores <= high))
-                held, held_scores = np.append(held, rows[more]), np.append(held_scores, scores[more])
-                order = np.lexsort((held, -held_scores))[:keep]
-                found[i] = held[order], held_scores[order]
-                open_windows |= bound >= (held_scores[order[-1]] if len(order) == keep else low)
+                if len(more):
+                    held, held_scores = np.concatenate([held, rows[more]]), np.concatenate([held_scores, scores[more]])
+                    order = np.lexsort((held, -held_scores))[:keep]
+                    found[i] = held, held_scores = held[order], held_scores[order]
+                open_windows |= bound >= (held_scores[-1] if len(held) == keep else low)
             if not open_windows:
                 break
             depth = to
@@ -187,7 +187,7 @@ def mine_hard_negatives(
     anchors, rows = rows.where("is_anchor").drop("is_anchor"), rows.drop("is_anchor")
     total = rows.count()
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, -(-total // min(max(total // (2 * cores), MIN_BLOCK), MAX_BLOCK)))
+    blocks = max(1, -(-total // min(max(-(-total // cores), MIN_BLOCK), MAX_BLOCK)))
 
     every_score = F.array(_window(F.lit(-EVERYTHING), F.lit(EVERYTHING), F.lit(0), F.lit(0)))
     best = _first(

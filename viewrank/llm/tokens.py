@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -76,7 +77,16 @@ def _encoded(vocabulary: Vocabulary, text: Column) -> Column:
         flat = np.concatenate(rows).astype(np.int32) if rows else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
-    return ids(text)
+    # Spark runs a Python function again inside every Python function that takes its result directly.
+    return F.coalesce(ids(text), F.array().cast("array<int>"))
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(ranks: bytes) -> pa.Array:
+    """The bytes of every token, by id."""
+    split, _ = _encoders(ranks)
+    known = dict(zip(split._mergeable_ranks.values(), split._mergeable_ranks))
+    return pa.array([known.get(i) for i in range(split.n_vocab)], pa.large_binary())
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -85,8 +95,13 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
-        split, _ = _encoders(ranks.value)
-        return pa.array([None if row is None else split.decode_bytes(row) for row in rows.to_pylist()], pa.binary())
+        # Looking up the tokens of a whole batch joins their bytes; only each row's end must be found.
+        found = _token_bytes(ranks.value).take(rows.flatten())
+        _, offsets, data = found.buffers()
+        ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)])
+        at = np.frombuffer(offsets, np.int64)[ends].astype(np.int32)
+        joined = pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(at), data])
+        return pc.if_else(rows.is_valid(), joined, None)
 
     return decoded(ids)
 
