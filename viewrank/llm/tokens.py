@@ -25,6 +25,8 @@ from viewrank.session import materialize
 
 # How byte-level BPE vocabularies of this kind split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Takes a text as one pre-token.
+WHOLE = r"[\s\S]+"
 # Characters after a pre-token that the pattern may look at.
 LOOK_AHEAD = 2
 CHUNK_CHARS = 1 << 15
@@ -44,27 +46,26 @@ class Vocabulary:
             self.ranks = spark.sparkContext.broadcast(ranks.read())
 
 
+def _merges(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 @lru_cache(maxsize=2)
-def _encoders(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """Encoders that split a text by :data:`SPLIT`, and that take it as one pre-token."""
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-    return tuple(
-        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens={})
-        for name, pattern in (("split", SPLIT), ("whole", r"[\s\S]+"))
-    )
+def _encoder(ranks: bytes, pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=_merges(ranks), special_tokens={})
 
 
 def encode(text: str, ranks: bytes) -> np.ndarray:
     """Token ids of a text. Strings of special tokens are ordinary text."""
-    split, whole = _encoders(ranks)
-    found, at = [], 0
+    split, found, at = _encoder(ranks, SPLIT), [], 0
     for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
         # All of a run is one pre-token but for its last character, which goes with what follows.
         end = run.end() - (run.end() < len(text))
+        whole = _encoder(ranks, WHOLE)
         found += [split.encode_to_numpy(text[at : run.start()]), whole.encode_to_numpy(text[run.start() : end])]
         at = end
     found.append(split.encode_to_numpy(text[at:]))
-    return np.concatenate(found)
+    return np.concatenate(found) if len(found) > 1 else found[0]
 
 
 def _encoded(vocabulary: Vocabulary, text: Column) -> Column:
@@ -74,7 +75,7 @@ def _encoded(vocabulary: Vocabulary, text: Column) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         rows = [encode(text.as_py(), ranks.value) for text in texts]
         ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        flat = np.concatenate(rows).astype(np.int32) if rows else np.empty(0, np.int32)
+        flat = np.concatenate(rows).view(np.int32) if rows else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
     # Spark runs a Python function again inside every Python function that takes its result directly.
@@ -84,9 +85,8 @@ def _encoded(vocabulary: Vocabulary, text: Column) -> Column:
 @lru_cache(maxsize=2)
 def _token_bytes(ranks: bytes) -> pa.Array:
     """The bytes of every token, by id."""
-    split, _ = _encoders(ranks)
-    known = dict(zip(split._mergeable_ranks.values(), split._mergeable_ranks))
-    return pa.array([known.get(i) for i in range(split.n_vocab)], pa.large_binary())
+    known = {rank: token for token, rank in _merges(ranks).items()}
+    return pa.array([known.get(i) for i in range(max(known) + 1)], pa.large_binary())
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
