@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.llm.columns import without
+from viewrank.llm.columns import whole_row, without
 from viewrank.session import materialize
 
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
@@ -57,15 +57,14 @@ def drop_site_lines(pages: DataFrame, max_share: float = 0.1, min_pages: int = 2
         .select(F.col("host").alias("common_host"), "common"),
         "site-lines",
     )
-    split = pages.withColumn("text", lines)
+    split = pages.select(whole_row(pages), "host", lines.alias("lines"))
     joined = split.join(common, F.col("host").eqNullSafe(F.col("common_host")), "left")
-    kept = F.when(F.col("common").isNull(), F.col("text")).otherwise(
-        F.filter("text", lambda x: ~F.array_contains("common", F.xxhash64(x)))
+    kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
+        F.filter("lines", lambda x: ~F.array_contains("common", F.xxhash64(x)))
     )
-    return (
-        joined.withColumn("kept_lines", kept)
-        .withColumn("n_lines", F.size("text").cast("long"))
-        .withColumn("n_dropped", (F.size("text") - F.size("kept_lines")).cast("long"))
-        .withColumn("text", F.array_join("kept_lines", "\n"))
-        .drop("kept_lines", "common", "common_host")
+    own = [F.array_join("kept", "\n").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in pages.columns]
+    return joined.withColumn("kept", kept).select(
+        *own,
+        F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
     )

@@ -23,6 +23,11 @@ def without(df: DataFrame, names) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one, ``row``, so that no helper column can clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+
+
 def row_key(bits: int, *parts) -> Column:
     """A uniform integer in ``[0, 2**bits)`` that depends only on the given columns."""
     return F.shiftrightunsigned(F.xxhash64(*parts), 64 - bits)

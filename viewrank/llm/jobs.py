@@ -89,13 +89,16 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and random-looking tokens in every document, by position."""
     found = read_table(spark, folder, "documents").select("doc_id", find_secrets().alias("spans"))
     known = F.filter("spans", lambda s: s["kind"] < 3)
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(name)
-        for k, name in enumerate(("n_assign", "n_access", "n_hex"))
-    ]
+
+    def count(kind: int):
+        # F.filter passes an index to a function of two arguments, so ``kind`` must not be one.
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *counts,
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
         F.sha2(span_labels(known), 256).alias("base_sha256"),
         span_labels(F.col("spans")).alias("spans"),
     )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrank.llm.columns import row_key, text_or_empty, without, word_count
+from viewrank.llm.columns import row_key, text_or_empty, whole_row, without, word_count
 from viewrank.llm.cuts import KEY_BITS, TAKE_ALL, weighted_cuts
 from viewrank.session import materialize
 
@@ -74,9 +74,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copie
     count for nothing. Repeated rows share a hash and are taken together. An
     empty table gives an empty result. The same input gives the same mix.
     """
-    sized = without(docs, ADDED).withColumn("size", word_count(text_or_empty()))
-    key = row_key(KEY_BITS, F.col("doc_id"), F.col("text"))
-    narrow = materialize(sized.select("source", "size", key.alias("bucket_key")), "mix-sizes")
+    key = row_key(KEY_BITS, F.col("doc_id"), F.col("text")).alias("bucket_key")
+    sized = docs.select(whole_row(without(docs, ADDED)), "source", word_count(text_or_empty()).alias("size"), key)
+    narrow = materialize(sized.select("source", "size", "bucket_key"), "mix-sizes")
     targets = materialize(source_targets(narrow, weights, max_copies), "mix-targets")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = targets.select(
@@ -98,9 +98,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copie
         "mix-plan",
     )
     # A target that is a whole number of copies leaves no budget, so the lowest hash must not slip in.
-    extra = (key < F.col("plan.cut")) & (F.col("plan.whole") < max_copies)
+    extra = (F.col("bucket_key") < F.col("plan.cut")) & (F.col("plan.whole") < max_copies)
     return sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).select(
-        *sized.columns,
+        "row.*",
+        "size",
         F.col("plan.source_size").alias("source_size"),
         F.col("plan.target").alias("target"),
         (F.col("plan.whole") + F.when(extra, 1).otherwise(0)).cast("int").alias("copies"),

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrank.llm.columns import row_key, text_or_empty, without
+from viewrank.llm.columns import row_key, text_or_empty, whole_row, without
 from viewrank.llm.cuts import TAKE_ALL, weighted_cuts
 from viewrank.session import materialize
 
@@ -30,14 +30,14 @@ def coordinates() -> list[Column]:
 
 
 def _points(docs: DataFrame) -> DataFrame:
-    """Metadata point, tie-breaking hash and byte size of each document, beside its columns."""
-    return docs.withColumn(
-        "kd",
+    """Metadata point, tie-breaking hash and byte size of each document, beside its ``row``."""
+    return docs.select(
+        whole_row(without(docs, ["shard"])),
         F.struct(
             F.array(*coordinates()).alias("at"),
             row_key(COORDINATE_BITS, F.col("doc_id"), F.col("text")).alias("tie"),
             (F.octet_length(text_or_empty()) + 1).cast("long").alias("size"),
-        ),
+        ).alias("kd"),
     )
 
 
@@ -76,7 +76,6 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
     spread too. Null metadata is a value of its own. Repeated rows share a
     shard. An input column named ``shard`` is replaced.
     """
-    docs = without(docs, ("shard", "kd", "kd_first", "kd_last"))
     points = materialize(_points(docs).select("kd"), "kd-points")
     if shards is None:
         total = points.agg(F.sum("kd.size")).first()[0] or 0
@@ -111,11 +110,7 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
                 "kd-level",
             )
         )
-    return (
-        _descend(_points(docs), levels, 0, shards)
-        .withColumn("shard", F.col("kd_first").cast("int"))
-        .drop("kd", "kd_first", "kd_last")
-    )
+    return _descend(_points(docs), levels, 0, shards).select("row.*", F.col("kd_first").cast("int").alias("shard"))
 
 
 def number_slots(sharded: DataFrame, shards: int) -> DataFrame:

@@ -203,10 +203,13 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
         .select(id_key_of("kept.doc_id").alias("kept_id"), "kept.text_key", "kept.count"),
         "simhash-kept",
     )
-    key = [id_key_of("doc_id") == F.col("kept_id"), F.xxhash64("text") == F.col("text_key")]
-    once = docs.join(kept.where("count = 1"), key, "left_semi")
-    repeated = docs.join(kept.where("count > 1"), key, "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated)
+
+    def found_in(these: DataFrame) -> DataFrame:
+        same = (id_key_of("doc_id") == these["kept_id"]) & (F.xxhash64("text") == these["text_key"])
+        return docs.join(these, same, "left_semi")
+
+    once = found_in(kept.where("count = 1"))
+    return once.unionByName(found_in(kept.where("count > 1")).dropDuplicates(["doc_id", "text"]))
 
 
 def id_key_of(name: str):
