@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.llm import jobs
+from viewrank.llm.columns import whole_row
 from viewrank.llm.decontamination import drop_contaminated
 from viewrank.llm.mixing import mix_sources, take_copies
 from viewrank.llm.quality import score_quality, train_quality_model
@@ -22,8 +23,8 @@ from viewrank.session import materialize
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     labels = jobs.read_table(spark, folder, "labels").where(~jobs.is_held_out())
-    scored = score_quality(docs, train_quality_model(docs, labels))
-    return scored.where(F.col("score") >= 0.5).select(*docs.columns)
+    scored = score_quality(docs.select("doc_id", "text", whole_row(docs)), train_quality_model(docs, labels))
+    return scored.where(F.col("score") >= 0.5).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +39,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row for each copy that the mix of sources takes."""
-    return take_copies(mix_sources(docs, weights=(5, 2, 1), max_copies=3)).select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", whole_row(docs))
+    return take_copies(mix_sources(rows, weights=(5, 2, 1), max_copies=3)).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
