@@ -209,6 +209,7 @@ def test_as_of_join_edges(spark):
         [(5, "u", "P", 1), (10, "u", "P", 2), (15, "u", "P", 3), (20, "u", "P", 4), (25, "u", "P", 5),
          (30, "u", "P", 6), (40, "u", "P", 7), (1.5 * day, "w", "P", 8), (4 * day, "w", "P", 9)],
     )
-    joined = enrich.as_of_join(changelog.distinct_views(views), changelog.user_versions(changes))
+    joined = enrich.as_of_join(views.union(views), changes.union(changes))
     got = sorted((r["viewtime"], r["gender"]) for r in joined.collect())
     assert got == [(2, "M"), (3, "M"), (6, "O"), (7, "O"), (8, "F"), (9, "M")]
+    assert sorted(enrich.as_of_join(views, changes, block_seconds=7).collect()) == sorted(joined.collect())

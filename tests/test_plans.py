@@ -38,3 +38,11 @@ def test_no_python_in_record_validation(spark, sf001):
     checked = rec.check_records(tables.read_topic_records(spark, sf001), schemas)
     plan = _plan(checked)
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_as_of_join_shuffles_views_once(spark, sf001):
+    """The scan, the join with what earlier blocks hand on, and the removal of copies share one shuffle."""
+    plan = _plan(inputs.enriched_views_as_of(spark, sf001))
+    wide = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(wide) <= 3 and plan.count("hashpartitioning(seq") == 0
+    assert "BroadcastNestedLoopJoin" not in plan and "Generate" not in plan

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.functions.keys import lookup_key
@@ -50,58 +52,63 @@ def unmatched_views(views: DataFrame, users: DataFrame, broadcast: bool | None =
     )
 
 
-def as_of_join(views: DataFrame, versions: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
-    """Join each view to its viewer's profile version in force at the view's ``ts``.
+def as_of_join(
+    views: DataFrame,
+    changes: DataFrame,
+    at: str = "ts",
+    newest_by: Sequence[str] = ("ts", "seq"),
+    block_seconds: int = 3600,
+) -> DataFrame:
+    """Join each view to its viewer's profile as it stood at the view's time ``at``.
 
-    ``versions`` comes from :func:`viewrank.operators.changelog.user_versions`.
-    The version in force is the one with the largest ``(ts, seq)`` not after
-    the view, which is the one whose ``[valid_from, valid_to)`` holds the view.
-    Views with no version, or whose version is a tombstone, drop.
+    Of the ``changes`` (``seq, ts, user_key, profile``) of the view's key with ``ts`` not after ``at``, the one
+    with the largest ``newest_by`` counts. Views with no such change, or whose change deletes the key, drop.
+    Repeated deliveries of a view or a change count once.
 
-    Range joins are run as equi-joins: the latest version of each key (open
-    ended, one per key) joins on the key alone, and closed versions are copied
-    to each ``bucket_seconds`` bucket they overlap and join on (key, bucket).
-    A view is paired only with versions overlapping its own bucket, never
-    with a key's whole history.
+    Views and changes are laid in one order of time per key, and the newest change so far is carried forward.
+    Each key is cut into blocks of time that are scanned in parallel; what a block ends with is handed to
+    the key's later blocks through a narrow table. So a view is shuffled once, a change is never copied, and neither a busy
+    viewer nor a long history lands in one task.
     """
-    v = views.select("seq", "ts", "pageid", "viewtime", lookup_key("userid").alias("user_key"))
-    ver = versions.select(
-        "user_key",
-        "valid_from",
-        "valid_to",
-        "deleted",
-        F.col("userid").alias("__p_userid"),
-        F.col("gender").alias("__p_gender"),
+    change = F.struct(
+        *newest_by,
+        F.col("profile").isNull().alias("deleted"),
+        F.col("profile.userid").alias("userid"),
+        F.col("profile.gender").alias("gender"),
     )
-    open_ended = ver.where(F.col("valid_to").isNull()).drop("valid_to")
-    in_open = v.join(open_ended, "user_key").where(F.col("ts") >= F.col("valid_from"))
-
-    micros = bucket_seconds * 1_000_000
-    closed = ver.where(F.col("valid_to").isNotNull() & (F.col("valid_from") < F.col("valid_to")))
-    closed = closed.withColumn(
-        "__bucket",
-        F.explode(
-            F.sequence(
-                F.floor(F.unix_micros("valid_from") / micros),
-                F.floor((F.unix_micros("valid_to") - 1) / micros),
-            )
-        ),
+    rows = (
+        views.select(
+            lookup_key("userid").alias("user_key"),
+            F.unix_micros(at).alias("time"),
+            F.struct("seq", "ts", "pageid", "viewtime").alias("view"),
+        )
+        .unionByName(
+            changes.where(F.col("user_key").isNotNull()).select(
+                "user_key", F.unix_micros("ts").alias("time"), change.alias("change")
+            ),
+            allowMissingColumns=True,
+        )
+        .withColumn("block", F.floor(F.col("time") / (block_seconds * 1_000_000)))
     )
-    vb = v.withColumn("__bucket", F.floor(F.unix_micros("ts") / micros))
-    in_closed = (
-        vb.join(closed, ["user_key", "__bucket"])
-        .where((F.col("ts") >= F.col("valid_from")) & (F.col("ts") < F.col("valid_to")))
-        .drop("__bucket", "valid_to")
+    block = ["user_key", "block"]
+    so_far = Window.partitionBy(*block).orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = rows.withColumn("inside", F.max("change").over(so_far)).where(F.col("view").isNotNull())
+
+    earlier = Window.partitionBy("user_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    handed = (
+        rows.groupBy(*block)
+        .agg(F.max("change").alias("newest"))
+        .select(*block, F.max("newest").over(earlier).alias("before"))
+        .where(F.col("before").isNotNull())
     )
-    matched = in_open.unionByName(in_closed).where(~F.col("deleted"))
-    return matched.select(
-        "seq",
-        "ts",
-        "user_key",
-        F.col("__p_userid").alias("userid"),
-        F.col("__p_gender").alias("gender"),
-        "pageid",
-        "viewtime",
+    return (
+        scanned.join(handed, block, "left")
+        .select(*block, "view", F.greatest("inside", "before").alias("change"))
+        .where(~F.col("change.deleted"))
+        # Copies of a view share its block, so removing them needs no further shuffle.
+        .select("block", "view.seq", "view.ts", "user_key", "change.userid", "change.gender", "view.pageid", "view.viewtime")
+        .distinct()
+        .select(*ENRICHED_COLUMNS)
     )
 
 

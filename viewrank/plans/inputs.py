@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.operators import changelog, enrich
-from viewrank.session import materialize
 from viewrank.sources import tables
 
 
@@ -25,10 +24,5 @@ def enriched_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enriched_views_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Views joined to their viewer's profile as it was at the view's time.
-
-    The as-of join reads the views and the versions twice (open-ended and
-    closed versions), so both are materialised once first.
-    """
-    versions = materialize(changelog.user_versions(tables.read_user_changes(spark, base_dir)))
-    return enrich.as_of_join(materialize(views(spark, base_dir)), versions)
+    """Views joined to their viewer's profile as it was at the view's time."""
+    return enrich.as_of_join(tables.read_pageviews(spark, base_dir), tables.read_user_changes(spark, base_dir))
