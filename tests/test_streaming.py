@@ -136,25 +136,67 @@ def test_retried_batch_leaves_state_unchanged(spark, split_tables):
     assert after == before
 
 
-def test_emissions_respect_the_hold(spark, split_tables):
+def _emission_log(enriched: list, end: bool) -> set:
+    """The rankings that should be sent, view by view in arrival order."""
+    us = 1_000_000
+    stream, stats, held, log = 0, {}, {}, set()
+
+    def send(group, at, flushed):
+        pages = [(-sum(v.values()), page, sum(u is not None for u in v)) for page, v in stats[group].items()]
+        log.update((at, flushed, *group, rank, page, -total, n) for rank, (total, page, n) in enumerate(sorted(pages)[:10], 1))
+
+    for seq, ts, userid, gender, pageid, viewtime in enriched:
+        stream = max(stream, ts)
+        due = [g for g, since in held.items() if since + 60 * us <= stream]
+        for i in range(6):
+            start = (ts // (10 * us) - i) * 10 * us
+            if start + 60 * us > stream - 86_340 * us:
+                viewers = stats.setdefault((start, gender), {}).setdefault(pageid, {})
+                viewers[userid] = viewers.get(userid, 0) + viewtime
+                held.setdefault((start, gender), stream)
+        for g in due:
+            send(g, stream, False)
+            del held[g]
+    for g in held if end else ():
+        send(g, stream, True)
+    return log
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_emission_log_does_not_depend_on_the_batches(spark, split_tables, files):
     root, parts = split_tables
     _land(root, parts, 6)
     work = tempfile.mkdtemp(prefix="viewrank-work-")
-    engine = jobs.run_top_pages_engine(spark, root, work, ("throttled",), max_files_per_trigger=1)
+    engine = jobs.run_top_pages_engine(spark, root, work, ("throttled",), max_files_per_trigger=7 - files)
     engine.flush(spark)
-    em = engine.emissions(spark)
-    times = (
-        em.groupBy("window_start", "gender", "batch_id", "flushed")
-        .agg(F.min("emitted_at").alias("at"), F.count("*").alias("n"), F.max("rank").alias("top"))
-        .collect()
+    us = [F.unix_micros(c).alias(c) for c in ("emitted_at", "window_start")]
+    got = engine.emissions(spark).select(us[0], "flushed", us[1], "gender", "rank", "pageid", "total_viewtime", "unique_users").collect()
+    enriched = jobs.inputs.enriched_views(spark, root).orderBy("seq")
+    views = enriched.select("seq", F.unix_micros("ts"), "userid", "gender", "pageid", "viewtime").collect()
+    want = _emission_log([tuple(v) for v in views], end=True)
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_a_repeated_batch_sends_no_record_twice(spark, split_tables):
+    root, parts = split_tables
+    _land(root, parts, 6)
+    work, sent = tempfile.mkdtemp(prefix="viewrank-work-"), []
+    engine = RecordingEngine(work, modes=("final",), grace_seconds=3600, send=lambda df: sent.extend(df.select("out_key", "value").collect()))
+    query = (
+        jobs.enriched_view_stream(spark, root, max_files_per_trigger=3)
+        .writeStream.foreachBatch(engine.process_batch)
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    assert all(r["n"] == r["top"] for r in times)
-    by_group = {}
-    for r in times:
-        by_group.setdefault((r["window_start"], r["gender"]), []).append(r["at"])
-    for stamps in by_group.values():
-        stamps.sort()
-        assert all((b - a).total_seconds() >= 60 for a, b in zip(stamps, stamps[1:]))
+    query.awaitTermination()
+    before = len(sent)
+    assert before > 0
+    IncrementalTopPages.process_batch(engine, spark.read.parquet(f"{work}/inputs/batch_id=1"), 1)
+    assert len(sent) == before
+    engine.flush(spark)
+    engine.flush(spark)
+    assert len(sent) == engine.keyed_records(spark).count() == engine.final_rankings(spark).count()
 
 
 def test_enriched_view_stream_equals_lookup(spark, odd):

@@ -41,6 +41,7 @@ JOBS = {
     "top_pages_updates_stream": jobs.top_pages_updates_stream,
     "throttled_top_pages": jobs.throttled_top_pages,
     "top_pages_emissions": jobs.top_pages_emissions,
+    "top_pages_live": jobs.top_pages_live,
     "page_stats_stream": jobs.page_stats_stream,
     "page_stats_merge": jobs.page_stats_merge,
     "page_stats_compaction": jobs.page_stats_compaction,

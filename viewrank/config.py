@@ -42,6 +42,8 @@ TOP_K = 10
 GRACE_SECONDS = 86_340
 # Each (window, gender) ranking is held this long in stream time before it is sent.
 HOLD_SECONDS = 60
+# User changes may be logged this long after their time.
+USERS_DELAY_SECONDS = 7200
 # Relative standard error asked of approximate distinct counts.
 APPROX_RSD = 0.02
 # Most input files that one micro-batch of a stream takes, so that a backlog is worked off in steps.

@@ -38,6 +38,23 @@ enriched AS (
 """
 
 
+# Views joined to the newest change, by seq, with a time not after the view's arrival: the largest event time of all
+# views so far.
+_ENRICHED_ON_ARRIVAL = """
+views AS (
+  SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS arrival
+  FROM (SELECT DISTINCT * FROM pageviews)),
+changes AS (SELECT DISTINCT * FROM user_changes WHERE user_key IS NOT NULL),
+candidates AS (
+  SELECT v.seq, v.ts, c.user_key, c.profile, v.pageid, v.viewtime
+  FROM views v JOIN changes c ON coalesce(v.userid, '') = c.user_key AND c.ts <= v.arrival
+  QUALIFY row_number() OVER (PARTITION BY v.seq ORDER BY c.seq DESC) = 1),
+enriched AS (
+  SELECT seq, ts, user_key, profile.userid AS userid, profile.gender AS gender, pageid, viewtime
+  FROM candidates WHERE profile IS NOT NULL)
+"""
+
+
 def _windowed(size: int, advance: int) -> str:
     # Each view in every window [start, start + size) with start a multiple of advance.
     n = size // advance
@@ -167,8 +184,9 @@ WINDOW k AS (PARTITION BY window_start, gender, pageid ORDER BY seq
 """
 
 # The ranking with the lateness cut: what the streaming jobs converge to.
-TOP_PAGES_WITH_LATENESS_CUT = f"""
-WITH {_ENRICHED}, {_windowed(60, 10)}, {_TIMED},
+def _top_pages_with_lateness_cut(enriched: str) -> str:
+    return f"""
+WITH {enriched}, {_windowed(60, 10)}, {_TIMED},
 counted AS (SELECT * FROM timed WHERE window_end > stream_time - INTERVAL 86340 SECOND),
 stats AS (
   SELECT window_start, gender, pageid, CAST(sum(viewtime) AS BIGINT) AS total_viewtime,
@@ -178,6 +196,12 @@ stats AS (
 SELECT * FROM ranked
 """
 
+
+TOP_PAGES_WITH_LATENESS_CUT = _top_pages_with_lateness_cut(_ENRICHED)
+
+# The same where each view sees the users as they stand when it arrives.
+TOP_PAGES_LIVE = _top_pages_with_lateness_cut(_ENRICHED_ON_ARRIVAL)
+
 # Page statistics with the lateness cut.
 PAGE_STATS_WITH_LATENESS_CUT = f"""
 WITH {_ENRICHED}, {_windowed(60, 10)}, {_TIMED},

@@ -31,7 +31,7 @@ top pages, because a page outside the top k can climb back.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from viewrank import config
 from viewrank.functions.keys import output_key, top_page_value
-from viewrank.operators import lateness, ranking, windows
+from viewrank.operators import holds, lateness, ranking, windows
 from viewrank.operators.joins import join_null_safe
 from viewrank.session import remove_folder
 from viewrank.sinks.merge import HOUR_PARTITION, by_partition, hour_partition, read_if_exists
@@ -78,6 +78,7 @@ class IncrementalTopPages:
         modes: Iterable[str] = (),
         keyed_records: bool = False,
         echo_rows: int = 0,
+        send: Callable[[DataFrame], None] | None = None,
     ) -> None:
         unknown = set(modes) - set(MODES)
         if unknown:
@@ -89,7 +90,9 @@ class IncrementalTopPages:
         self.k = k
         self.hold_us = hold_seconds * 1_000_000
         self.modes = tuple(modes)
-        self.keyed_records = keyed_records
+        # Store final rankings as keyed records too, and hand each batch's to ``send``, such as a topic writer.
+        self.with_records = keyed_records or send is not None
+        self.send = send
         # Print up to this many rows of every emission to standard output, for watching a job.
         self.echo_rows = echo_rows
         # (table, hour, batch) of the state files that this object wrote.
@@ -134,15 +137,14 @@ class IncrementalTopPages:
     def previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
         """(id, stream time in microseconds) of the last committed batch before ``batch_id``.
 
-        Batch ids run consecutively, so the previous batch is read by its path;
-        the whole progress table is listed only when that batch left no record.
+        Batch ids follow each other closely, so the previous batch is read by its path;
+        the whole progress table is listed only when the last two ids left no record.
         """
-        if batch_id > 0:
-            last = read_if_exists(spark, self.path("progress", batch_id - 1), "stream_us long, prev_batch_id long")
-            if last is not None:
-                row = last.first()
-                if row is not None:
-                    return batch_id - 1, row["stream_us"]
+        for last_id in (batch_id - 1, batch_id - 2):
+            last = read_if_exists(spark, self.path("progress", last_id), "stream_us long, prev_batch_id long")
+            row = None if last is None else last.first()
+            if row is not None:
+                return last_id, row["stream_us"]
         progress = self.read(spark, "progress")
         if progress is None:
             return None, None
@@ -157,13 +159,18 @@ class IncrementalTopPages:
 
     # ------------------------------------------------------------ one micro-batch
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def process_batch(self, batch: DataFrame, batch_id: int, may_repeat: bool = True) -> None:
+        """Count and rank one micro-batch. Without ``may_repeat``, no view of it has come before."""
         spark = batch.sparkSession
         prev_id, prev_us = self.previous(spark, batch_id)
         # The micro-batch feeds two actions (its latest event time, then the
         # counted pairs); keep it rather than read the source twice.
-        views = self._new_views(batch, batch_id, prev_us).persist(StorageLevel.MEMORY_AND_DISK)
+        views = self._new_views(batch, batch_id, prev_us) if may_repeat else batch
+        views = views.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if may_repeat:
+                seen = views.select("seq", hour_partition("ts").alias(VIEW_HOUR))
+                self._write_hours(seen, "seen", batch_id, VIEW_HOUR)
             self._process(spark, views, batch_id, prev_id, prev_us)
         finally:
             views.unpersist()
@@ -189,13 +196,14 @@ class IncrementalTopPages:
 
         hours: list[str] = []
         if batch_max is not None:
-            self._write_hours(views.select("seq", hour_partition("ts").alias(VIEW_HOUR)), "seen", batch_id, VIEW_HOUR)
             start = None if prev_us is None else F.timestamp_micros(F.lit(prev_us))
             timed = lateness.with_stream_time(views, start=start)
+            if "throttled" in self.modes:
+                timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
             counted = windows.assign_windows(timed, self.spec).where(lateness.counts_in_window(self.grace_seconds))
             delta = (
                 counted.groupBy("window_start", "window_end", "gender", "pageid", "userid")
-                .agg(F.sum("viewtime").alias("viewtime"), F.min("stream_time").alias("first_ts"))
+                .agg(F.sum("viewtime").alias("viewtime"))
                 .withColumn(HOUR_PARTITION, hour_partition())
             )
             delta = self._write_hours(delta, "pairs", batch_id).drop("batch_id")
@@ -208,10 +216,12 @@ class IncrementalTopPages:
             self._written |= {(name, hour, batch_id) for name in ("pairs", "updates") for hour in hours}
             if "updates" in self.modes:
                 self._rank_touched(spark, batch_id, updates, hours)
-            if "throttled" in self.modes:
-                self._throttle(spark, batch_id, prev_id, delta, stream_us, hours)
-        elif "throttled" in self.modes:
-            self._throttle(spark, batch_id, prev_id, None, stream_us, hours)
+        if "throttled" in self.modes:
+            if batch_max is None:
+                self._write(self._held(spark, prev_id), "pending", batch_id)
+            else:
+                self._throttle(spark, batch_id, prev_id, timed, counted)
+                timed.unpersist()
         if "final" in self.modes and stream_us is not None:
             self._emit_final(spark, batch_id, prev_us, stream_us)
 
@@ -280,7 +290,8 @@ class IncrementalTopPages:
         stats = self._newest_updates(spark, done)
         if stream_us is None or stats is None:
             return
-        end = stream_us - self.grace_us
+        # A late view's ranking may be on hold a little longer than its window takes views.
+        end = stream_us - self.grace_us - (self.hold_us if "throttled" in self.modes else 0)
         open_from = _hour_of(end - self.spec.size_seconds * 1_000_000 + 1)
         stats = stats.where(F.unix_micros("window_end") <= end)
         (
@@ -343,61 +354,50 @@ class IncrementalTopPages:
         if rows is None:
             return
         ranked = self._ranked(rows)
-        self._write(ranked, "final", batch_id)
-        if self.keyed_records:
-            self._write(self._records(ranked), "records", batch_id)
+        ranked = self._write(ranked, "final", batch_id)
+        if self.with_records:
+            self._send_once(self._write(self._records(ranked), "records", batch_id), self.path("sent", batch_id))
+
+    def _send_once(self, records: DataFrame, commit_path: str) -> None:
+        """Hand ``records`` to ``send`` unless ``commit_path`` says that this was done; a repeated batch sends nothing."""
+        spark = records.sparkSession
+        if self.send is None or read_if_exists(spark, commit_path) is not None:
+            return
+        self.send(records)
+        spark.range(1).write.mode("overwrite").parquet(commit_path)
 
     @staticmethod
     def _records(ranked: DataFrame) -> DataFrame:
         return ranked.select(output_key().alias("out_key"), top_page_value().alias("value"), "window_start", "rank")
 
-    def _throttle(
-        self,
-        spark: SparkSession,
-        batch_id: int,
-        prev_id: int | None,
-        delta: DataFrame | None,
-        stream_us: int | None,
-        hours: list[str],
-    ) -> None:
-        pending_schema = "window_start timestamp, gender string, since_us long"
-        pending = None
-        if prev_id is not None:
-            pending = read_if_exists(spark, self.path("pending", prev_id), pending_schema)
-        if pending is None:
-            pending = spark.createDataFrame([], pending_schema)
-        if delta is not None:
-            # A group's hold starts at the stream time of its first update while nothing is held, so
-            # that late views are held as long as others.
-            started = delta.groupBy(*GROUP).agg(F.unix_micros(F.min("first_ts")).alias("since_us"))
-            fresh = join_null_safe(started, pending, list(GROUP), "left_anti")
-            pending = pending.unionByName(fresh)
-        pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    def _held(self, spark: SparkSession, prev_id: int | None) -> DataFrame:
+        """Groups on hold after batch ``prev_id``, with the stream time at which the hold began."""
+        schema = "window_start timestamp, gender string, since_us long"
+        held = None if prev_id is None else read_if_exists(spark, self.path("pending", prev_id), schema)
+        return spark.createDataFrame([], schema) if held is None else held
+
+    def _throttle(self, spark: SparkSession, batch_id: int, prev_id: int | None, timed: DataFrame, counted: DataFrame) -> None:
+        """Send the ranking of every hold that ends within the batch, as it stood then."""
+        time_us = F.unix_micros("stream_time").alias("time_us")
+        views, pairs = timed.select("seq", time_us), counted.select("*", time_us)
+        found = holds.group_holds(views, pairs, self._held(spark, prev_id), self.hold_us).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._send_due(spark, batch_id, pending, stream_us)
+            self._write(found.where(F.col("ends_us").isNull()).select(*GROUP, "since_us"), "pending", batch_id)
+            ended = found.where(F.col("ends_us").isNotNull())
+            first, last = ended.agg(F.min(hour_partition()), F.max(hour_partition())).first()
+            earlier = None
+            if first is not None:
+                # Only the hours with rankings to send are read.
+                earlier = self.read(spark, "pairs").where(F.col(HOUR_PARTITION).between(first, last) & (F.col("batch_id") < batch_id))
+            stats = holds.stats_when_sent(ended, pairs, earlier)
+            ranked = ranking.top_pages(stats, self.k, group_cols=(*GROUP, "n"))
+            self._write(
+                ranked.select(*TOP_PAGE_COLUMNS, F.timestamp_micros("ends_us").alias("emitted_at"), F.col("ends_seq").alias("sent_seq")),
+                "emissions",
+                batch_id,
+            )
         finally:
-            pending.unpersist()
-
-    def _send_due(self, spark: SparkSession, batch_id: int, pending: DataFrame, stream_us: int | None) -> None:
-        if stream_us is not None:
-            due_flag = F.col("since_us") + F.lit(self.hold_us) <= F.lit(stream_us)
-        else:
-            due_flag = F.lit(False)
-        due = pending.where(due_flag)
-        self._write(pending.where(~due_flag), "pending", batch_id)
-        if stream_us is None:
-            return
-        stats = self._stats(spark)
-        if stats is None:
-            return
-        lo, hi = due.agg(F.min(hour_partition()), F.max(hour_partition())).first()
-        if lo is None:
-            return
-        # Only the hours holding due windows are read (partition pruning).
-        in_hours = stats.where(F.col(HOUR_PARTITION).between(lo, hi))
-        rows = join_null_safe(in_hours, due.select(*GROUP), list(GROUP), "left_semi")
-        emitted = self._ranked(rows).withColumn("emitted_at", F.timestamp_micros(F.lit(stream_us)))
-        self._write(emitted, "emissions", batch_id)
+            found.unpersist()
 
     # ------------------------------------------------------------ end of input
 
@@ -418,15 +418,16 @@ class IncrementalTopPages:
             if rows is not None:
                 ranked = self._ranked(rows)
                 ranked.write.mode("overwrite").parquet(self.path("final_flush"))
-                if self.keyed_records:
+                if self.with_records:
                     self._records(ranked).write.mode("overwrite").parquet(self.path("records_flush"))
+                    self._send_once(spark.read.parquet(self.path("records_flush")), self.path("sent_flush", last_id))
         if "throttled" in self.modes:
             pending = read_if_exists(spark, self.path("pending", last_id))
             stats = self._stats(spark)
             if pending is not None and stats is not None:
                 rows = join_null_safe(stats, pending.select(*GROUP), list(GROUP), "left_semi")
                 emitted = self._ranked(rows).withColumns(
-                    {"emitted_at": F.timestamp_micros(F.lit(stream_us)), "batch_id": F.lit(last_id).cast("long")}
+                    {"emitted_at": F.timestamp_micros(F.lit(stream_us)), "sent_seq": F.lit(holds.NEVER)}
                 )
                 emitted.write.mode("overwrite").parquet(self.path("emissions_flush"))
 
@@ -481,7 +482,10 @@ class IncrementalTopPages:
         return recs.select(*cols).unionByName(flushed.join(done, "out_key", "left_anti").select(*cols))
 
     def emissions(self, spark: SparkSession) -> DataFrame:
-        """Every emission of the rate-limited ranking, with its batch and stream time."""
+        """Every ranking that the rate-limited job sent: when in stream time, and with which view (``sent_seq``).
+
+        Rankings still on hold at the end of the input are sent then (``flushed``).
+        """
         parts = []
         regular = self.read(spark, "emissions")
         if regular is not None:
@@ -489,10 +493,10 @@ class IncrementalTopPages:
         flushed = read_if_exists(spark, self.path("emissions_flush"))
         if flushed is not None:
             parts.append(flushed.withColumn("flushed", F.lit(True)))
-        cols = ("batch_id", "flushed", "emitted_at", *TOP_PAGE_COLUMNS)
+        cols = ("sent_seq", "flushed", "emitted_at", *TOP_PAGE_COLUMNS)
         if not parts:
             return spark.createDataFrame(
-                [], "batch_id long, flushed boolean, emitted_at timestamp, " + self._empty_schema()
+                [], "sent_seq long, flushed boolean, emitted_at timestamp, " + self._empty_schema()
             )
         out = parts[0].select(*cols)
         for p in parts[1:]:
@@ -501,10 +505,7 @@ class IncrementalTopPages:
 
     def last_emissions(self, spark: SparkSession) -> DataFrame:
         """Each group's last emitted ranking (mode ``throttled``)."""
-        em = self.emissions(spark).withColumn(
-            "__order", F.col("batch_id") * 2 + F.col("flushed").cast("long")
-        )
-        return self._latest_per_group(em, "__order").select(*TOP_PAGE_COLUMNS)
+        return self._latest_per_group(self.emissions(spark), "sent_seq").select(*TOP_PAGE_COLUMNS)
 
     @staticmethod
     def _empty_schema() -> str:

@@ -20,6 +20,7 @@ from viewrank.sinks.merge import read_if_exists
 from viewrank.sources import records as rec
 from viewrank.sources import streams, tables
 from viewrank.streaming.incremental import IncrementalTopPages
+from viewrank.streaming.live import start_live_ranking
 
 
 # What identifies a raw record.
@@ -129,6 +130,26 @@ def top_pages_emissions(spark: SparkSession, base_dir: str, work_dir: str | None
     return engine.emissions(spark)
 
 
+def top_pages_live(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Final top-10 pages where each view sees the users as they stand when it arrives.
+
+    Both tables are read as streams side by side, to their end. User changes are logged up to two hours after their
+    time, so views wait that long for them.
+    """
+    work = work_dir or session.new_work_dir(spark, "top_pages_live")
+    query, live = start_live_ranking(
+        streams.pageview_stream(spark, base_dir),
+        streams.user_change_stream(spark, base_dir),
+        work,
+        users_delay_seconds=config.USERS_DELAY_SECONDS,
+        available_now=True,
+    )
+    _run(query)
+    live.settle(spark)
+    live.ranking.flush(spark)
+    return live.ranking.final_rankings(spark)
+
+
 def page_stats_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Page statistics as a stream of per-key updates; the last update of each key."""
     work = work_dir or session.new_work_dir(spark, "page_stats_stream")
