@@ -58,3 +58,11 @@ def test_output_key_ignores_session_time_zone(spark):
 def test_viewer_map_form(spark):
     df = spark.createDataFrame([(["a", "b"],)], "users array<string>")
     assert df.select(stats.viewer_map().alias("m")).first()["m"] == {"a": True, "b": True}
+
+
+def test_gender_comes_back_out_of_a_label(spark):
+    from viewrank.functions.keys import group_label, label_gender
+
+    rows = spark.createDataFrame([("FEMALE", "/a:b"), ("", "/home"), ("OTHER", "")], "gender string, pageid string")
+    got = rows.select("gender", label_gender(group_label()).alias("back")).collect()
+    assert all(r.gender == r.back for r in got)

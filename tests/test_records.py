@@ -140,6 +140,8 @@ def test_edge_records(spark):
         ("pageviews", 8, frame(7, b'{"pageid": "/a", "viewtime": 1, "x": 2}'), "bad_body"),
         ("pageviews", 9, frame(7, b'{"pageid": "/a"}'), "bad_body"),
         ("pageviews", 10, frame(7, b'{"pageid": "/a", "viewtime": 1} trailing'), "bad_body"),
+        ("pageviews", 20, frame(7, b'{"pageid": "/a", "viewtime": 1},"end of body",{}'), "bad_body"),
+        ("pageviews", 21, frame(7, b'{"pageid": "/a", "viewtime": 1},"end of body"'), "bad_body"),
         ("pageviews", 11, frame(7, b'{"pageid": "/\xff", "viewtime": 1}'), "bad_body"),
         ("pageviews", 12, frame(7, b'{"pageid": "/a", "viewtime": true}'), "bad_body"),
         ("pageviews", 13, frame(7, b'{"pageid": "/\xc3\xa9", "viewtime": -3, "userid": null}'), None),

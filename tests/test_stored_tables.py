@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,20 @@ def test_scan_reports_a_column_missing_from_one_part_file(spark, sf0001, tmp_pat
         batch.pageview_scan(spark, str(tmp_path)).collect()
 
 
+def test_scan_reports_a_missing_column_that_may_be_null(spark, sf0001, tmp_path):
+    """A part file with the column but without a value in it is fine."""
+    views = pq.read_table(f"{sf0001}/pageviews.parquet").slice(0, 30)
+    folder = tmp_path / "pageviews.parquet"
+    folder.mkdir()
+    empty = views.set_column(views.schema.get_field_index("userid"), "userid", pa.nulls(30, pa.string()))
+    pq.write_table(views, folder / "a.parquet")
+    pq.write_table(empty, folder / "b.parquet")
+    assert batch.pageview_scan(spark, str(tmp_path)).count() > 30
+    pq.write_table(views.drop_columns(["userid"]), folder / "c.parquet")
+    with pytest.raises(tables.SchemaMismatch, match="missing column userid"):
+        batch.pageview_scan(spark, str(tmp_path))
+
+
 def test_corrections_make_the_stored_rankings_whole(spark, sf0001, tmp_path):
     table = str(tmp_path / "published")
     counted, _ = batch.counted_and_late(spark, sf0001)

@@ -177,6 +177,28 @@ def test_emission_log_does_not_depend_on_the_batches(spark, split_tables, files)
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_folding_while_a_job_runs_changes_no_result(spark, split_tables):
+    """A grace of an hour closes most windows, which are folded after every batch; a second run folds on."""
+    root, parts = split_tables
+    results = []
+    for fold_every in (0, 1):
+        work = tempfile.mkdtemp(prefix="viewrank-work-")
+        engine = IncrementalTopPages(work, modes=("final", "throttled"), grace_seconds=3600, fold_every=fold_every)
+        for batch_id, part in enumerate(parts[::2]):
+            if batch_id == 2:
+                engine = IncrementalTopPages(work, modes=engine.modes, grace_seconds=3600, fold_every=fold_every)
+            path = f"{work}/input-{batch_id}/pageviews.parquet"
+            os.makedirs(os.path.dirname(path))
+            pq.write_table(part, path)
+            views = jobs.inputs.views(spark, os.path.dirname(path))
+            engine.process_batch(jobs.enrich.lookup_join(views, jobs.inputs.users(spark, root)), batch_id)
+        engine.flush(spark)
+        found = (engine.page_stats(spark), engine.final_rankings(spark), engine.emissions(spark))
+        results.append([sorted(df.collect(), key=repr) for df in found])
+        assert bool(engine.unused_folders(spark)) == bool(fold_every)
+    assert results[0] == results[1] and all(results[0])
+
+
 def test_a_repeated_batch_sends_no_record_twice(spark, split_tables):
     root, parts = split_tables
     _land(root, parts, 6)

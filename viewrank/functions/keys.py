@@ -35,6 +35,11 @@ def group_label(gender: Column | str = "gender", pageid: Column | str = "pageid"
     return F.format_string("%s:%s", g, p)
 
 
+def label_gender(label: Column | str) -> Column:
+    """The gender in a label made by :func:`group_label`: what stands before its first colon."""
+    return F.substring_index(F.col(label) if isinstance(label, str) else label, ":", 1)
+
+
 def top_page_value() -> Column:
     """Compact JSON of the four-field output value, fields in schema order, nulls kept."""
     return F.to_json(

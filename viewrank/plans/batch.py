@@ -30,9 +30,12 @@ STATS_COLUMNS = ("window_start", "window_end", "gender", "pageid", "total_viewti
 def pageview_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed page views with their declared schema, repeated deliveries removed.
 
-    A part file that lacks a column whose values are never null is an error.
+    A part file that lacks a column is an error.
     """
-    raw = tables.require_values(tables.read_pageviews(spark, base_dir), schemas.PAGEVIEWS_FILLED)
+    landed = tables.read_pageviews(spark, base_dir)
+    nullable = [c for c in landed.columns if c not in schemas.PAGEVIEWS_FILLED]
+    tables.check_part_files(landed, schemas.PAGEVIEWS, nullable, "pageviews")
+    raw = tables.require_values(landed, schemas.PAGEVIEWS_FILLED)
     return changelog.distinct_views(raw, tuple(raw.columns))
 
 

@@ -52,10 +52,11 @@ def single_json_value(text: Column) -> Column:
     """``text`` parsed as JSON, or null unless it holds exactly one value.
 
     The parser ignores whatever follows a value. Inside an array that ends with a
-    marker, anything between the value and the marker shows.
+    marker, anything between the value and the marker shows, as more or as other elements.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of body"]')))
-    alone = F.try_variant_get(wrapped, "$[1]", "string") == "end of body"
+    elements = F.size(F.try_variant_get(wrapped, "$", "array<variant>"))
+    alone = (elements == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == "end of body")
     return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -63,6 +63,20 @@ def require_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def check_part_files(df: DataFrame, schema: T.StructType, columns: Sequence[str], table: str) -> None:
+    """Raise :class:`SchemaMismatch` if a part file of ``df`` lacks one of ``columns``, whose values may be null.
+
+    Such a file reads as nulls throughout. One pass over the columns finds the files without a
+    value, and only the schemas of these are looked at.
+    """
+    if len(df.inputFiles()) < 2:
+        return
+    per_file = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in columns])
+    declared = T.StructType([schema[c] for c in columns])
+    for row in per_file.where(F.array_min(F.array(*columns)) == 0).toLocalIterator():
+        check_schema(df.sparkSession.read.parquet(row["file"]).schema, declared, f"{table}, {row['file']}")
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

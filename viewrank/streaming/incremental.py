@@ -79,6 +79,7 @@ class IncrementalTopPages:
         keyed_records: bool = False,
         echo_rows: int = 0,
         send: Callable[[DataFrame], None] | None = None,
+        fold_every: int = config.FOLD_EVERY,
     ) -> None:
         unknown = set(modes) - set(MODES)
         if unknown:
@@ -95,7 +96,9 @@ class IncrementalTopPages:
         self.send = send
         # Print up to this many rows of every emission to standard output, for watching a job.
         self.echo_rows = echo_rows
-        # (table, hour, batch) of the state files that this object wrote.
+        # Micro-batches after which a running job folds closed windows (:meth:`compact`); 0 for never.
+        self.fold_every = fold_every
+        # (table, hour partition, batch) of the state files that this object wrote.
         self._written: set[tuple[str, str, int]] = set()
 
     # ------------------------------------------------------------ storage
@@ -170,7 +173,8 @@ class IncrementalTopPages:
         try:
             if may_repeat:
                 seen = views.select("seq", hour_partition("ts").alias(VIEW_HOUR))
-                self._write_hours(seen, "seen", batch_id, VIEW_HOUR)
+                seen = self._write_hours(seen, "seen", batch_id, VIEW_HOUR)
+                self._written |= {("seen", f"{VIEW_HOUR}={r[0]}", batch_id) for r in seen.select(VIEW_HOUR).distinct().collect()}
             self._process(spark, views, batch_id, prev_id, prev_us)
         finally:
             views.unpersist()
@@ -213,7 +217,7 @@ class IncrementalTopPages:
 
         if hours:
             updates = self._update_stats(spark, batch_id, delta, hours)
-            self._written |= {(name, hour, batch_id) for name in ("pairs", "updates") for hour in hours}
+            self._written |= {(name, f"{HOUR_PARTITION}={hour}", batch_id) for name in ("pairs", "updates") for hour in hours}
             if "updates" in self.modes:
                 self._rank_touched(spark, batch_id, updates, hours)
         if "throttled" in self.modes:
@@ -228,6 +232,8 @@ class IncrementalTopPages:
         spark.createDataFrame(
             [(batch_id, stream_us, prev_id)], "batch_id long, stream_us long, prev_batch_id long"
         ).drop("batch_id").write.mode("overwrite").parquet(self.path("progress", batch_id))
+        if self.fold_every and batch_id % self.fold_every == self.fold_every - 1:
+            self.compact(spark)
 
     def _pairs_of_hours(self, spark: SparkSession, hours: list[str]) -> DataFrame:
         """Stored viewer totals of the given hours, listing only their folders."""
@@ -281,8 +287,9 @@ class IncrementalTopPages:
         """Fold the statistics of closed windows into one partition an hour.
 
         A window is closed when stream time has passed its end by the grace. Hours with closed windows
-        only are read from the fold from then on, and the per-batch files that this engine
-        wrote for them are removed. An hour that still has open windows keeps its updates and is
+        only are read from the fold from then on, and the per-batch files that this object
+        wrote for them are removed, with its lists of views that old. Files of earlier runs are no longer read but stay
+        (:meth:`unused_folders`). An hour that still has open windows keeps its updates and is
         folded again next time. An interrupted run leaves the old files valid.
         """
         _, stream_us = self.previous(spark, 1 << 62)
@@ -308,10 +315,20 @@ class IncrementalTopPages:
     def _remove_folded(self, spark: SparkSession, open_from: str) -> None:
         for written in sorted(self._written):
             name, hour, batch_id = written
-            if hour < open_from:
-                remove_folder(spark, f"{self.path(name)}/{HOUR_PARTITION}={hour}/batch_id={batch_id}")
+            if hour.split("=")[1] < open_from:
+                remove_folder(spark, f"{self.path(name)}/{hour}/batch_id={batch_id}")
                 self._written.discard(written)
 
+    def unused_folders(self, spark: SparkSession) -> list[str]:
+        """State folders that no job reads any more, left by earlier runs; whoever keeps the storage may delete them."""
+        open_from, found = self._open_from(spark), []
+        for name, column in (("pairs", HOUR_PARTITION), ("updates", HOUR_PARTITION), ("seen", VIEW_HOUR)):
+            stored = self.read(spark, name)
+            if stored is not None and open_from:
+                hours = stored.where(F.col(column) < open_from).select(F.col(column).cast("string")).distinct().collect()
+                found += sorted(f"{self.path(name)}/{column}={h[0]}" for h in hours)
+        return found
+
     def closed_stats(self, spark: SparkSession) -> DataFrame:
         """The folded statistics of closed windows."""
         return self._or_empty(self.read(spark, "closed"), spark)
