@@ -213,3 +213,13 @@ def test_as_of_join_edges(spark):
     got = sorted((r["viewtime"], r["gender"]) for r in joined.collect())
     assert got == [(2, "M"), (3, "M"), (6, "O"), (7, "O"), (8, "F"), (9, "M")]
     assert sorted(enrich.as_of_join(views, changes, block_seconds=7).collect()) == sorted(joined.collect())
+
+
+def test_busy_viewers_are_looked_up_apart(spark, sf0001):
+    from viewrank.plans import inputs
+
+    views, users = inputs.views(spark, sf0001), inputs.users(spark, sf0001)
+    plain = enrich.lookup_join(views, users)
+    for share in (0.5, 0.01, 0.0005):
+        spread = enrich.lookup_join_spread(views, users, hot_share=share)
+        assert plain.exceptAll(spread).isEmpty() and spread.exceptAll(plain).isEmpty()

@@ -96,6 +96,14 @@ def test_compacted_users_table_keeps_deletions(spark, odd, tmp_path):
     assert_same_rows(users.read_users_table(spark, compacted), odd, sql.USERS_LATEST)
 
 
+def test_a_repeated_batch_reads_the_users_of_its_first_try(spark, odd, tmp_path):
+    changes, table, record = tables.read_user_changes(spark, odd), str(tmp_path / "users"), str(tmp_path / "record")
+    users.merge_user_changes(changes.where("seq % 2 = 0"), table)
+    first = _rows(users.users_as_recorded(spark, table, record))
+    users.merge_user_changes(changes, table)
+    assert _rows(users.users_as_recorded(spark, table, record)) == first != _rows(users.read_users_table(spark, table))
+
+
 def test_scan_reports_a_column_missing_from_one_part_file(spark, sf0001, tmp_path):
     views = pq.read_table(f"{sf0001}/pageviews.parquet").slice(0, 200)
     folder = tmp_path / "pageviews.parquet"

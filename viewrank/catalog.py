@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from viewrank.plans import batch, reports, topics, users
+from viewrank.plans import audience, batch, reports, topics, users
 from viewrank.streaming import jobs
 
 JOBS = {
@@ -26,6 +26,7 @@ JOBS = {
     "top_pages_as_of": batch.top_pages_as_of,
     "approx_top_pages": batch.approx_top_pages,
     "top_page_records": batch.top_page_records,
+    "audience_rollup": audience.audience_rollup,
     "top_pages_backfill": batch.top_pages_backfill,
     "late_views": batch.late_views,
     "page_stats_updates": batch.page_stats_updates,

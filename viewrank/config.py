@@ -46,7 +46,8 @@ HOLD_SECONDS = 60
 FOLD_EVERY = 100
 # User changes may be logged this long after their time.
 USERS_DELAY_SECONDS = 7200
-# Relative standard error asked of approximate distinct counts.
-APPROX_RSD = 0.02
+# Relative standard error asked of approximate distinct counts. Of many large counts some lie several times
+# as far off, and all of them should stay within 6%.
+APPROX_RSD = 0.01
 # Most input files that one micro-batch of a stream takes, so that a backlog is worked off in steps.
 MAX_FILES_PER_TRIGGER = 1000

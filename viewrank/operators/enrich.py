@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -43,6 +44,23 @@ def lookup_join(views: DataFrame, users: DataFrame, broadcast: bool | None = Non
     )
 
 
+def lookup_join_spread(views: DataFrame, users: DataFrame, hot_share: float = 0.01) -> DataFrame:
+    """:func:`lookup_join` for micro-batches, where the planner does not split busy keys by itself.
+
+    Viewers with more than ``hot_share`` of the views are looked up by broadcast, so their views stay spread as they came.
+    At most ``1 / hot_share`` viewers can be that busy, which bounds what is broadcast. ``views`` is read twice.
+    """
+    key = lookup_key("userid")
+    counts = views.groupBy(key.alias("user_key")).agg(F.count("*").alias("views"))
+    busiest = counts.orderBy(F.desc("views")).limit(math.ceil(1 / hot_share))
+    all_views = views.count()
+    hot = [r["user_key"] for r in busiest.where(F.col("views") > hot_share * all_views).collect()]
+    if not hot:
+        return lookup_join(views, users)
+    spread = lookup_join(views.where(key.isin(hot)), users.where(F.col("user_key").isin(hot)), broadcast=True)
+    return spread.unionByName(lookup_join(views.where(~key.isin(hot)), users.where(~F.col("user_key").isin(hot))))
+
+
 def unmatched_views(views: DataFrame, users: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Views that :func:`lookup_join` drops, with their own columns (null ``userid`` kept)."""
     keys = _hinted(users.select("user_key"), broadcast)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrank.config import APPROX_RSD
+from viewrank.config import APPROX_RSD, HoppingWindows
 
 WINDOW_KEY = ("window_start", "window_end", "gender", "pageid")
 
@@ -67,6 +67,17 @@ def sketch_log2_buckets(rsd: float) -> int:
     return k
 
 
+def viewer_sketch(rsd: float = APPROX_RSD) -> Column:
+    """Aggregate: a mergeable sketch of the distinct non-null ``userid``."""
+    # Sketches skip empty strings, but '' is a real viewer id: prefix every id.
+    return F.hll_sketch_agg(F.concat(F.lit("u"), F.col("userid")), sketch_log2_buckets(rsd))
+
+
+def sketch_estimate(sketch: Column | str) -> Column:
+    """The number of distinct viewers in a sketch."""
+    return F.round(F.hll_sketch_estimate(sketch)).cast("long")
+
+
 def approx_page_stats(windowed: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Total view time and approximate distinct viewers in one aggregation.
 
@@ -77,10 +88,7 @@ def approx_page_stats(windowed: DataFrame, rsd: float = APPROX_RSD) -> DataFrame
     shuffle. This saves the viewer-level shuffle of :func:`page_stats`. A key
     with at least one viewer reports at least 1.
     """
-    # Sketches skip empty strings, but '' is a real viewer id: prefix every id.
-    viewer = F.concat(F.lit("u"), F.col("userid"))
-    sketch = F.hll_sketch_agg(viewer, sketch_log2_buckets(rsd))
-    estimate = F.round(F.hll_sketch_estimate(sketch)).cast("long")
+    estimate = sketch_estimate(viewer_sketch(rsd))
     return windowed.groupBy(*WINDOW_KEY).agg(
         F.sum("viewtime").alias("total_viewtime"),
         F.when(F.count("userid") > 0, F.greatest(estimate, F.lit(1))).otherwise(F.lit(0)).alias("unique_users"),
@@ -90,3 +98,31 @@ def approx_page_stats(windowed: DataFrame, rsd: float = APPROX_RSD) -> DataFrame
 def approx_unique_users(windowed: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Approximate distinct profile ``userid`` per (window, gender, page)."""
     return approx_page_stats(windowed, rsd).drop("total_viewtime")
+
+
+def sliced_page_stats(enriched: DataFrame, windows: HoppingWindows) -> DataFrame:
+    """:func:`page_stats` of hopping windows, from sums by slice that overlapping windows share.
+
+    A slice is as long as the windows' advance. Views are first summed per (slice, gender, page, viewer), and each sum goes
+    to the windows over its slice only after the viewer-level shuffles, which so carry one row where windowed views carry one for
+    each window. A viewer counts in a window with the first slice that has them: in windows that start after their slice before.
+    """
+    micros, per_event = windows.advance_seconds * 1_000_000, windows.per_event
+    slices = enriched.groupBy(
+        F.floor(F.unix_micros("ts") / micros).alias("slice"), "gender", "pageid", "userid"
+    ).agg(F.sum("viewtime").alias("viewtime"))
+    before = F.lag("slice").over(Window.partitionBy("gender", "pageid", "userid").orderBy("slice"))
+    starts = F.explode(F.sequence(F.col("slice") - (per_event - 1), F.col("slice")))
+    first_here = F.col("userid").isNotNull() & (F.col("before").isNull() | (F.col("before") < F.col("start")))
+    stats = (
+        slices.withColumn("before", before)
+        .select("gender", "pageid", "userid", "viewtime", "before", starts.alias("start"))
+        .groupBy("start", "gender", "pageid")
+        .agg(F.sum("viewtime").alias("total_viewtime"), F.count_if(first_here).alias("unique_users"))
+    )
+    start = F.timestamp_micros(F.col("start") * micros)
+    return stats.select(
+        start.alias("window_start"),
+        (start + F.expr(f"INTERVAL {windows.size_seconds} SECONDS")).alias("window_end"),
+        "gender", "pageid", "total_viewtime", "unique_users",
+    )

@@ -132,10 +132,18 @@ def rank_pages(
     spec: config.HoppingWindows = config.DEFAULT_WINDOWS,
     k: int = config.TOP_K,
     approx: bool = False,
+    sliced: bool = False,
 ) -> DataFrame:
-    """The ranking: top ``k`` pages per (window, gender) from enriched views."""
-    windowed = windows.assign_windows(enriched, spec)
-    per_page = stats.approx_page_stats(windowed) if approx else stats.page_stats(windowed)
+    """The ranking: top ``k`` pages per (window, gender) from enriched views.
+
+    ``sliced`` sums views by slices that overlapping windows share. It shuffles fewer rows where viewers
+    return to a page within a window, as they do in long windows.
+    """
+    if sliced:
+        per_page = stats.sliced_page_stats(enriched, spec)
+    else:
+        windowed = windows.assign_windows(enriched, spec)
+        per_page = stats.approx_page_stats(windowed) if approx else stats.page_stats(windowed)
     return ranking.top_pages(per_page, k).select(*TOP_PAGE_COLUMNS)
 
 
@@ -148,7 +156,7 @@ def top_pages_by_gender(spark: SparkSession, base_dir: str, output_dir: str | No
 
 def top_pages_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 pages per gender over day-long windows advancing every four hours."""
-    return rank_pages(inputs.enriched_views(spark, base_dir), config.DAILY_WINDOWS)
+    return rank_pages(inputs.enriched_views(spark, base_dir), config.DAILY_WINDOWS, sliced=True)
 
 
 def minute_report(spark: SparkSession, base_dir: str) -> DataFrame:

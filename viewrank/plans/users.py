@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewrank import session
 from viewrank.operators.changelog import PROFILE_FIELDS
-from viewrank.sinks.merge import newest_by_key
+from viewrank.sinks.merge import newest_by_key, read_if_exists
 from viewrank.sources import tables
 
 USER_COLUMNS = ("user_key", "seq", "ts", *PROFILE_FIELDS)
@@ -44,6 +44,22 @@ def read_users_table(spark: SparkSession, table_path: str) -> DataFrame:
     return current.where(~F.col("deleted")).select(*USER_COLUMNS)
 
 
+def users_as_recorded(spark: SparkSession, table_path: str, record_path: str) -> DataFrame:
+    """Current users in a stored table, always as they were when this was first called with ``record_path``.
+
+    The table only grows by files, so its files at that moment are its state. Their names are recorded before anything is
+    read, and a repeated micro-batch reads the same ones.
+    """
+    recorded = read_if_exists(spark, record_path)
+    if recorded is None:
+        files = spark.read.parquet(table_path).inputFiles()
+        spark.createDataFrame([(f,) for f in files], "file string").coalesce(1).write.parquet(record_path)
+        recorded = spark.read.parquet(record_path)
+    files = [r["file"] for r in recorded.collect()]
+    current = newest_by_key(spark.read.parquet(*files), "user_key", "seq")
+    return current.where(~F.col("deleted")).select(*USER_COLUMNS)
+
+
 def users_upsert(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the whole user changelog into a stored users table and return the table."""
     table = table_path or session.new_work_dir(spark, "users_table")

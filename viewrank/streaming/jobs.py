@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewrank import config, session
 from viewrank.operators import enrich
 from viewrank.plans import inputs
-from viewrank.plans.users import merge_user_changes, read_users_table
+from viewrank.plans.users import merge_user_changes, read_users_table, users_as_recorded
 from viewrank.sinks.merge import read_if_exists
 from viewrank.sources import records as rec
 from viewrank.sources import streams, tables
@@ -71,7 +71,9 @@ def start_top_pages_engine(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if users_table:
-            batch = enrich.lookup_join(batch, read_users_table(batch.sparkSession, users_table))
+            # Recorded once, so that a repeated batch sees the users of its first try.
+            users = users_as_recorded(batch.sparkSession, users_table, f"{work_dir}/users_read/batch_id={batch_id}")
+            batch = enrich.lookup_join_spread(batch, users)
         engine.process_batch(batch, batch_id)
 
     read = streams.pageview_stream if users_table else enriched_view_stream
