@@ -8,11 +8,13 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from viewrank import config
 from viewrank.plans import expected_sql as sql
-from viewrank.sources import streams
+from viewrank.sources import records as rec
+from viewrank.sources import streams, tables
 from viewrank.streaming import jobs, live
 
 
@@ -61,3 +63,21 @@ def test_a_stopped_ranking_goes_on_where_it_was(spark, odd, tmp_path, monkeypatc
     final = engine.ranking.final_rankings(spark)
     assert_same_rows(final, odd, sql.TOP_PAGES_LIVE)
     assert engine.ranking.keyed_records(spark).count() == final.count()
+
+
+def test_both_streams_may_come_from_topics(spark, sf0001, tmp_path):
+    """Raw records of both topics give the ranking of the tables that they decode to."""
+    registry = rec.load_registry(tables.read_schema_registry(spark, sf0001))
+    checked = rec.check_records(tables.read_topic_records(spark, sf0001), registry)
+    extra = {"topic_partition": F.lit(0), "topic_offset": F.lit(0).cast("long")}
+    rec.view_rows(checked).withColumns(extra).write.parquet(str(tmp_path / "pageviews.parquet"))
+    rec.change_rows(checked).write.parquet(str(tmp_path / "user_changes.parquet"))
+
+    raw = rec.check_records(streams.topic_record_stream(spark, sf0001), registry)
+    query, engine = live.start_live_ranking(
+        rec.view_rows(raw), rec.change_rows(raw), str(tmp_path / "work"), users_delay_seconds=config.USERS_DELAY_SECONDS, available_now=True
+    )
+    query.awaitTermination()
+    engine.settle(spark)
+    engine.ranking.flush(spark)
+    assert_same_rows(engine.ranking.final_rankings(spark), str(tmp_path), sql.TOP_PAGES_LIVE)

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 import pytest
@@ -221,21 +222,24 @@ def test_a_repeated_batch_sends_no_record_twice(spark, split_tables):
     assert len(sent) == engine.keyed_records(spark).count() == engine.final_rankings(spark).count()
 
 
-def test_enriched_view_stream_equals_lookup(spark, odd):
-    assert_same_rows(jobs.enriched_views_stream(spark, odd).drop("batch_id"), odd, sql.LOOKUP_JOIN)
+def test_enriched_views_see_the_users_of_their_arrival(spark, odd):
+    assert_same_rows(jobs.enriched_views_stream(spark, odd), odd, sql.ENRICHED_ON_ARRIVAL)
 
 
 def test_enriched_view_stream_keeps_very_late_and_drops_repeated_views(spark, odd):
     """A second run brings views days older than the first run's, and some of its views again."""
     root, work = (tempfile.mkdtemp(prefix=f"viewrank-{n}-") for n in ("late", "work"))
     os.symlink(f"{odd}/user_changes.parquet", f"{root}/user_changes.parquet")
-    views = pq.read_table(f"{odd}/pageviews.parquet").sort_by([("ts", "descending")])
+    views = pq.read_table(f"{odd}/pageviews.parquet").to_pandas().drop_duplicates("seq")
+    views = views.sort_values("ts", ascending=False, ignore_index=True)
+    half = len(views) // 2
+    views.loc[half:, "seq"] += views["seq"].max() + 1  # the older half arrives after the newer one
+    views = pa.Table.from_pandas(views, pq.read_schema(f"{odd}/pageviews.parquet"), preserve_index=False)
     os.makedirs(f"{root}/pageviews.parquet")
-    half = views.num_rows // 2
     for name, part in (("a", views.slice(0, half)), ("b", views.slice(half - 100))):
         pq.write_table(part, f"{root}/pageviews.parquet/{name}.parquet")
         got = jobs.enriched_views_stream(spark, root, work)
-    assert_same_rows(got.drop("batch_id"), odd, sql.LOOKUP_JOIN)
+    assert_same_rows(got, root, sql.ENRICHED_ON_ARRIVAL)
 
 
 def test_users_stream_resumes_after_stop(spark, odd):

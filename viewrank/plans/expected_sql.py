@@ -112,6 +112,8 @@ SELECT seq, ts, userid, pageid, viewtime FROM views v
 WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.user_key = coalesce(v.userid, ''))
 """
 
+ENRICHED_ON_ARRIVAL = f"WITH {_ENRICHED_ON_ARRIVAL} SELECT * FROM enriched"
+
 VERSIONED_LOOKUP_JOIN = f"WITH {_ENRICHED_AS_OF} SELECT * FROM enriched"
 
 HOPPING_WINDOWS = f"""

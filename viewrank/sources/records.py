@@ -139,6 +139,21 @@ def decoded_user_changes(checked: DataFrame) -> DataFrame:
     )
 
 
+def view_rows(checked: DataFrame) -> DataFrame:
+    """Valid view records as rows of the views table.
+
+    Arrival order across partitions, ``seq``, goes by offset first, then by partition.
+    """
+    seq = F.col("offset") * F.lit(1 << 16) + F.col("partition")
+    return decoded_pageviews(checked).select(seq.alias("seq"), "ts", "userid", "pageid", "viewtime")
+
+
+def change_rows(checked: DataFrame) -> DataFrame:
+    """Valid user records as rows of the user changelog. A key's records share a partition, so offsets order them."""
+    profile = F.when(~F.col("deleted"), F.struct(*[n for n, _ in USER_FIELDS]))
+    return decoded_user_changes(checked).select(F.col("offset").alias("seq"), "ts", "user_key", profile.alias("profile"))
+
+
 def users_from_changes(changes: DataFrame) -> DataFrame:
     """The users table a replicated table loads from the topic: latest valid record per key.
 

@@ -20,7 +20,7 @@ from viewrank.sinks.merge import read_if_exists
 from viewrank.sources import records as rec
 from viewrank.sources import streams, tables
 from viewrank.streaming.incremental import IncrementalTopPages
-from viewrank.streaming.live import start_live_ranking
+from viewrank.streaming.live import LiveEnrichedViews, start_live, start_live_ranking
 
 
 # What identifies a raw record.
@@ -207,37 +207,16 @@ def users_latest_stream(spark: SparkSession, base_dir: str, work_dir: str | None
 
 
 def enriched_views_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Views enriched against a users table that the changelog stream keeps changing.
+    """Views enriched with their viewer as the user changelog has them when the view arrives.
 
-    Each micro-batch of views joins the users table as it stands when the
-    batch runs (re-read per batch), and its enriched rows are written under
-    the batch id. However late a view is, it is enriched; a repeated delivery is
-    recognised among the stored views of the batch's own span of event time. The users
-    stream runs first here; started side by side they interleave.
+    Both streams run side by side, and enriched views are written continuously. However late a view is, it is enriched,
+    once; later changes of a user do not revise it.
     """
     work = work_dir or session.new_work_dir(spark, "enriched_views_stream")
-    users_path = f"{work}/users"
-    _run(start_users_table_stream(spark, base_dir, users_path, f"{work}/users_checkpoint"))
-
-    def enrich_batch(batch: DataFrame, batch_id: int) -> None:
-        current = read_users_table(batch.sparkSession, users_path)
-        out = enrich.lookup_join(batch.distinct(), current)
-        stored = read_if_exists(batch.sparkSession, f"{work}/enriched")
-        first, last = batch.agg(F.min("ts"), F.max("ts")).first()
-        if stored is not None and first is not None:
-            earlier = stored.where((F.col("batch_id") < batch_id) & F.col("ts").between(first, last))
-            out = out.join(earlier.select("seq"), "seq", "left_anti")
-        out.write.mode("overwrite").parquet(f"{work}/enriched/batch_id={batch_id}")
-
-    query = (
-        streams.pageview_stream(spark, base_dir)
-        .writeStream.foreachBatch(enrich_batch)
-        .option("checkpointLocation", f"{work}/views_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.read.parquet(f"{work}/enriched")
+    live = LiveEnrichedViews(work, config.USERS_DELAY_SECONDS)
+    _run(start_live(streams.pageview_stream(spark, base_dir), streams.user_change_stream(spark, base_dir), live, available_now=True))
+    live.settle(spark)
+    return live.enriched(spark)
 
 
 # ---------------------------------------------------------------- raw topic records
@@ -265,11 +244,7 @@ def top_pages_topic_stream(
         found = batch.where(F.col("topic") == "users").dropDuplicates(RECORD_KEY)
         checked = rec.check_records(found, registry)
         rec.quarantined(checked).write.mode("overwrite").parquet(f"{work}/quarantine/topic=users/batch_id={batch_id}")
-        changes = rec.decoded_user_changes(checked).where(F.col("user_key").isNotNull())
-        profile = F.when(~F.col("deleted"), F.struct(*[n for n, _ in rec.USER_FIELDS]))
-        merge_user_changes(
-            changes.select("user_key", F.col("offset").alias("seq"), "ts", profile.alias("profile")), users_path
-        )
+        merge_user_changes(rec.change_rows(checked), users_path)
 
     raw = streams.topic_record_stream(spark, base_dir) if records is None else records
     _run(
@@ -286,10 +261,7 @@ def top_pages_topic_stream(
         rec.quarantined(checked).write.mode("overwrite").parquet(
             f"{work}/quarantine/topic=pageviews/batch_id={batch_id}"
         )
-        # Arrival order across partitions: offset first, then partition.
-        views = rec.decoded_pageviews(checked).withColumn(
-            "seq", F.col("offset") * F.lit(1 << 16) + F.col("partition")
-        )
+        views = rec.view_rows(checked)
         users = read_if_exists(batch.sparkSession, users_path)
         users = read_users_table(batch.sparkSession, users_path) if users is not None else None
         if users is None:

@@ -1,4 +1,4 @@
-"""Ranking page views while the users change: both streams run side by side in one query.
+"""Enriching and ranking page views while the users change: both streams run side by side in one query.
 
 Each view sees the users as they stand when it arrives, and later changes do not revise it. A view's arrival time is the
 largest event time of all views up to it, so the match depends on the data and not on how the streams are cut
@@ -13,15 +13,17 @@ a repeated step sees the users it saw the first time:
 ``users/step=n``      what later views can still see of all earlier changes, written every few steps
 ``steps/step=n``      how far views, users and releases are; written last, it completes the step
 ``ranking/``          the statistics and rankings of :class:`viewrank.streaming.incremental.IncrementalTopPages`
+``enriched/step=n``   matched views, of :class:`LiveEnrichedViews`
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewrank import config
 from viewrank.operators import enrich, lateness
 from viewrank.sinks.merge import read_if_exists
 from viewrank.streaming.incremental import IncrementalTopPages
@@ -40,18 +42,25 @@ def side_by_side(views: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-class LiveTopPages:
-    """``foreachBatch`` handler of a stream made by :func:`side_by_side`.
+class LiveViews:
+    """``foreachBatch`` handler of a stream made by :func:`side_by_side`, which hands matched views on.
 
     Views must come in arrival order (``seq``), one micro-batch after the other; repeated deliveries count once.
     ``users_delay_seconds`` is how long after its time a user change may still be logged: views wait that much longer for the users.
     """
 
-    def __init__(self, work_dir: str, ranking: IncrementalTopPages, users_delay_seconds: int = 0) -> None:
+    def __init__(self, work_dir: str, users_delay_seconds: int = 0) -> None:
         self.work_dir = work_dir.rstrip("/")
-        self.ranking = ranking
         self.delay_us = users_delay_seconds * 1_000_000
 
+    def _deliver(self, matched: DataFrame, step: int) -> None:
+        """Take the views that step ``step`` releases; a repeated step brings the same ones."""
+        raise NotImplementedError
+
+    def _oldest(self, spark: SparkSession, step: int) -> int | None:
+        """Event time in microseconds up to which new views are of no use; None when all are."""
+        return None
+
     def _path(self, name: str, step: int | None = None) -> str:
         return f"{self.work_dir}/{name}" + ("" if step is None else f"/step={step}")
 
@@ -104,7 +113,7 @@ class LiveTopPages:
             if ready is not None:
                 changes = self._changes(spark, step, earlier, users_step)
                 matched = enrich.as_of_join(ready, changes, at="arrival", newest_by=("seq",), block_seconds=60)
-                self.ranking.process_batch(matched, step, may_repeat=False)
+                self._deliver(matched, step)
         state = (views_us, users_us, bound, users_step)
         spark.createDataFrame([state], STEP_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self._path("steps", step))
 
@@ -112,15 +121,15 @@ class LiveTopPages:
         """Store the batch's new views with their arrival time."""
         views = batch.where(F.col("view").isNotNull()).select("view.*").distinct()
         start = None if views_us is None else F.timestamp_micros(F.lit(views_us))
-        _, ranked_us = self.ranking.previous(batch.sparkSession, step)
-        if earlier:
-            # Older views count in no window, so repeated ones need not be told from new ones.
-            oldest = -(1 << 62) if ranked_us is None else ranked_us - self.ranking.grace_us - self.ranking.spec.size_seconds * 1_000_000
+        oldest = self._oldest(batch.sparkSession, step)
+        if oldest is not None:
             views = views.where(F.unix_micros("ts") > oldest)
-            recent = [s["step"] for s in earlier if s["step"] % 2 == 0 and (s["views_us"] or 0) > oldest]
-            known = self._read_steps(batch.sparkSession, "arrivals", recent)
-            if known is not None:
-                views = views.join(known.select("seq"), "seq", "left_anti")
+        first, last = views.agg(F.min("ts"), F.max("ts")).first()
+        # A repeated view has the event time of its first copy, and no view arrives before its event time.
+        recent = [s["step"] for s in earlier if s["step"] % 2 == 0 and (oldest is None or (s["views_us"] or 0) > oldest)]
+        known = self._read_steps(batch.sparkSession, "arrivals", recent)
+        if known is not None and first is not None:
+            views = views.join(known.where(F.col("ts").between(first, last)).select("seq"), "seq", "left_anti")
         timed = lateness.with_stream_time(views, start=start).withColumnRenamed("stream_time", "arrival")
         timed.select(*VIEW_COLUMNS, "arrival").write.mode("overwrite").parquet(self._path("arrivals", step))
 
@@ -160,6 +169,43 @@ class LiveTopPages:
         return step
 
 
+class LiveTopPages(LiveViews):
+    """Ranks the matched views."""
+
+    def __init__(self, work_dir: str, ranking: IncrementalTopPages, users_delay_seconds: int = 0) -> None:
+        super().__init__(work_dir, users_delay_seconds)
+        self.ranking = ranking
+
+    def _deliver(self, matched: DataFrame, step: int) -> None:
+        self.ranking.process_batch(matched, step, may_repeat=False)
+
+    def _oldest(self, spark: SparkSession, step: int) -> int | None:
+        """Older views count in no window any more."""
+        _, ranked_us = self.ranking.previous(spark, step)
+        return None if ranked_us is None else ranked_us - self.ranking.grace_us - self.ranking.spec.size_seconds * 1_000_000
+
+
+class LiveEnrichedViews(LiveViews):
+    """Stores the matched views, however late they are."""
+
+    def _deliver(self, matched: DataFrame, step: int) -> None:
+        matched.write.mode("overwrite").parquet(self._path("enriched", step))
+
+    def enriched(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self._path("enriched")).select(*enrich.ENRICHED_COLUMNS)
+
+
+def start_live(views: DataFrame, changes: DataFrame, live: LiveViews, available_now: bool = False) -> StreamingQuery:
+    """Start feeding both streams to ``live``; started again on the same work folder, the query resumes."""
+    writer = (
+        side_by_side(views, changes)
+        .writeStream.foreachBatch(live.process_batch)
+        .option("checkpointLocation", f"{live.work_dir}/checkpoint")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def start_live_ranking(
     views: DataFrame,
     changes: DataFrame,
@@ -167,19 +213,13 @@ def start_live_ranking(
     modes: tuple[str, ...] = ("final",),
     users_delay_seconds: int = 0,
     available_now: bool = False,
-    grace_seconds: int = config.GRACE_SECONDS,
+    send: Callable[[DataFrame], None] | None = None,
 ) -> tuple[StreamingQuery, LiveTopPages]:
     """Start ranking ``views`` while ``changes`` keep changing the users.
 
-    Both are streams, each from files or from a topic (:mod:`viewrank.sources.streams`). Rankings are also
-    written as keyed records. A query started again on the same ``work_dir`` resumes.
+    Both are streams, each from files or from a topic (:mod:`viewrank.sources.streams`). Rankings are also stored as
+    keyed records, and ``send`` gets those of each batch once, to write them to a topic.
     """
-    ranking = IncrementalTopPages(f"{work_dir}/ranking", modes=modes, keyed_records=True, grace_seconds=grace_seconds)
+    ranking = IncrementalTopPages(f"{work_dir}/ranking", modes=modes, keyed_records=True, send=send)
     live = LiveTopPages(work_dir, ranking, users_delay_seconds)
-    writer = (
-        side_by_side(views, changes)
-        .writeStream.foreachBatch(live.process_batch)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(), live
+    return start_live(views, changes, live, available_now), live
