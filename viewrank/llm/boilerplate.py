@@ -57,7 +57,7 @@ def drop_site_lines(pages: DataFrame, max_share: float = 0.1, min_pages: int = 2
         .select(F.col("host").alias("common_host"), "common"),
         "site-lines",
     )
-    split = pages.select(whole_row(pages), "host", lines.alias("lines"))
+    split = pages.select(whole_row(pages.drop("text")), "host", lines.alias("lines"))
     joined = split.join(common, F.col("host").eqNullSafe(F.col("common_host")), "left")
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.array_contains("common", F.xxhash64(x)))
