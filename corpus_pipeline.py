@@ -19,6 +19,9 @@ from viewrank.llm.sharding import kd_shards
 from viewrank.llm.simhash import keep_one_of_each
 from viewrank.session import materialize
 
+# Text of a shard at most, near enough: what one training worker reads at a time.
+SHARD_BYTES = 64 << 20
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
@@ -44,8 +47,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their shard, of near equal bytes."""
-    return kd_shards(docs, shards=jobs.SHARDS)
+    """The documents with their shard, of near equal bytes; more documents make more shards, not larger ones."""
+    return kd_shards(docs, target_bytes=SHARD_BYTES)
 
 
 STAGES = [
