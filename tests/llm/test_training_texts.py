@@ -71,13 +71,13 @@ def ranks_path():
 
 
 @pytest.fixture(scope="module")
-def reference_encoder(ranks_path):
+def plain_encoder(ranks_path):
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     return tiktoken.Encoding("whole", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_pieces_encode_like_the_whole_text(spark, ranks_path, reference_encoder):
+def test_pieces_encode_like_the_whole_text(spark, ranks_path, plain_encoder):
     """Chunks of 40 characters, so that cuts fall beside every kind of pre-token."""
     rng = random.Random(5)
     parts = ["they'll", " don't", "'re", "'", "  ", "\n\n", " \t", "x", " 12345", "!!", " ...", "学習", " é", "<|endoftext|>", "\r\n", " ", " ok"]
@@ -90,25 +90,25 @@ def test_pieces_encode_like_the_whole_text(spark, ranks_path, reference_encoder)
     rows = encoded.withColumn("bytes", decode_ids(F.col("ids"), vocabulary)).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts) + 3))
     for r in rows:
-        assert r.ids == reference_encoder.encode_ordinary(r.text or "") and bytes(r.bytes) == (r.text or "").encode()
+        assert r.ids == plain_encoder.encode_ordinary(r.text or "") and bytes(r.bytes) == (r.text or "").encode()
         assert r.key == "own"
     assert encode_texts(frame.limit(0), vocabulary).count() == 0
 
 
-def test_endless_white_space_is_encoded(spark, ranks_path, reference_encoder):
+def test_endless_white_space_is_encoded(spark, ranks_path, plain_encoder):
     """A run that the encoder cannot split by itself; its tokens are those of the run's parts."""
     text = "start" + " " * 1_000_000 + "end"
     ids = encode_texts(spark.createDataFrame([(text,)], "text string"), Vocabulary(spark, ranks_path)).first().ids
-    assert reference_encoder.decode(ids) == text
-    assert ids[:1] == reference_encoder.encode_ordinary("start") and ids[-1:] == reference_encoder.encode_ordinary(" end")
+    assert plain_encoder.decode(ids) == text
+    assert ids[:1] == plain_encoder.encode_ordinary("start") and ids[-1:] == plain_encoder.encode_ordinary(" end")
 
 
-def test_registered_token_job_covers_all_documents(spark, tmp_path, reference_encoder):
+def test_registered_token_job_covers_all_documents(spark, tmp_path, plain_encoder):
     rows = [(1, "Some text.\n"), (2, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r for r in jobs.token_ids(spark, str(tmp_path)).collect()}
     for doc_id, text in rows:
-        ids = np.array(reference_encoder.encode_ordinary(text or ""), "<u4")
+        ids = np.array(plain_encoder.encode_ordinary(text or ""), "<u4")
         assert tuple(got[doc_id]) == (doc_id, len(ids), *(hashlib.sha256(b).hexdigest() for b in (ids.tobytes(), (text or "").encode())))
 
 
