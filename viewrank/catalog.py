@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from viewrank.plans import audience, batch, reports, topics, users
+from viewrank.plans import audience, batch, erasure, reports, topics, users
 from viewrank.streaming import jobs
 
 JOBS = {
@@ -33,6 +33,9 @@ JOBS = {
     "top_pages_changes": reports.top_pages_changes,
     "view_audit": reports.view_audit,
     "late_view_corrections": reports.late_view_corrections,
+    "viewer_visits": reports.viewer_visits,
+    "ranking_influence": reports.ranking_influence,
+    "erase_deleted_users": erasure.erase_deleted_users,
     "decode_pageview_records": topics.decode_pageview_records,
     "decode_user_records": topics.decode_user_records,
     "quarantine_records": topics.quarantine_records,

@@ -42,6 +42,8 @@ TOP_K = 10
 GRACE_SECONDS = 86_340
 # Each (window, gender) ranking is held this long in stream time before it is sent.
 HOLD_SECONDS = 60
+# A viewer's next view starts a new visit after a pause of this length.
+VISIT_GAP_SECONDS = 1800
 # Micro-batches after which a running ranking folds the statistics of closed windows.
 FOLD_EVERY = 100
 # User changes may be logged this long after their time.

@@ -278,3 +278,45 @@ wrong AS (
   FROM ((SELECT * FROM published EXCEPT SELECT * FROM corrected) UNION ALL (SELECT * FROM corrected EXCEPT SELECT * FROM published)))
 SELECT c.* FROM corrected c JOIN wrong w ON c.window_start = w.window_start AND c.gender IS NOT DISTINCT FROM w.gender
 """
+
+VIEWER_VISITS = f"""
+WITH {_ENRICHED},
+flagged AS (
+  SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER o) >= 1800000000, true) AS opens
+  FROM views WHERE userid <> '' WINDOW o AS (PARTITION BY userid ORDER BY ts, seq)),
+numbered AS (
+  SELECT *, count_if(opens) OVER (PARTITION BY userid ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS visit FROM flagged),
+visits AS (
+  SELECT userid, min(ts) AS visit_start, max(ts) AS visit_end,
+         first(pageid ORDER BY ts, seq) AS entry_page, last(pageid ORDER BY ts, seq) AS exit_page,
+         count(*) AS views, count(DISTINCT pageid) AS pages, CAST(sum(viewtime) AS BIGINT) AS total_viewtime
+  FROM numbered GROUP BY userid, visit)
+SELECT v.userid, visit_start, visit_end, u.gender, entry_page, exit_page, views, pages, total_viewtime
+FROM visits v LEFT JOIN users u ON v.userid = u.user_key
+"""
+
+RANKING_INFLUENCE = f"""
+WITH {_ENRICHED}, {_windowed(60, 10)},
+viewers AS (
+  SELECT window_start, gender, pageid, userid, sum(viewtime) AS viewtime FROM windowed GROUP BY ALL),
+pages AS (
+  SELECT window_start, gender, pageid, sum(viewtime) AS total, count(*) AS viewers,
+         first(userid ORDER BY viewtime DESC, userid ASC NULLS LAST) AS main_user, max(viewtime) AS main_viewtime
+  FROM viewers GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start, gender ORDER BY total DESC, pageid) AS rank
+  FROM pages QUALIFY rank <= 10)
+SELECT r.window_start, r.gender, CAST(r.rank AS INT) AS rank, r.pageid, CAST(r.total AS BIGINT) AS total_viewtime,
+       r.main_user, CAST(r.main_viewtime AS BIGINT) AS main_viewtime,
+       CAST(CASE WHEN r.viewers > 1 THEN 1 + count_if(
+         p.pageid <> r.pageid AND (p.total > r.total - r.main_viewtime
+                                   OR p.total = r.total - r.main_viewtime AND p.pageid < r.pageid)) END AS INT) AS rank_without
+FROM ranked r JOIN pages p ON p.window_start = r.window_start AND p.gender IS NOT DISTINCT FROM r.gender
+GROUP BY r.window_start, r.gender, r.rank, r.pageid, r.total, r.main_user, r.main_viewtime, r.viewers
+"""
+
+VIEWS_WITHOUT_DELETED_USERS = """
+SELECT DISTINCT seq, ts, userid, pageid, viewtime, topic_partition, topic_offset FROM pageviews v
+WHERE NOT EXISTS (
+  SELECT 1 FROM user_changes c WHERE c.profile IS NULL AND c.user_key = v.userid AND c.ts >= v.ts)
+"""

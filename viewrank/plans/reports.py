@@ -1,4 +1,4 @@
-"""Reports about the ranking: what moved, which views were lost, and which published rankings late views changed."""
+"""Reports: what moved in the ranking, which views were lost, which rankings late views changed, visits and main viewers."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewrank import config, session
 from viewrank.functions.keys import group_label
-from viewrank.operators import changelog, lateness, ranking, stats, windows
+from viewrank.operators import changelog, influence, lateness, ranking, stats, visits, windows
 from viewrank.plans import inputs
 from viewrank.plans.batch import TOP_PAGE_COLUMNS
 from viewrank.sinks.merge import replace_rankings
@@ -99,3 +99,17 @@ def late_view_corrections(spark: SparkSession, base_dir: str, table_path: str |
     corrections = session.materialize(ranking.flatten_rankings(changed).select(*TOP_PAGE_COLUMNS), "corrections")
     replace_rankings(corrections, table_path)
     return corrections
+
+
+def viewer_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every viewer's visits, with entry page, exit page, length and view time, and the viewer's current gender."""
+    found = visits.viewer_visits(inputs.views(spark, base_dir))
+    genders = inputs.users(spark, base_dir).select(F.col("user_key").alias("userid"), "gender")
+    return found.join(genders, "userid", "left").select(
+        "userid", "visit_start", "visit_end", "gender", "entry_page", "exit_page", "views", "pages", "total_viewtime"
+    )
+
+
+def ranking_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The viewer on whom each top-10 place rests most, and where the page would stand without them."""
+    return influence.ranking_influence(windows.assign_windows(inputs.enriched_views(spark, base_dir)))
