@@ -1,32 +1,33 @@
 """Finding benchmark items inside documents by containment of their word shingles.
 
-An item of n shingles that a document contains to the share t can miss at most
-(1 - t) n of them. So of the item's (1 - t) n + 1 smallest shingle hashes, its
-MinHash sketch, the document must have at least one. Sketches are thus sized by the
-item, not by the document, and a 40-word item is found in a text of any
-length. What a sketch finds is verified against all of the item's shingles.
+Items are partitioned by their number of shingles, and all items of a partition have MinHash sketches of one size: their
+smallest shingle hashes. An item of n shingles that a document contains to the share t misses at most (1 - t) n of
+them there, so with more than that many hashes in the sketch, the document must have one of them. A document is sketched for
+every partition by the hashes as small as those of its items. Its sketch so grows with its length, and a
+40-word item is found in a text of any length. What shares a hash is verified by all shingles of the two texts.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from viewrank.llm.columns import without
+from viewrank.llm.columns import whole_row, without
+from viewrank.session import materialize
 
 _WORD = re.compile(r"\w+")
-# Bytes of benchmark text sent to every task at once; a larger benchmark is searched in several blocks.
-BLOCK_BYTES = 8 * 1024 * 1024
+# Leading bits of a hash by which documents know the hashes of a partition: 65,536 flags for each, however many items it has.
+FLAG_BITS = 16
 
-FOUND = "array<struct<item_id:bigint,containment:double>>"
-_FOUND_ARROW = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
+_SKETCH = "array<struct<partition:int,hash:bigint>>"
+_SKETCH_ARROW = pa.list_(pa.struct([("partition", pa.int32()), ("hash", pa.int64())]))
 
 
 def _words(text: str | None) -> list[str]:
@@ -37,54 +38,138 @@ def _shingles(words: list[str], width: int) -> set[tuple[str, ...]]:
     return set(zip(*[words[i:] for i in range(width)]))
 
 
-class BenchmarkIndex:
-    """Sketches and full shingle sets of benchmark items, by shingle width."""
-
-    def __init__(self, items, shingle_words: int, threshold: float):
-        self.threshold = threshold
-        self.items: list[tuple[int | None, int]] = []
-        self.sketches: dict[int, dict] = defaultdict(lambda: defaultdict(list))
-        self.members: dict[int, dict] = defaultdict(lambda: defaultdict(list))
-        for item_id, text in items:
-            words = _words(text)
-            if not words:
-                continue
-            width = min(shingle_words, len(words))
-            shingles = _shingles(words, width)
-            at = len(self.items)
-            self.items.append((item_id, len(shingles)))
-            ordered = sorted(shingles, key=lambda s: (xxhash.xxh64_intdigest(" ".join(s)), s))
-            for s in ordered[: len(shingles) - math.ceil(threshold * len(shingles) - 1e-9) + 1]:
-                self.sketches[width][s].append(at)
-            for s in shingles:
-                self.members[width][s].append(at)
-        self.sketches = {w: dict(x) for w, x in self.sketches.items()}
-        self.members = {w: dict(x) for w, x in self.members.items()}
-
-    def find(self, text: str | None) -> list[dict]:
-        """The items that ``text`` contains, with the share of their shingles it has."""
-        words, found = _words(text), []
-        for width, sketch in self.sketches.items():
-            shingles = _shingles(words, width)
-            hits = sketch.keys() & shingles
-            if not hits:
-                continue
-            candidates = {at for s in hits for at in sketch[s]}
-            members = self.members[width]
-            shared = Counter(at for s in members.keys() & shingles for at in members[s] if at in candidates)
-            for at, n in sorted(shared.items()):
-                item_id, size = self.items[at]
-                if n >= self.threshold * size - 1e-9:
-                    found.append({"item_id": item_id, "containment": n / size})
-        return found
+class _WordHashes(dict):
+    """64-bit hashes of words, each computed once."""
 
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
 
-def _search(text: Column, index: BenchmarkIndex) -> Column:
-    @arrow_udf(FOUND)
-    def contained(texts: pa.Array) -> pa.Array:
-        return pa.array([index.find(t.as_py()) for t in texts], _FOUND_ARROW)
 
-    return contained(text.cast("string"))
+def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A uniform 64-bit hash of every run of ``width`` words."""
+    total = max(0, len(word_hashes) - width + 1)
+    mixed = np.zeros(total, dtype=np.uint64)
+    for i in range(width):
+        mixed = (mixed ^ word_hashes[i : i + total]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def partition_of(shingles: int, width: int) -> int:
+    """Partition of items with so many distinct shingles of ``width`` words: sizes up to the next power of two share one."""
+    return width * 64 + shingles.bit_length()
+
+
+def sketch_size(partition: int, threshold: float) -> int:
+    """Hashes that no text with ``threshold`` of an item's shingles can all miss, for the largest items of a partition."""
+    largest = (1 << partition % 64) - 1
+    return largest - math.ceil(threshold * largest - 1e-9) + 1
+
+
+def _item_sketch(text: Column, shingle_words: int, threshold: float) -> Column:
+    def sketch(text: str) -> list[dict]:
+        words = _words(text)
+        if not words:
+            return []
+        width = min(shingle_words, len(words))
+        hashes = np.unique(_shingle_hashes(np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64), width))
+        partition = partition_of(len(hashes), width)
+        smallest = hashes[: sketch_size(partition, threshold)].view(np.int64)
+        return [{"partition": partition, "hash": h} for h in smallest.tolist()]
+
+    @arrow_udf(_SKETCH)
+    def sketches(texts: pa.Array) -> pa.Array:
+        return pa.array([sketch(t.as_py()) for t in texts], _SKETCH_ARROW)
+
+    return sketches(text)
+
+
+def _document_sketch(text: Column, flags: dict[int, np.ndarray]) -> Column:
+    """The hashes of a text that can be in the sketch of an item, by partition."""
+
+    @arrow_udf(_SKETCH)
+    def sketches(texts: pa.Array) -> pa.Array:
+        known, out = _WordHashes(), []
+        for text in texts:
+            words = np.array([known[w] for w in _words(text.as_py())], dtype=np.uint64)
+            found, hashes = [], {}
+            for partition, flagged in flags.items():
+                width = partition // 64
+                if width not in hashes:
+                    hashes[width] = _shingle_hashes(words, width)
+                here = hashes[width]
+                kept = np.unique(here[flagged[here >> np.uint64(64 - FLAG_BITS)]]).view(np.int64)
+                found.extend({"partition": partition, "hash": h} for h in kept.tolist())
+            out.append(found)
+        return pa.array(out, _SKETCH_ARROW)
+
+    return sketches(text)
+
+
+def _containment(text: Column, item: Column, shingle_words: int) -> Column:
+    """The share of an item's distinct shingles that a text has."""
+
+    @arrow_udf("double")
+    def shares(texts: pa.Array, items: pa.Array) -> pa.Array:
+        last, by_width, out = None, {}, []
+        for text, item in zip(texts, items):
+            # A document's candidates follow one another.
+            text, item_words = text.as_py(), _words(item.as_py())
+            if text != last:
+                last, by_width = text, {}
+            width = min(shingle_words, len(item_words))
+            if width not in by_width:
+                by_width[width] = _shingles(_words(text), width)
+            wanted = _shingles(item_words, width)
+            out.append(len(wanted & by_width[width]) / len(wanted))
+        return pa.array(out, pa.float64())
+
+    return shares(text, item)
+
+
+def _text_key(text: Column) -> Column:
+    return F.sha2(text.cast("string"), 256)
+
+
+def _found(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """``text_key, found_items`` of every different text that contains an item."""
+    items = benchmark.where(F.col("text").isNotNull()).select(
+        F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("item"), _text_key(F.col("text")).alias("item_key")
+    )
+    item_texts = items.select("item_key", "item").distinct()
+    sketches = materialize(
+        item_texts.select("item_key", F.explode(_item_sketch(F.col("item"), shingle_words, threshold)).alias("s")).select("item_key", "s.*"),
+        "item-sketches",
+    )
+    flags = {}
+    heads = sketches.groupBy("partition").agg(F.collect_set(F.shiftrightunsigned("hash", 64 - FLAG_BITS)).alias("heads"))
+    for row in heads.collect():
+        flags[row["partition"]] = np.zeros(1 << FLAG_BITS, dtype=bool)
+        flags[row["partition"]][row["heads"]] = True
+
+    texts = docs.where(F.col("text").isNotNull()).select(F.col("text").cast("string").alias("text"))
+    hashes = texts.select(_text_key(F.col("text")).alias("text_key"), F.explode(_document_sketch(F.col("text"), flags)).alias("s"))
+    candidates = materialize(
+        hashes.select("text_key", "s.*").join(sketches, ["partition", "hash"]).select("text_key", "item_key").distinct(),
+        "benchmark-candidates",
+    )
+    share = _containment(F.col("text"), F.col("item"), shingle_words)
+    contained = (
+        texts.withColumn("text_key", _text_key(F.col("text")))
+        .join(candidates, "text_key")
+        .join(item_texts, "item_key")
+        .select("text_key", "item_key", share.alias("containment"))
+        .where(F.col("containment") >= threshold - 1e-9)
+        .distinct()
+    )
+    each = F.struct("item_id", "containment")
+    return materialize(
+        contained.join(items.select("item_key", "item_id"), "item_key")
+        .groupBy("text_key")
+        .agg(F.array_sort(F.collect_list(each)).alias("found_items")),
+        "benchmark-found",
+    )
 
 
 def find_benchmark_items(
@@ -97,23 +182,19 @@ def find_benchmark_items(
     words is one shingle; one without words is never found. Null and empty texts contain
     nothing. Repeated items are each reported. An input column named ``found_items`` is replaced.
 
-    Documents are never shuffled. The benchmark goes to the tasks in blocks of about
-    ``BLOCK_BYTES``, one after another, however large it is.
+    ``docs`` is read three times. Item sketches are a table that is joined with the few document hashes that can match, so
+    neither the driver nor a task holds the benchmark: only a fixed number of flags for each partition goes to all tasks.
     """
-    docs = without(docs, ("found_items",))
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    found = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.append(_search(F.col("text"), BenchmarkIndex(rows, shingle_words, threshold)))
-    return docs.withColumn("found_items", F.concat(*found))
+    found = _found(docs, benchmark, shingle_words, threshold)
+    rows = without(docs, ("found_items",)).select(whole_row(without(docs, ("found_items",))), _text_key(F.col("text")).alias("text_key"))
+    none = F.array().cast(found.schema["found_items"].dataType)
+    return rows.join(found, "text_key", "left").select("row.*", F.coalesce("found_items", none).alias("found_items"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """``docs`` without those that contain a benchmark item; columns are unchanged."""
-    found = find_benchmark_items(docs, benchmark, shingle_words, threshold)
-    return found.where(F.size("found_items") == 0).drop("found_items")
+    found = _found(docs, benchmark, shingle_words, threshold).select("text_key")
+    rows = docs.select(whole_row(docs), _text_key(F.col("text")).alias("text_key"))
+    return rows.join(found, "text_key", "left_anti").select("row.*")
