@@ -78,11 +78,13 @@ def materialize(df, name: str = "stage"):
     Used where a plan branches: both branches read the written table instead
     of recomputing the shared input, and a lost executor does not force a
     recomputation from the source tables. Parquet keeps the copy columnar and
-    compressed, which is much cheaper than a row checkpoint.
+    compressed, which is much cheaper than a row checkpoint. The copy is deleted when
+    the application ends.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
+    _file_system(spark, path).deleteOnExit(_hadoop_path(spark, path))
     return spark.read.parquet(path)
 
 
@@ -91,7 +93,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the running job wrote, on whatever file system it lies."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _file_system(spark, path).delete(_hadoop_path(spark, path), True)

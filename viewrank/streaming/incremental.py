@@ -17,7 +17,7 @@ interrupted one loses nothing:
 ``pairs/window_hour=h/batch_id=k``  per (window, gender, page, viewer) view time of batch k
 ``updates/window_hour=h/batch_id=k``  new statistics of every key that batch k changed
 ``closed/window_hour=h``  statistics of windows that no view can change any more (:meth:`compact`)
-``rankings/batch_id=k``   re-ranked groups touched by batch k          (mode ``updates``)
+``rankings/window_hour=h/batch_id=k``  re-ranked groups touched by batch k  (mode ``updates``)
 ``final/batch_id=k``      rankings of windows that became final        (mode ``final``)
 ``pending/batch_id=k``    groups waiting out their hold after batch k  (mode ``throttled``)
 ``emissions/batch_id=k``  rankings sent when a hold expired            (mode ``throttled``)
@@ -343,10 +343,38 @@ class IncrementalTopPages:
         return ranking.top_pages(stats, self.k).select(*TOP_PAGE_COLUMNS)
 
     def _rank_touched(self, spark: SparkSession, batch_id: int, updates: DataFrame, hours: list[str]) -> None:
-        groups = updates.select(*GROUP).distinct()
-        stats = self._stats(spark).where(F.col(HOUR_PARTITION).isin(*hours))
-        rows = join_null_safe(stats, groups, list(GROUP), "left_semi")
-        self._write(self._ranked(rows), "rankings", batch_id)
+        """Re-rank the groups that the batch changed, from their last rankings and the changed pages alone.
+
+        A page that is in neither stood below the end of a full last ranking and still does. So the new ranking is
+        right unless it ends lower than the last one, as it can after negative view times. Only for such groups are
+        all statistics read.
+        """
+        changed = updates.select(*STATS_COLUMNS)
+        rankings = self.read(spark, "rankings")
+        if rankings is None:
+            self._write_rankings(self._ranked(changed), batch_id)
+            return
+        earlier = rankings.where((F.col("batch_id") < batch_id) & F.col(HOUR_PARTITION).isin(*hours))
+        touched = join_null_safe(earlier, changed.select(*GROUP).distinct(), list(GROUP), "left_semi")
+        last = self._latest_per_group(touched).select(*TOP_PAGE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        unchanged = join_null_safe(last, changed.select(*KEY), list(KEY), "left_anti").drop("rank")
+        ranked = self._ranked(changed.drop("window_end").unionByName(unchanged)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            end = F.struct((-F.col("total_viewtime")).alias("less"), "pageid")
+            was, now = (r.where(F.col("rank") == self.k).select(*GROUP, end.alias(name)) for r, name in ((last, "was"), (ranked, "now")))
+            sunk = join_null_safe(was, now, list(GROUP)).where(F.col("now") > F.col("was")).select(*GROUP)
+            if not sunk.isEmpty():
+                stats = self._stats(spark).where(F.col(HOUR_PARTITION).isin(*hours))
+                again = self._ranked(join_null_safe(stats, sunk, list(GROUP), "left_semi"))
+                self._write_rankings(join_null_safe(ranked, sunk, list(GROUP), "left_anti").unionByName(again), batch_id)
+            else:
+                self._write_rankings(ranked, batch_id)
+        finally:
+            ranked.unpersist()
+            last.unpersist()
+
+    def _write_rankings(self, ranked: DataFrame, batch_id: int) -> None:
+        self._write_hours(ranked.withColumn(HOUR_PARTITION, hour_partition()), "rankings", batch_id)
 
     def _final_rows(self, spark: SparkSession, low_us: int | None, high_us: int | None) -> DataFrame | None:
         """Statistics of windows whose end lies in ``(low, high]`` (open bounds when None)."""
