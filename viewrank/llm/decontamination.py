@@ -129,7 +129,8 @@ def _containment(text: Column, item: Column, shingle_words: int) -> Column:
 
 
 def _text_key(text: Column) -> Column:
-    return F.sha2(text.cast("string"), 256)
+    """16 bytes that stand for a text, so that the tables of what was found stay small beside the texts."""
+    return F.unhex(F.md5(text.cast("string")))
 
 
 def _found(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
