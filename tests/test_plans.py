@@ -14,7 +14,9 @@ def _plan(df) -> str:
 def test_flagship_plan_shape(spark, sf001):
     plan = _plan(batch.rank_pages(inputs.enriched_views(spark, sf001)))
     assert "BroadcastHashJoin" in plan
-    assert "Expand" in plan
+    # Views are dealt to their windows after the shuffle that brings them together, so it carries each of them once.
+    assert plan.count("REPARTITION_BY_COL") == 1 and "Expand" not in plan
+    assert plan.index("explode(sequence(first") < plan.index("REPARTITION_BY_COL")
     assert plan.count("WindowGroupLimit") == 2
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     # Only the five view columns the job uses are read.

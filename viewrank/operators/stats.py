@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrank.config import APPROX_RSD, HoppingWindows
+from viewrank.config import APPROX_RSD, DEFAULT_WINDOWS, HoppingWindows
+from viewrank.operators.windows import PAGE_BLOCK, PAGE_WINDOW, each_window, lay_by_page, window_bounds
 
 WINDOW_KEY = ("window_start", "window_end", "gender", "pageid")
 
@@ -49,6 +50,38 @@ def page_stats(windowed: DataFrame, with_users: bool = False) -> DataFrame:
     return viewer_totals(windowed).groupBy(*WINDOW_KEY).agg(*aggs)
 
 
+def hopping_page_stats(
+    views: DataFrame,
+    windows: HoppingWindows = DEFAULT_WINDOWS,
+    with_users: bool = False,
+    grace_seconds: int | None = None,
+) -> DataFrame:
+    """:func:`page_stats` of views not yet dealt to windows, shuffling each view once and not once per window.
+
+    With ``grace_seconds``, a view counts only in the windows that it is in time for by its ``stream_time``.
+    """
+    columns = ["ts", "gender", "pageid", "userid", "viewtime"] + ["stream_time"] * (grace_seconds is not None)
+    laid = lay_by_page(views.select(*columns), windows, grace_seconds)
+    return laid_page_stats(laid.drop("ts", "stream_time"), windows, with_users)
+
+
+def laid_page_stats(laid: DataFrame, windows: HoppingWindows, with_users: bool = False, **more: Column) -> DataFrame:
+    """Page statistics of views that :func:`viewrank.operators.windows.lay_by_page` has brought together.
+
+    In the order of their first window, a viewer's views bring them anew to the windows after the last one
+    reached before. So viewers are counted while the windows are listed, and no set of them is held. ``more`` adds aggregates.
+    """
+    earlier = Window.partitionBy(*PAGE_BLOCK, "userid").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    rows = each_window(laid.withColumn("reached", F.max("last").over(earlier)))
+    is_new = F.col("userid").isNotNull() & (F.col("reached").isNull() | (F.col("start") > F.col("reached")))
+    aggs = {"total_viewtime": F.sum("viewtime"), "unique_users": F.count_if(is_new)}
+    if with_users:
+        aggs["users"] = F.array_sort(F.collect_list(F.when(is_new, F.col("userid"))))
+    aggs |= more
+    found = rows.groupBy(*PAGE_WINDOW).agg(*[agg.alias(name) for name, agg in aggs.items()])
+    return found.select(*window_bounds(windows), "gender", "pageid", *aggs)
+
+
 def viewer_map(users: str = "users"):
     """The viewer set as a map from viewer id to true, the aggregate record's own form of a set."""
     return F.map_from_arrays(F.col(users), F.transform(F.col(users), lambda _: F.lit(True)))
@@ -78,26 +111,31 @@ def sketch_estimate(sketch: Column | str) -> Column:
     return F.round(F.hll_sketch_estimate(sketch)).cast("long")
 
 
-def approx_page_stats(windowed: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Total view time and approximate distinct viewers in one aggregation.
+def approx_page_stats(
+    views: DataFrame, windows: HoppingWindows = DEFAULT_WINDOWS, rsd: float = APPROX_RSD
+) -> DataFrame:
+    """Total view time and approximate distinct viewers in one aggregation, over hopping windows.
 
     Distinct viewers come from HyperLogLog sketches (Apache DataSketches,
     ``hll_sketch_agg``) sized for ``rsd``. The sketches start as short exact
     lists and grow to the full bucket array only for keys with many viewers,
-    so the many small keys stay cheap, and partial sketches merge before the
-    shuffle. This saves the viewer-level shuffle of :func:`page_stats`. A key
-    with at least one viewer reports at least 1.
+    so the many small keys stay cheap. Views are shuffled once, before they are dealt to windows, and are not ordered by
+    viewer as in :func:`hopping_page_stats`. A key with at least one viewer reports at least 1.
     """
     estimate = sketch_estimate(viewer_sketch(rsd))
-    return windowed.groupBy(*WINDOW_KEY).agg(
+    laid = lay_by_page(views.select("ts", "gender", "pageid", "userid", "viewtime"), windows)
+    found = each_window(laid).groupBy(*PAGE_WINDOW).agg(
         F.sum("viewtime").alias("total_viewtime"),
         F.when(F.count("userid") > 0, F.greatest(estimate, F.lit(1))).otherwise(F.lit(0)).alias("unique_users"),
     )
+    return found.select(*window_bounds(windows), "gender", "pageid", "total_viewtime", "unique_users")
 
 
-def approx_unique_users(windowed: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_unique_users(
+    views: DataFrame, windows: HoppingWindows = DEFAULT_WINDOWS, rsd: float = APPROX_RSD
+) -> DataFrame:
     """Approximate distinct profile ``userid`` per (window, gender, page)."""
-    return approx_page_stats(windowed, rsd).drop("total_viewtime")
+    return approx_page_stats(views, windows, rsd).drop("total_viewtime")
 
 
 def sliced_page_stats(enriched: DataFrame, windows: HoppingWindows) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.config import DEFAULT_WINDOWS, HoppingWindows
@@ -26,3 +26,47 @@ def assign_windows(df: DataFrame, windows: HoppingWindows = DEFAULT_WINDOWS, ts_
         .withColumn("window_end", F.col("__window.end"))
         .drop("__window")
     )
+
+
+# Windows are dealt to tasks in blocks as long as this many windows side by side.
+BLOCK_WINDOWS = 20
+# What rows of :func:`lay_by_page` lie together by, and what each window of a page is grouped by there.
+PAGE_BLOCK = ("block", "gender", "pageid")
+PAGE_WINDOW = (*PAGE_BLOCK, "start")
+
+
+def lay_by_page(views: DataFrame, windows: HoppingWindows = DEFAULT_WINDOWS, grace_seconds: int | None = None) -> DataFrame:
+    """Views brought together by gender, page and block of time, with the range of windows that each counts in.
+
+    ``first`` and ``last`` number the windows by their start, in advances since the epoch. With ``grace_seconds``,
+    windows that the view is too late for (by its ``stream_time``) are left out. A view whose windows reach into two blocks is in
+    both, once each. Groupings that include :data:`PAGE_BLOCK` then need no further shuffle, so each view is
+    shuffled once and not once per window. Blocks keep a busy page from landing in one task.
+    """
+    advance = windows.advance_seconds * 1_000_000
+    block = BLOCK_WINDOWS * windows.per_event
+    last = F.floor(F.unix_micros("ts") / advance)
+    first = last - (windows.per_event - 1)
+    if grace_seconds is not None:
+        closed = F.unix_micros("stream_time") - (grace_seconds + windows.size_seconds) * 1_000_000
+        first = F.greatest(first, F.floor(closed / advance) + 1)
+    ranged = views.withColumns({"first": first, "last": last}).where(F.col("first") <= F.col("last"))
+    blocks = F.sequence(F.floor(F.col("first") / block), F.floor(F.col("last") / block))
+    return (
+        ranged.withColumn("block", F.explode(blocks))
+        .withColumn("first", F.greatest("first", F.col("block") * block))
+        .withColumn("last", F.least("last", F.col("block") * block + (block - 1)))
+        .repartition(*PAGE_BLOCK)
+    )
+
+
+def each_window(laid: DataFrame) -> DataFrame:
+    """One row per window of each row of :func:`lay_by_page`, with its number as ``start``."""
+    return laid.withColumn("start", F.explode(F.sequence("first", "last")))
+
+
+def window_bounds(windows: HoppingWindows = DEFAULT_WINDOWS) -> tuple[Column, Column]:
+    """``window_start`` and ``window_end`` of the window numbered ``start``."""
+    begin = F.timestamp_micros(F.col("start") * (windows.advance_seconds * 1_000_000))
+    end = begin + F.expr(f"INTERVAL {windows.size_seconds} SECONDS")
+    return begin.alias("window_start"), end.alias("window_end")

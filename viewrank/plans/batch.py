@@ -119,7 +119,7 @@ def page_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct viewers per (window, gender, page), 2% relative standard error."""
-    return stats.approx_unique_users(_windowed(spark, base_dir)).select(
+    return stats.approx_unique_users(inputs.enriched_views(spark, base_dir)).select(
         "window_start", "gender", "pageid", "unique_users"
     )
 
@@ -141,9 +141,10 @@ def rank_pages(
     """
     if sliced:
         per_page = stats.sliced_page_stats(enriched, spec)
+    elif approx:
+        per_page = stats.approx_page_stats(enriched, spec)
     else:
-        windowed = windows.assign_windows(enriched, spec)
-        per_page = stats.approx_page_stats(windowed) if approx else stats.page_stats(windowed)
+        per_page = stats.hopping_page_stats(enriched, spec)
     return ranking.top_pages(per_page, k).select(*TOP_PAGE_COLUMNS)
 
 
