@@ -114,7 +114,7 @@ def window_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total view time and the sorted set of distinct viewers per (window, gender, page)."""
-    return stats.page_stats(_windowed(spark, base_dir), with_users=True).select(*STATS_COLUMNS, "users")
+    return stats.hopping_page_stats(inputs.enriched_views(spark, base_dir), with_users=True).select(*STATS_COLUMNS, "users")
 
 
 def approx_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
