@@ -107,7 +107,7 @@ def window_viewtime(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct viewers per (window, gender, page)."""
-    return stats.window_unique_users(_windowed(spark, base_dir)).select(
+    return stats.hopping_page_stats(inputs.enriched_views(spark, base_dir)).select(
         "window_start", "window_end", "gender", "pageid", "unique_users"
     )
 
