@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from viewrank import config
 from viewrank.operators import lateness, stats, windows
+from viewrank.streaming.incremental import IncrementalTopPages
 
 
 def _views(spark):
@@ -41,3 +42,14 @@ def test_views_are_shuffled_before_they_are_dealt_to_windows(spark):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1
         assert plan.index("explode(sequence(first") < plan.index("Exchange")
+
+
+def test_batches_store_views_once_and_add_up(spark, tmp_path):
+    views = _views(spark).drop("stream_time").withColumn("user_key", F.col("userid"))
+    engine = IncrementalTopPages(str(tmp_path), grace_seconds=86_340)
+    for batch in range(3):
+        engine.process_batch(views.where(F.floor(F.col("seq") / 1000) == batch), batch)
+    assert engine.read(spark, "pairs").count() < 1.2 * views.count()
+    want = stats.page_stats(windows.assign_windows(views))
+    found = engine.page_stats(spark).select(*want.columns)
+    assert want.exceptAll(found).isEmpty() and found.exceptAll(want).isEmpty()

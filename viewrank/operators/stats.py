@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.config import APPROX_RSD, DEFAULT_WINDOWS, HoppingWindows
-from viewrank.operators.windows import PAGE_BLOCK, PAGE_WINDOW, each_window, lay_by_page, window_bounds
+from viewrank.operators.windows import PAGE_BLOCK, PAGE_WINDOW, each_window, lay_by_page, window_bounds, window_ranges
 
 WINDOW_KEY = ("window_start", "window_end", "gender", "pageid")
 
@@ -61,8 +61,8 @@ def hopping_page_stats(
     With ``grace_seconds``, a view counts only in the windows that it is in time for by its ``stream_time``.
     """
     columns = ["ts", "gender", "pageid", "userid", "viewtime"] + ["stream_time"] * (grace_seconds is not None)
-    laid = lay_by_page(views.select(*columns), windows, grace_seconds)
-    return laid_page_stats(laid.drop("ts", "stream_time"), windows, with_users)
+    ranges = window_ranges(views.select(*columns), windows, grace_seconds).drop("ts", "stream_time")
+    return laid_page_stats(lay_by_page(ranges), windows, with_users)
 
 
 def laid_page_stats(laid: DataFrame, windows: HoppingWindows, with_users: bool = False, **more: Column) -> DataFrame:
@@ -123,7 +123,7 @@ def approx_page_stats(
     viewer as in :func:`hopping_page_stats`. A key with at least one viewer reports at least 1.
     """
     estimate = sketch_estimate(viewer_sketch(rsd))
-    laid = lay_by_page(views.select("ts", "gender", "pageid", "userid", "viewtime"), windows)
+    laid = lay_by_page(window_ranges(views.select("ts", "gender", "pageid", "userid", "viewtime"), windows))
     found = each_window(laid).groupBy(*PAGE_WINDOW).agg(
         F.sum("viewtime").alias("total_viewtime"),
         F.when(F.count("userid") > 0, F.greatest(estimate, F.lit(1))).otherwise(F.lit(0)).alias("unique_users"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +37,25 @@ PAGE_BLOCK = ("block", "gender", "pageid")
 PAGE_WINDOW = (*PAGE_BLOCK, "start")
 
 
-def lay_by_page(views: DataFrame, windows: HoppingWindows = DEFAULT_WINDOWS, grace_seconds: int | None = None) -> DataFrame:
-    """Views brought together by gender, page and block of time, with the range of windows that each counts in.
+def block_within_hour(windows: HoppingWindows) -> int:
+    """Windows in a block of at most :data:`BLOCK_WINDOWS` lengths that never reaches from one hour into the next."""
+    seconds = math.gcd(BLOCK_WINDOWS * windows.size_seconds, 3600)
+    return 1 if seconds % windows.advance_seconds else seconds // windows.advance_seconds
+
 
-    ``first`` and ``last`` number the windows by their start, in advances since the epoch. With ``grace_seconds``,
-    windows that the view is too late for (by its ``stream_time``) are left out. A view whose windows reach into two blocks is in
-    both, once each. Groupings that include :data:`PAGE_BLOCK` then need no further shuffle, so each view is
-    shuffled once and not once per window. Blocks keep a busy page from landing in one task.
+def window_ranges(
+    views: DataFrame,
+    windows: HoppingWindows = DEFAULT_WINDOWS,
+    grace_seconds: int | None = None,
+    block: int | None = None,
+) -> DataFrame:
+    """Views with the range of windows that each counts in, ``first`` to ``last``, and the ``block`` of time of these.
+
+    Windows are numbered by their start, in advances since the epoch. With ``grace_seconds``, windows that the view is too
+    late for (by its ``stream_time``) are left out. A view whose windows reach into two blocks is in both, once each.
     """
     advance = windows.advance_seconds * 1_000_000
-    block = BLOCK_WINDOWS * windows.per_event
+    block = block or BLOCK_WINDOWS * windows.per_event
     last = F.floor(F.unix_micros("ts") / advance)
     first = last - (windows.per_event - 1)
     if grace_seconds is not None:
@@ -56,10 +67,18 @@ def lay_by_page(views: DataFrame, windows: HoppingWindows = DEFAULT_WINDOWS, gra
         ranged.withColumn("block", F.explode(blocks))
         .withColumn("first", F.greatest("first", F.col("block") * block))
         .withColumn("last", F.least("last", F.col("block") * block + (block - 1)))
-        .repartition(*PAGE_BLOCK)
     )
 
 
+def lay_by_page(ranges: DataFrame) -> DataFrame:
+    """Rows of :func:`window_ranges` brought together by gender, page and block of time.
+
+    Groupings that include :data:`PAGE_BLOCK` then need no further shuffle, so each view is shuffled once and not once
+    per window. Blocks keep a busy page from landing in one task.
+    """
+    return ranges.repartition(*PAGE_BLOCK)
+
+
 def each_window(laid: DataFrame) -> DataFrame:
     """One row per window of each row of :func:`lay_by_page`, with its number as ``start``."""
     return laid.withColumn("start", F.explode(F.sequence("first", "last")))

@@ -14,7 +14,7 @@ interrupted one loses nothing:
 
 ``progress/batch_id=k``   stream time after batch k; written last, it completes the batch
 ``seen/view_hour=h/batch_id=k``     views taken so far, to recognise repeated deliveries
-``pairs/window_hour=h/batch_id=k``  per (window, gender, page, viewer) view time of batch k
+``pairs/window_hour=h/batch_id=k``  views of batch k, each with the range of windows that it counts in
 ``updates/window_hour=h/batch_id=k``  new statistics of every key that batch k changed
 ``closed/window_hour=h``  statistics of windows that no view can change any more (:meth:`compact`)
 ``rankings/window_hour=h/batch_id=k``  re-ranked groups touched by batch k  (mode ``updates``)
@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from viewrank import config
 from viewrank.functions.keys import output_key, top_page_value
-from viewrank.operators import holds, lateness, ranking, windows
+from viewrank.operators import holds, lateness, ranking, stats, windows
 from viewrank.operators.joins import join_null_safe
 from viewrank.session import remove_folder
 from viewrank.sinks.merge import HOUR_PARTITION, by_partition, hour_partition, read_if_exists
@@ -48,6 +48,7 @@ MODES = ("updates", "final", "throttled")
 KEY = ("window_start", "gender", "pageid")
 GROUP = ("window_start", "gender")
 VIEW_HOUR = "view_hour"
+RANGE_COLUMNS = (*windows.PAGE_BLOCK, "first", "last", "userid", "viewtime")
 STATS_COLUMNS = ("window_start", "window_end", "gender", "pageid", "total_viewtime", "unique_users")
 STATS_SCHEMA = (
     "window_start timestamp, window_end timestamp, gender string, pageid string, total_viewtime long, unique_users long"
@@ -204,13 +205,11 @@ class IncrementalTopPages:
             timed = lateness.with_stream_time(views, start=start)
             if "throttled" in self.modes:
                 timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
-            counted = windows.assign_windows(timed, self.spec).where(lateness.counts_in_window(self.grace_seconds))
-            delta = (
-                counted.groupBy("window_start", "window_end", "gender", "pageid", "userid")
-                .agg(F.sum("viewtime").alias("viewtime"))
-                .withColumn(HOUR_PARTITION, hour_partition())
-            )
-            delta = self._write_hours(delta, "pairs", batch_id).drop("batch_id")
+            # One row per view, not per window; its windows start within one hour.
+            ranges = windows.window_ranges(timed, self.spec, self.grace_seconds, windows.block_within_hour(self.spec))
+            start = F.timestamp_micros(F.col("first") * (self.spec.advance_seconds * 1_000_000))
+            ranges = ranges.select(*RANGE_COLUMNS, hour_partition(start).alias(HOUR_PARTITION))
+            delta = self._write_hours(ranges, "pairs", batch_id).drop("batch_id")
             # Bounded by the grace plus the batch's span of stream time: a counted
             # window ends after (previous stream time - grace).
             hours = sorted(r[0] for r in delta.select(HOUR_PARTITION).distinct().collect())
@@ -224,6 +223,7 @@ class IncrementalTopPages:
             if batch_max is None:
                 self._write(self._held(spark, prev_id), "pending", batch_id)
             else:
+                counted = windows.assign_windows(timed, self.spec).where(lateness.counts_in_window(self.grace_seconds))
                 self._throttle(spark, batch_id, prev_id, timed, counted)
                 timed.unpersist()
         if "final" in self.modes and stream_us is not None:
@@ -236,26 +236,20 @@ class IncrementalTopPages:
             self.compact(spark)
 
     def _pairs_of_hours(self, spark: SparkSession, hours: list[str]) -> DataFrame:
-        """Stored viewer totals of the given hours, listing only their folders."""
+        """Stored views that count in windows of the given hours, listing only their folders."""
         base = self.path("pairs")
         return spark.read.option("basePath", base).parquet(*[f"{base}/{HOUR_PARTITION}={h}" for h in hours])
 
     def _update_stats(self, spark: SparkSession, batch_id: int, delta: DataFrame, hours: list[str]) -> DataFrame:
-        pairs = self._pairs_of_hours(spark, hours)
-        earlier = pairs.where(F.col("batch_id") < batch_id)
-        if earlier.limit(1).count() == 0:
-            # Nothing stored for these hours yet: this batch's viewer totals are the whole state.
-            per_viewer = delta
-        else:
-            touched = delta.select(*KEY).distinct()
-            relevant = join_null_safe(pairs.where(F.col("batch_id") <= batch_id), touched, list(KEY), "left_semi")
-            per_viewer = relevant.groupBy(
-                HOUR_PARTITION, "window_start", "window_end", "gender", "pageid", "userid"
-            ).agg(F.sum("viewtime").alias("viewtime"))
-        updates = per_viewer.groupBy(HOUR_PARTITION, "window_start", "window_end", "gender", "pageid").agg(
-            F.sum("viewtime").alias("total_viewtime"), F.count("userid").alias("unique_users")
-        )
-        return self._write_hours(updates.select(*STATS_COLUMNS, HOUR_PARTITION), "updates", batch_id)
+        rows = delta.select(*RANGE_COLUMNS, F.lit(True).alias("fresh"))
+        earlier = self._pairs_of_hours(spark, hours).where(F.col("batch_id") < batch_id)
+        if not earlier.isEmpty():
+            touched = delta.select(*windows.PAGE_BLOCK).distinct()
+            earlier = join_null_safe(earlier, touched, windows.PAGE_BLOCK, "left_semi")
+            rows = rows.unionByName(earlier.select(*RANGE_COLUMNS, F.lit(False).alias("fresh")))
+        found = stats.laid_page_stats(windows.lay_by_page(rows), self.spec, changed=F.bool_or("fresh"))
+        updates = found.where("changed").select(*STATS_COLUMNS, hour_partition().alias(HOUR_PARTITION))
+        return self._write_hours(updates, "updates", batch_id)
 
     def _newest_updates(self, spark: SparkSession, open_from: str) -> DataFrame | None:
         updates = self.read(spark, "updates")
@@ -434,8 +428,9 @@ class IncrementalTopPages:
             if first is not None:
                 # Only the hours with rankings to send are read.
                 earlier = self.read(spark, "pairs").where(F.col(HOUR_PARTITION).between(first, last) & (F.col("batch_id") < batch_id))
-            stats = holds.stats_when_sent(ended, pairs, earlier)
-            ranked = ranking.top_pages(stats, self.k, group_cols=(*GROUP, "n"))
+                earlier = windows.each_window(earlier).select("*", *windows.window_bounds(self.spec))
+            sent = holds.stats_when_sent(ended, pairs, earlier)
+            ranked = ranking.top_pages(sent, self.k, group_cols=(*GROUP, "n"))
             self._write(
                 ranked.select(*TOP_PAGE_COLUMNS, F.timestamp_micros("ends_us").alias("emitted_at"), F.col("ends_seq").alias("sent_seq")),
                 "emissions",
