@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewrank import config, session
 from viewrank.functions.keys import group_label
 from viewrank.operators import changelog, influence, lateness, ranking, stats, visits, windows
+from viewrank.operators.joins import join_null_safe
 from viewrank.plans import inputs
 from viewrank.plans.batch import TOP_PAGE_COLUMNS
 from viewrank.sinks.merge import replace_rankings
@@ -74,28 +75,31 @@ def late_view_corrections(spark: SparkSession, base_dir: str, table_path: str |
     """Corrected top 10 of every published ranking that late views would change, also replaced in the stored table.
 
     ``table_path`` is a table of published rankings (:mod:`viewrank.sinks.merge`). Without it, the rankings are
-    published to a new one first. Only rankings with a late view are computed again, and only those that differ are
+    published to a new one first. Only rankings with a late view are compared, and only those that differ are
     replaced, so a second run leaves the table as it is.
     """
     enriched = session.materialize(inputs.enriched_views(spark, base_dir))
-    pairs = windows.assign_windows(lateness.with_stream_time(enriched))
-    counted, late = lateness.split_late(pairs)
+    timed = session.materialize(lateness.with_stream_time(enriched))
+
+    def ranked(grace_seconds: int | None = None) -> DataFrame:
+        return ranking.top_pages(stats.hopping_page_stats(timed, grace_seconds=grace_seconds)).select(*TOP_PAGE_COLUMNS)
+
+    in_time = session.materialize(ranked(config.GRACE_SECONDS), "in-time")
     if table_path is None:
         table_path = session.new_work_dir(spark, "published-rankings")
-        published = ranking.top_pages(stats.page_stats(counted)).select(*TOP_PAGE_COLUMNS)
-        replace_rankings(published, table_path)
+        replace_rankings(in_time, table_path)
 
-    touched = late.select(F.col("window_start").alias("late_start"), F.col("gender").alias("late_gender")).distinct()
-    same = (F.col("window_start") == F.col("late_start")) & F.col("gender").eqNullSafe(F.col("late_gender"))
-    affected = session.materialize(pairs.join(touched, same, "left_semi"))
+    _, late = lateness.split_late(windows.assign_windows(timed))
+    touched = session.materialize(late.select(*ranking.RANK_GROUP).distinct(), "touched")
 
     def lists(rows: DataFrame) -> DataFrame:
-        return ranking.ranking_arrays(ranking.top_pages(stats.page_stats(rows)))
+        return ranking.ranking_arrays(join_null_safe(rows, touched, ranking.RANK_GROUP, "left_semi"))
 
-    before = lists(affected.where(lateness.counts_in_window())).select(
+    before = lists(in_time).select(
         F.col("window_start").alias("late_start"), F.col("gender").alias("late_gender"), F.col("pages").alias("published")
     )
-    changed = lists(affected).join(before, same, "left").where(~F.col("pages").eqNullSafe(F.col("published")))
+    same = (F.col("window_start") == F.col("late_start")) & F.col("gender").eqNullSafe(F.col("late_gender"))
+    changed = lists(ranked()).join(before, same, "left").where(~F.col("pages").eqNullSafe(F.col("published")))
     corrections = session.materialize(ranking.flatten_rankings(changed).select(*TOP_PAGE_COLUMNS), "corrections")
     replace_rankings(corrections, table_path)
     return corrections
