@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewrank.config import TOP_K
 from viewrank.operators.joins import join_null_safe
 from viewrank.operators.ranking import RANK_GROUP, top_pages
-from viewrank.operators.stats import WINDOW_KEY, viewer_totals
+from viewrank.operators.stats import WINDOW_KEY
 from viewrank.session import materialize
 
 
@@ -20,12 +20,15 @@ def ranking_influence(windowed: DataFrame, k: int = TOP_K) -> DataFrame:
     else viewed.
 
     To find it, every page of a group is compared with the at most ``k`` reduced totals of the group and counted, so a
-    group is neither sorted nor gathered, however many pages it has.
+    group is neither sorted nor gathered, however many pages it has. Rows that
+    :func:`viewrank.operators.windows.lay_by_page` has brought together (with their ``block``) are summed where they lie.
     """
+    key = [*WINDOW_KEY, *(["block"] if "block" in windowed.columns else [])]
     by_weight = F.struct((-F.col("viewtime")).alias("less"), F.col("userid").isNull().alias("unknown"), "userid")
     pages = materialize(
-        viewer_totals(windowed)
-        .groupBy(*WINDOW_KEY)
+        windowed.groupBy(*key, "userid")
+        .agg(F.sum("viewtime").alias("viewtime"))
+        .groupBy(*key)
         .agg(F.sum("viewtime").alias("total_viewtime"), F.min(by_weight).alias("main"), F.count("*").alias("viewers"))
         .select(
             *RANK_GROUP,

@@ -116,4 +116,6 @@ def viewer_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ranking_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     """The viewer on whom each top-10 place rests most, and where the page would stand without them."""
-    return influence.ranking_influence(windows.assign_windows(inputs.enriched_views(spark, base_dir)))
+    views = inputs.enriched_views(spark, base_dir).select("ts", "gender", "pageid", "userid", "viewtime")
+    laid = windows.lay_by_page(windows.window_ranges(views))
+    return influence.ranking_influence(windows.each_window(laid).select("*", *windows.window_bounds()))
