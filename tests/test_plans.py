@@ -48,3 +48,9 @@ def test_as_of_join_shuffles_views_once(spark, sf001):
     wide = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(wide) <= 3 and plan.count("hashpartitioning(seq") == 0
     assert "BroadcastNestedLoopJoin" not in plan and "Generate" not in plan
+
+
+def test_changelog_shuffles_views_before_they_are_dealt_to_windows(spark, sf001):
+    plan = _plan(batch.page_stats_updates(spark, sf001))
+    assert plan.count("REPARTITION_BY_COL") == 1 and "Expand" not in plan
+    assert plan.index("explode(sequence(first") < plan.index("REPARTITION_BY_COL")

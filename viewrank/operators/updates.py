@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewrank.config import DEFAULT_WINDOWS, GRACE_SECONDS, HoppingWindows
 from viewrank.operators.scan import DEFAULT_BLOCK_ROWS, running_aggregate
+from viewrank.operators.windows import PAGE_WINDOW, each_window, lay_by_page, window_bounds, window_ranges
 
 KEY = ("window_start", "gender", "pageid")
 
@@ -43,3 +45,27 @@ def page_stats_changelog(counted: DataFrame, block_size: int = DEFAULT_BLOCK_ROW
         block_size=block_size,
     )
     return running.where(F.col("__view")).select("seq", *KEY, "total_viewtime", "unique_users")
+
+
+def hopping_stats_changelog(
+    timed: DataFrame, windows: HoppingWindows = DEFAULT_WINDOWS, grace_seconds: int = GRACE_SECONDS
+) -> DataFrame:
+    """:func:`page_stats_changelog` of views with their ``stream_time``, shuffling each view once and not once per window.
+
+    Views are dealt to the windows that they are in time for where a page's views of a block of time lie together. The
+    running values are taken there, so a page that takes most views of a short time loads that task.
+    """
+    views = timed.select("seq", "ts", "gender", "pageid", "userid", "viewtime", "stream_time")
+    ranges = window_ranges(views, windows, grace_seconds).drop("ts", "stream_time")
+    viewer = Window.partitionBy(*PAGE_WINDOW, "userid").orderBy("seq")
+    so_far = Window.partitionBy(*PAGE_WINDOW).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_new = F.col("userid").isNotNull() & (F.row_number().over(viewer) == 1)
+    rows = each_window(lay_by_page(ranges)).withColumn("is_new", is_new)
+    return rows.select(
+        "seq",
+        window_bounds(windows)[0],
+        "gender",
+        "pageid",
+        F.sum("viewtime").over(so_far).alias("total_viewtime"),
+        F.count_if("is_new").over(so_far).alias("unique_users"),
+    )

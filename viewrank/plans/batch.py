@@ -259,6 +259,4 @@ def late_views(spark: SparkSession, base_dir: str, output_dir: str | None = None
 def page_stats_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running total and viewer count of every window key after each counted view."""
     enriched = session.materialize(inputs.enriched_views(spark, base_dir))
-    # One stored row per view; the windows are added while reading.
-    timed = session.materialize(lateness.with_stream_time(enriched))
-    return updates.page_stats_changelog(windows.assign_windows(timed).where(lateness.counts_in_window()))
+    return updates.hopping_stats_changelog(lateness.with_stream_time(enriched))
