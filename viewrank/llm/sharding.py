@@ -41,20 +41,43 @@ def _points(docs: DataFrame) -> DataFrame:
     )
 
 
-def _descend(points: DataFrame, levels: list[DataFrame], first: int, last: int) -> DataFrame:
-    """Walk every point down the tree; ``kd_first`` and ``kd_last`` bound the shards still open to it."""
-    out = points.withColumn("kd_first", F.lit(first).cast("long")).withColumn("kd_last", F.lit(last).cast("long"))
-    for level in levels:
-        key = _key(F.col("axis"))
-        middle = F.floor((F.col("kd_first") + F.col("kd_last")) / 2)
-        below = key < F.col("cut")
-        moved = out.join(level, "kd_first", "left")
-        out = moved.select(
-            *points.columns,
-            F.when(F.col("axis").isNull() | below, F.col("kd_first")).otherwise(middle).alias("kd_first"),
-            F.when(F.col("axis").isNull() | ~below, F.col("kd_last")).otherwise(middle).alias("kd_last"),
+def _by_place(nodes: DataFrame, depth: int) -> DataFrame:
+    """One row with ``nodes`` of one level of the tree as an array, by their place in the level; null where there is none.
+
+    The tree has one node for each shard, so it is as small as the list of shards.
+    """
+    places = nodes.sparkSession.range(1 << depth).select(F.col("id").alias("place"))
+    fields = [c for c in nodes.columns if c != "place"]
+    placed = places.join(nodes, "place", "left").select(F.struct("place", *fields).alias("node"))
+    return materialize(placed.agg(F.array_sort(F.collect_list("node")).alias("nodes")), "kd-level")
+
+
+def _node(level: DataFrame) -> Column:
+    """The node of a level at which a point stands."""
+    return F.get(level.scalar(), F.col("kd_place").cast("int"))
+
+
+def _at_root(points: DataFrame, shards: int) -> DataFrame:
+    """Points with their place in the tree; ``kd_first`` and ``kd_last`` bound the shards still open to them."""
+    bounds = {"kd_place": 0, "kd_first": 0, "kd_last": shards}
+    return points.withColumns({name: F.lit(value).cast("long") for name, value in bounds.items()})
+
+
+def _descend(points: DataFrame, level: DataFrame) -> DataFrame:
+    """Move every point one level down. Nodes are looked up by place, so no level joins the points again."""
+    middle = F.floor((F.col("kd_first") + F.col("kd_last")) / 2)
+    below = _key(F.col("kd_node.axis")) < F.col("kd_node.cut")
+    is_leaf = F.col("kd_node.axis").isNull()
+    return (
+        points.withColumn("kd_node", _node(level))
+        .withColumn("kd_below", F.when(~is_leaf, below))
+        .select(
+            *[c for c in points.columns if not c.startswith("kd_")],
+            (F.col("kd_place") * 2 + F.when(F.col("kd_below"), 0).otherwise(1)).alias("kd_place"),
+            F.when(~F.col("kd_below"), middle).otherwise(F.col("kd_first")).alias("kd_first"),
+            F.when(F.col("kd_below"), middle).otherwise(F.col("kd_last")).alias("kd_last"),
         )
-    return out
+    )
 
 
 def _key(axis: Column) -> Column:
@@ -80,17 +103,20 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
     if shards is None:
         total = points.agg(F.sum("kd.size")).first()[0] or 0
         shards = max(1, math.ceil(total / target_bytes))
-    levels: list[DataFrame] = []
-    for _ in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
-        placed = _descend(points, levels, 0, shards).where(F.col("kd_last") - F.col("kd_first") > 1)
+    placed, levels = _at_root(points, shards), []
+    for depth in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
+        if levels:
+            # Points are moved on from where the last level left them.
+            placed = materialize(_descend(placed, levels[-1]), "kd-placed")
+        placed = placed.where(F.col("kd_last") - F.col("kd_first") > 1)
         spread = [F.max(F.col("kd.at")[i]) - F.min(F.col("kd.at")[i]) for i in range(len(coordinates()))]
-        extents = placed.groupBy("kd_first", "kd_last").agg(
+        extents = placed.groupBy("kd_place", "kd_first", "kd_last").agg(
             F.sum("kd.size").alias("bytes"), F.array(*spread).alias("extent")
         )
         middle = F.floor((F.col("kd_first") + F.col("kd_last")) / 2)
         nodes = materialize(
             extents.select(
-                F.col("kd_first").alias("bucket_group"),
+                F.col("kd_place").alias("place"),
                 (F.array_position("extent", F.array_max("extent")).cast("int") - 1).alias("axis"),
                 (F.col("bytes") * (middle - F.col("kd_first")) / (F.col("kd_last") - F.col("kd_first"))).alias(
                     "budget"
@@ -98,19 +124,19 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
             ),
             "kd-nodes",
         )
-        rows = placed.join(nodes, F.col("kd_first") == F.col("bucket_group")).select(
-            "bucket_group", _key(F.col("axis")).alias("bucket_key"), F.col("kd.size").alias("weight")
+        rows = placed.withColumn("kd_node", _node(_by_place(nodes, depth))).select(
+            F.col("kd_place").alias("bucket_group"),
+            _key(F.col("kd_node.axis")).alias("bucket_key"),
+            F.col("kd.size").alias("weight"),
         )
-        cuts = weighted_cuts(rows, nodes.select("bucket_group", "budget"))
-        levels.append(
-            materialize(
-                nodes.join(cuts, "bucket_group", "left").select(
-                    F.col("bucket_group").alias("kd_first"), "axis", F.coalesce("cut", F.lit(TAKE_ALL)).alias("cut")
-                ),
-                "kd-level",
-            )
-        )
-    return _descend(_points(docs), levels, 0, shards).select("row.*", F.col("kd_first").cast("int").alias("shard"))
+        cuts = weighted_cuts(rows, nodes.select(F.col("place").alias("bucket_group"), "budget"))
+        cuts = cuts.withColumnRenamed("bucket_group", "place")
+        level = nodes.join(cuts, "place", "left").select("place", "axis", F.coalesce("cut", F.lit(TAKE_ALL)).alias("cut"))
+        levels.append(_by_place(level, depth))
+    found = _at_root(_points(docs), shards)
+    for level in levels:
+        found = _descend(found, level)
+    return found.select("row.*", F.col("kd_first").cast("int").alias("shard"))
 
 
 def number_slots(sharded: DataFrame, shards: int) -> DataFrame:
