@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from viewrank import config
-from viewrank.operators import lateness, stats, windows
+from viewrank.operators import holds, lateness, stats, windows
 from viewrank.streaming.incremental import IncrementalTopPages
 
 
@@ -53,3 +53,17 @@ def test_batches_store_views_once_and_add_up(spark, tmp_path):
     want = stats.page_stats(windows.assign_windows(views))
     found = engine.page_stats(spark).select(*want.columns)
     assert want.exceptAll(found).isEmpty() and found.exceptAll(want).isEmpty()
+
+
+def test_a_hold_does_not_shuffle_views_once_per_window(spark):
+    times = {"time_us": F.unix_micros("stream_time"), "before_us": F.unix_micros("stream_before")}
+    views = lateness.with_stream_time(_views(spark).drop("stream_time"), with_before=True).withColumns(times)
+    ranges = windows.window_ranges(views, grace_seconds=20)
+    held = spark.createDataFrame([], "block long, gender string, start long, since_us long")
+    ended = spark.createDataFrame([], "block long, gender string, start long, since_us long")
+    sent = holds.stats_when_sent(ended, ranges, 60_000_000, config.DEFAULT_WINDOWS.per_event)
+    for found, dealt in ((holds.hold_starts(ranges, held, 60_000_000), "explode(sequence(first"), (sent, "posexplode(over")):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        # Nothing is shuffled after the views were dealt to windows: the plan lists the last step first.
+        assert plan.count("REPARTITION_BY_COL") == 1 and "Exchange" not in plan[: plan.index(dealt)]
+        assert plan.index(dealt) < plan.index("REPARTITION_BY_COL")

@@ -8,92 +8,122 @@ however the views are cut into batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.operators.joins import join_null_safe
 from viewrank.operators.scan import block_size_for, running_aggregate
+from viewrank.operators.windows import PAGE_BLOCK, PAGE_WINDOW, each_window
 
-GROUP = ["window_start", "gender"]
+# Views are brought together by this to find the holds of their groups.
+GROUP_BLOCK = ["block", "gender"]
+GROUP = [*GROUP_BLOCK, "start"]
 NEVER = (1 << 63) - 1
 
 
-def hold_ends(views: DataFrame, starts: DataFrame, hold_us: int) -> DataFrame:
-    """``since_us, ends_us, ends_seq``: for each start of a hold the view that ends it; null when none does yet.
+def hold_starts(views: DataFrame, held: DataFrame, hold_us: int) -> DataFrame:
+    """When each hold of each group began: ``block, gender, start, n, since_us``.
 
-    ``views`` has ``seq`` and ``time_us``, its stream time. Looking for the next view at or after a time is a running maximum over
-    times in falling order, so it runs in blocks like every other scan.
+    ``views`` are rows of :func:`viewrank.operators.windows.window_ranges` with the stream time in microseconds that each
+    view found (``before_us``) and left (``time_us``); ``held`` has the groups already on hold (``since_us``). A hold is over for a
+    view that found stream time at its end or later, so the next such view of the group begins another.
+
+    Views are shuffled once, before they are dealt to windows. A group is reduced to one update per stream time, so its list is
+    bounded by the clock and not by the number of its views.
     """
-    steps = views.groupBy("time_us").agg(F.min("seq").alias("seq"))
-    falling = steps.select((-F.col("time_us")).alias("order"), F.struct((-F.col("time_us")).alias("time"), "seq").alias("step"))
-    rows = falling.unionByName(
-        starts.select("since_us").distinct().withColumn("order", -(F.col("since_us") + hold_us)), allowMissingColumns=True
+    updates = views.select(*GROUP_BLOCK, "first", "last", "time_us", "before_us", F.lit(True).alias("is_new")).unionByName(
+        held.select(
+            *GROUP_BLOCK,
+            F.col("start").alias("first"),
+            F.col("start").alias("last"),
+            F.col("since_us").alias("time_us"),
+            F.lit(None).cast("long").alias("before_us"),
+            F.lit(False).alias("is_new"),
+        )
     )
-    found = running_aggregate(rows, "order", {"next": "step"}, how="max", block_size=block_size_for(rows, "order"))
-    return found.where(F.col("since_us").isNotNull()).select(
-        "since_us", (-F.col("next.time")).alias("ends_us"), F.col("next.seq").alias("ends_seq")
+    per_time = (
+        each_window(updates.repartition(*GROUP_BLOCK))
+        .groupBy(*GROUP, "time_us", "is_new")
+        .agg(F.max("before_us").alias("before_us"))
     )
+    found = per_time.groupBy(*GROUP).agg(F.sort_array(F.collect_list(F.struct("time_us", "is_new", "before_us"))).alias("updates"))
+    return found.select(*GROUP, F.posexplode(_chain(F.col("updates"), hold_us)).alias("n", "since_us"))
 
 
-def _chain(updates: Column) -> Column:
-    """The holds of one group, from its updates in order."""
-    hold = "struct<since_us:bigint,ends_us:bigint,ends_seq:bigint>"
-    start = F.struct(F.lit(-NEVER).alias("until"), F.array().cast(f"array<{hold}>").alias("holds"))
+def _chain(updates: Column, hold_us: int) -> Column:
+    """When the holds of one group began, from its updates in order."""
+    start = F.array().cast("array<bigint>")
 
-    def add(state: Column, update: Column) -> Column:
-        begun = F.struct(
-            F.coalesce(update["ends_seq"], F.lit(NEVER)).alias("until"),
-            F.concat(state["holds"], F.array(F.struct(*[update[n].alias(n) for n in ("since_us", "ends_us", "ends_seq")]))).alias("holds"),
-        )
-        return F.when(update["last_seq"] > state["until"], begun).otherwise(state)
+    def add(begun: Column, update: Column) -> Column:
+        goes_on = update["before_us"] < F.get(begun, F.size(begun) - 1) + hold_us
+        return F.when(goes_on, begun).otherwise(F.concat(begun, F.array(update["time_us"])))
 
-    return F.aggregate(updates, start, add, lambda state: state["holds"])
+    return F.aggregate(updates, start, add)
 
 
-def group_holds(views: DataFrame, counted: DataFrame, held: DataFrame, hold_us: int) -> DataFrame:
-    """Every hold of every group: ``window_start, gender, n, since_us, ends_us, ends_seq``; open ones end in null.
+def with_ends(begun: DataFrame, views: DataFrame, hold_us: int) -> DataFrame:
+    """Add the view that ends each hold (``ends_us, ends_seq``), null when none does yet.
 
-    ``counted`` has the (view, window) pairs of ``views``; ``held`` the groups already on hold (``since_us``).
-    A group is reduced to one update per stream time first, so its list is bounded by the clock and not by the number of its views.
+    It is the first view that leaves stream time at the end of the hold or later. Looking for it is a running maximum over
+    times in falling order, so it runs in blocks like every other scan.
     """
-    fresh = counted.groupBy(*GROUP, F.col("time_us").alias("since_us")).agg(F.max("seq").alias("last_seq"))
-    updates = fresh.withColumn("is_new", F.lit(True)).unionByName(
-        held.select(*GROUP, "since_us", F.lit(NEVER).alias("last_seq"), F.lit(False).alias("is_new"))
+    steps = views.where(F.col("before_us").isNull() | (F.col("time_us") > F.col("before_us")))
+    falling = (-F.col("time_us")).alias("order")
+    rows = steps.select(falling, F.struct((-F.col("time_us")).alias("time"), "seq").alias("step")).unionByName(
+        begun.select("since_us").distinct().withColumn("order", -(F.col("since_us") + hold_us)), allowMissingColumns=True
     )
-    ends = hold_ends(views, updates, hold_us)
-    entry = F.struct("since_us", "is_new", "last_seq", "ends_us", "ends_seq")
-    return (
-        updates.join(ends, "since_us")
-        .groupBy(*GROUP)
-        .agg(F.array_sort(F.collect_list(entry)).alias("updates"))
-        .select(*GROUP, F.posexplode(_chain(F.col("updates"))).alias("n", "hold"))
-        .select(*GROUP, "n", "hold.*")
+    found = running_aggregate(rows, "order", {"next": "step"}, how="max", block_size=block_size_for(rows, "order"))
+    ends = found.where(F.col("since_us").isNotNull()).select(
+        "since_us", (-F.col("next.time")).alias("ends_us"), F.col("next.seq").alias("ends_seq")
     )
+    return begun.join(ends, "since_us")
+
 
+def stats_when_sent(ended: DataFrame, views: DataFrame, hold_us: int, per_event: int) -> DataFrame:
+    """Page statistics of each group at the end of each of its holds ``n``, one row per (hold, page).
 
-def stats_when_sent(ended: DataFrame, counted: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Page statistics of each group at the end of each of its holds, one row per (hold, page).
+    ``ended`` has the holds that end, and ``views`` all views so far as rows of :func:`viewrank.operators.windows.window_ranges`,
+    each in at most ``per_event`` windows. ``before_us`` is the stream time that a view found, null for views before this input.
+    Every viewer's time goes to the first hold that it is in time for, and from there into the later ones.
 
-    ``ended`` has the holds that end, ``counted`` this input's (view, window) pairs and ``earlier`` those of all input before
-    it (``window_start, gender, pageid, userid, viewtime``). Every viewer's time goes to the first hold that it is in time for,
-    and from there into the later ones.
+    A view's holds are looked up by its last window, before it is dealt to windows; then views are brought together by page.
     """
-    ends = ended.groupBy(*GROUP).agg(F.array_sort(F.collect_list("ends_seq")).alias("ends"))
-    first = F.size(F.filter("ends", lambda end: end < F.col("seq")))
-    rows = join_null_safe(counted, ends, GROUP).withColumn("n", first)
-    columns = [*GROUP, "pageid", "userid", "viewtime", "ends", "n"]
-    rows = rows.where(F.col("n") < F.size("ends")).select(*columns)
-    if earlier is not None:
-        rows = rows.unionByName(join_null_safe(earlier, ends, GROUP).withColumn("n", F.lit(0)).select(*columns))
-    viewer = Window.partitionBy(*GROUP, "pageid", "userid")
-    per_viewer = rows.groupBy(*GROUP, "pageid", "userid", "n").agg(F.sum("viewtime").alias("viewtime"), F.max(F.size("ends")).alias("holds"))
-    is_new = F.col("userid").isNotNull() & (F.col("n") == F.min("n").over(viewer))
-    per_hold = (
+    ends = ended.groupBy("gender", "start").agg(F.collect_list(F.col("since_us") + hold_us).alias("ends"))
+    by_last = (
+        ends.withColumn("last", F.explode(F.sequence(F.col("start"), F.col("start") + (per_event - 1))))
+        .groupBy("gender", "last")
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.col("last") - F.col("start"), "ends"))).alias("ends"))
+    )
+    found_us = F.coalesce("before_us", F.lit(-NEVER))
+
+    def of_windows(value: Callable[[Column], Column]) -> Column:
+        back = F.sequence(F.col("last") - F.col("first"), F.lit(0).cast("long"))
+        return F.transform(back, lambda place: F.coalesce(value(F.try_element_at("ends", place)), F.lit(0)))
+
+    looked_up = join_null_safe(views, by_last, ["gender", "last"]).select(
+        *PAGE_BLOCK,
+        "first",
+        "userid",
+        "viewtime",
+        of_windows(lambda ends: F.size(F.filter(ends, lambda end: end <= found_us))).alias("over"),
+        of_windows(F.size).alias("holds"),
+    )
+    rows = (
+        # By hash and not by ranges, for which holds would be looked up twice.
+        looked_up.repartition(*PAGE_BLOCK)
+        .select("*", F.posexplode("over").alias("place", "n"))
+        .withColumns({"start": F.col("first") + F.col("place"), "holds": F.get("holds", F.col("place"))})
+        .where(F.col("n") < F.col("holds"))
+    )
+    per_viewer = rows.groupBy(*PAGE_WINDOW, "userid", "n", "holds").agg(F.sum("viewtime").alias("viewtime"))
+    is_new = F.col("userid").isNotNull() & (F.col("n") == F.min("n").over(Window.partitionBy(*PAGE_WINDOW, "userid")))
+    return (
         per_viewer.withColumn("is_new", is_new)
-        .groupBy(*GROUP, "pageid", "n", "holds")
+        .groupBy(*PAGE_WINDOW, "n", "holds")
         .agg(F.sum("viewtime").alias("viewtime"), F.count_if("is_new").alias("viewers"))
         .withColumn("n", F.explode(F.sequence("n", F.col("holds") - 1)))
-        .groupBy(*GROUP, "pageid", "n")
+        .groupBy(*PAGE_WINDOW, "n")
         .agg(F.sum("viewtime").alias("total_viewtime"), F.sum("viewers").alias("unique_users"))
     )
-    return join_null_safe(per_hold, ended.select(*GROUP, "n", "ends_us", "ends_seq"), [*GROUP, "n"])

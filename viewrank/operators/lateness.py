@@ -21,6 +21,7 @@ def with_stream_time(
     ts_col: str = "ts",
     start: Column | None = None,
     block_size: int | None = None,
+    with_before: bool = False,
 ) -> DataFrame:
     """Add ``stream_time``: the running maximum of ``ts_col`` in ``order_col`` order.
 
@@ -29,12 +30,16 @@ def with_stream_time(
     arrival order in parallel and stitched together through a per-block table.
     Without ``block_size``, blocks are sized from the number of views
     (one small aggregation), giving a few blocks per core; pass a size to skip it.
+    ``with_before`` also adds ``stream_before``, the stream time that the view found; null for the first of all.
     """
     if block_size is None:
         block_size = block_size_for(views, order_col)
-    out = running_aggregate(views, order_col, {"stream_time": ts_col}, how="max", block_size=block_size)
+    times = ["stream_time", "stream_before"] if with_before else ["stream_time"]
+    out = running_aggregate(
+        views, order_col, dict.fromkeys(times, ts_col), how="max", block_size=block_size, before=["stream_before"]
+    )
     if start is not None:
-        out = out.withColumn("stream_time", F.greatest(F.col("stream_time"), start))
+        out = out.withColumns({time: F.greatest(F.col(time), start) for time in times})
     return out
 
 

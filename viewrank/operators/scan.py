@@ -43,13 +43,14 @@ def running_aggregate(
     how: str = "sum",
     partition_cols: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_ROWS,
+    before: Sequence[str] = (),
 ) -> DataFrame:
     """Add, for each ``out: value`` in ``values``, the running ``how`` of ``value``.
 
     Rows are ordered by the numeric ``order_col`` within ``partition_cols`` (the
     whole frame when empty); the running value includes the current row and
-    every row with the same ``order_col``. Blocks are ranges of
-    ``block_size`` values of ``order_col``.
+    every row with the same ``order_col``; for the outputs of a running
+    maximum that are named in ``before`` it includes earlier rows only. Blocks are ranges of ``block_size`` values of ``order_col``.
 
     Only partitions that span several blocks need a carried-in total, so the
     per-block table is cut to those rows before it is joined back; it is
@@ -58,13 +59,10 @@ def running_aggregate(
     parts = list(partition_cols)
     keyed = parts + [_BLOCK]
     d = df.withColumn(_BLOCK, F.floor(F.col(order_col) / F.lit(block_size)))
-    in_block = (
-        Window.partitionBy(*keyed)
-        .orderBy(order_col)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_block = Window.partitionBy(*keyed).orderBy(order_col)
     for out, value in values.items():
-        d = d.withColumn(f"__in_{out}", _agg(how, value).over(in_block))
+        frame = in_block.rangeBetween(Window.unboundedPreceding, -1 if out in before else Window.currentRow)
+        d = d.withColumn(f"__in_{out}", _agg(how, value).over(frame))
 
     totals = d.groupBy(*keyed).agg(*[_agg(how, value).alias(f"__tot_{out}") for out, value in values.items()])
     before = Window.partitionBy(*parts) if parts else Window.partitionBy()
@@ -73,7 +71,8 @@ def running_aggregate(
         *keyed,
         *[_agg(how, f"__tot_{out}").over(before).alias(f"__pre_{out}") for out in values],
     ).where(F.col(f"__pre_{next(iter(values))}").isNotNull())
-    joined = join_null_safe(d, prior, keyed, "left")
+    # Nothing comes before a null block, so without other keys a plain join will do. It keeps the rows where the scan had them.
+    joined = join_null_safe(d, prior, keyed, "left") if parts else d.join(prior, _BLOCK, "left")
     for out in values:
         joined = joined.withColumn(out, _combine(how, F.col(f"__pre_{out}"), F.col(f"__in_{out}")))
     return joined.drop(_BLOCK, *[f"__in_{o}" for o in values], *[f"__pre_{o}" for o in values])

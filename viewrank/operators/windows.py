@@ -74,9 +74,10 @@ def lay_by_page(ranges: DataFrame) -> DataFrame:
     """Rows of :func:`window_ranges` brought together by gender, page and block of time.
 
     Groupings that include :data:`PAGE_BLOCK` then need no further shuffle, so each view is shuffled once and not once
-    per window. Blocks keep a busy page from landing in one task.
+    per window. Blocks keep a busy page from landing in one task. Tasks get ranges of time, so the pages of a window lie in few
+    of them: rankings then move few rows, and tables by hour few files per task.
     """
-    return ranges.repartition(*PAGE_BLOCK)
+    return ranges.repartitionByRange(*PAGE_BLOCK)
 
 
 def each_window(laid: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ interrupted one loses nothing:
 ``closed/window_hour=h``  statistics of windows that no view can change any more (:meth:`compact`)
 ``rankings/window_hour=h/batch_id=k``  re-ranked groups touched by batch k  (mode ``updates``)
 ``final/batch_id=k``      rankings of windows that became final        (mode ``final``)
+``holds/batch_id=k``      when the holds of each group began in batch k, those from before included  (mode ``throttled``)
 ``pending/batch_id=k``    groups waiting out their hold after batch k  (mode ``throttled``)
 ``emissions/batch_id=k``  rankings sent when a hold expired            (mode ``throttled``)
 
@@ -117,11 +118,17 @@ class IncrementalTopPages:
         self._echo(written, name, batch_id)
         return written
 
-    def _write_hours(self, df: DataFrame, name: str, batch_id: int, hour: str = HOUR_PARTITION) -> DataFrame:
-        """Store ``df`` under ``name/<hour>=h/batch_id=k``, replacing only what an earlier try of this batch left."""
+    def _write_hours(
+        self, df: DataFrame, name: str, batch_id: int, hour: str = HOUR_PARTITION, in_order: bool = False
+    ) -> DataFrame:
+        """Store ``df`` under ``name/<hour>=h/batch_id=k``, replacing only what an earlier try of this batch left.
+
+        ``in_order`` says that its rows lie in order of time, so that they need not be brought together by hour.
+        """
         base = self.path(name)
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         (
-            by_partition(df.withColumn("batch_id", F.lit(batch_id).cast("long")), hour)
+            (rows if in_order else by_partition(rows, hour))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(hour, "batch_id")
@@ -202,7 +209,7 @@ class IncrementalTopPages:
         hours: list[str] = []
         if batch_max is not None:
             start = None if prev_us is None else F.timestamp_micros(F.lit(prev_us))
-            timed = lateness.with_stream_time(views, start=start)
+            timed = lateness.with_stream_time(views, start=start, with_before="throttled" in self.modes)
             if "throttled" in self.modes:
                 timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
             # One row per view, not per window; its windows start within one hour.
@@ -223,8 +230,7 @@ class IncrementalTopPages:
             if batch_max is None:
                 self._write(self._held(spark, prev_id), "pending", batch_id)
             else:
-                counted = windows.assign_windows(timed, self.spec).where(lateness.counts_in_window(self.grace_seconds))
-                self._throttle(spark, batch_id, prev_id, timed, counted)
+                self._throttle(spark, batch_id, prev_id, timed)
                 timed.unpersist()
         if "final" in self.modes and stream_us is not None:
             self._emit_final(spark, batch_id, prev_us, stream_us)
@@ -249,18 +255,23 @@ class IncrementalTopPages:
             rows = rows.unionByName(earlier.select(*RANGE_COLUMNS, F.lit(False).alias("fresh")))
         found = stats.laid_page_stats(windows.lay_by_page(rows), self.spec, changed=F.bool_or("fresh"))
         updates = found.where("changed").select(*STATS_COLUMNS, hour_partition().alias(HOUR_PARTITION))
-        return self._write_hours(updates, "updates", batch_id)
+        return self._write_hours(updates, "updates", batch_id, in_order=True)
 
     def _newest_updates(self, spark: SparkSession, open_from: str) -> DataFrame | None:
         updates = self.read(spark, "updates")
         if updates is None:
             return None
-        return (
-            updates.where(F.col(HOUR_PARTITION) >= open_from)
+        updates = updates.where(F.col(HOUR_PARTITION) >= open_from)
+        # An hour that a single batch has changed holds each key once.
+        batches = updates.groupBy(HOUR_PARTITION).agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+        once = F.col(HOUR_PARTITION).isin([r[0] for r in batches.where(F.col("first") == F.col("last")).collect()])
+        newest = (
+            updates.where(~once)
             .groupBy(HOUR_PARTITION, "window_start", "window_end", "gender", "pageid")
             .agg(F.max_by(F.struct("total_viewtime", "unique_users"), "batch_id").alias("last"))
             .select("window_start", "window_end", "gender", "pageid", "last.*", HOUR_PARTITION)
         )
+        return newest.unionByName(updates.where(once).select(*STATS_COLUMNS, HOUR_PARTITION))
 
     def _stats(self, spark: SparkSession) -> DataFrame | None:
         """The current statistics of every key, with their hour. Filters on the hour reach the files."""
@@ -415,22 +426,28 @@ class IncrementalTopPages:
         held = None if prev_id is None else read_if_exists(spark, self.path("pending", prev_id), schema)
         return spark.createDataFrame([], schema) if held is None else held
 
-    def _throttle(self, spark: SparkSession, batch_id: int, prev_id: int | None, timed: DataFrame, counted: DataFrame) -> None:
+    def _throttle(self, spark: SparkSession, batch_id: int, prev_id: int | None, timed: DataFrame) -> None:
         """Send the ranking of every hold that ends within the batch, as it stood then."""
-        time_us = F.unix_micros("stream_time").alias("time_us")
-        views, pairs = timed.select("seq", time_us), counted.select("*", time_us)
-        found = holds.group_holds(views, pairs, self._held(spark, prev_id), self.hold_us).persist(StorageLevel.MEMORY_AND_DISK)
+        block = windows.block_within_hour(self.spec)
+        times = {"time_us": F.unix_micros("stream_time"), "before_us": F.unix_micros("stream_before")}
+        views = windows.window_ranges(timed.withColumns(times), self.spec, self.grace_seconds, block)
+        start = F.floor(F.unix_micros("window_start") / (self.spec.advance_seconds * 1_000_000))
+        held = self._held(spark, prev_id).withColumn("start", start).withColumn("block", F.floor(F.col("start") / block))
+        begun = self._write(holds.hold_starts(views, held, self.hold_us), "holds", batch_id)
+        found = holds.with_ends(begun, timed.withColumns(times), self.hold_us).withColumn("window_start", windows.window_bounds(self.spec)[0])
+        found = found.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._write(found.where(F.col("ends_us").isNull()).select(*GROUP, "since_us"), "pending", batch_id)
             ended = found.where(F.col("ends_us").isNotNull())
             first, last = ended.agg(F.min(hour_partition()), F.max(hour_partition())).first()
-            earlier = None
+            rows = views.select(*RANGE_COLUMNS, "before_us")
             if first is not None:
                 # Only the hours with rankings to send are read.
                 earlier = self.read(spark, "pairs").where(F.col(HOUR_PARTITION).between(first, last) & (F.col("batch_id") < batch_id))
-                earlier = windows.each_window(earlier).select("*", *windows.window_bounds(self.spec))
-            sent = holds.stats_when_sent(ended, pairs, earlier)
+                rows = rows.unionByName(earlier.select(*RANGE_COLUMNS, F.lit(None).cast("long").alias("before_us")))
+            sent = holds.stats_when_sent(ended, rows, self.hold_us, self.spec.per_event).withColumn("window_start", windows.window_bounds(self.spec)[0])
             ranked = ranking.top_pages(sent, self.k, group_cols=(*GROUP, "n"))
+            ranked = join_null_safe(ranked, ended.select(*GROUP, "n", "ends_us", "ends_seq"), [*GROUP, "n"])
             self._write(
                 ranked.select(*TOP_PAGE_COLUMNS, F.timestamp_micros("ends_us").alias("emitted_at"), F.col("ends_seq").alias("sent_seq")),
                 "emissions",
