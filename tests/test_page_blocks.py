@@ -55,6 +55,19 @@ def test_batches_store_views_once_and_add_up(spark, tmp_path):
     assert want.exceptAll(found).isEmpty() and found.exceptAll(want).isEmpty()
 
 
+def test_more_views_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_VIEWS", 100)
+    asked, lay = [], windows.lay_by_page
+    monkeypatch.setattr(windows, "lay_by_page", lambda rows, tasks: asked.append(tasks) or lay(rows, tasks))
+    views = _views(spark).drop("stream_time").withColumn("user_key", F.col("userid"))
+    engine = IncrementalTopPages(str(tmp_path))
+    for batch, (first, last) in enumerate(((0, 999), (1000, 2999))):
+        engine.process_batch(views.where(F.col("seq").between(first, last)), batch)
+    assert 10 <= asked[0] <= 12 and 20 <= asked[1] <= 36
+    pages = spark.range(1000).selectExpr("id block", "'x' gender", "'/page' pageid")
+    assert lay(pages, 10).rdd.getNumPartitions() == 10
+
+
 def test_a_hold_does_not_shuffle_views_once_per_window(spark):
     times = {"time_us": F.unix_micros("stream_time"), "before_us": F.unix_micros("stream_before")}
     views = lateness.with_stream_time(_views(spark).drop("stream_time"), with_before=True).withColumns(times)

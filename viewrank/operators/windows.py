@@ -32,6 +32,9 @@ def assign_windows(df: DataFrame, windows: HoppingWindows = DEFAULT_WINDOWS, ts_
 
 # Windows are dealt to tasks in blocks as long as this many windows side by side.
 BLOCK_WINDOWS = 20
+# Views that one task deals to their windows and counts there. Each becomes a row per window, so tasks are sized by views and not
+# by the bytes they are shuffled as.
+TASK_VIEWS = 1 << 16
 # What rows of :func:`lay_by_page` lie together by, and what each window of a page is grouped by there.
 PAGE_BLOCK = ("block", "gender", "pageid")
 PAGE_WINDOW = (*PAGE_BLOCK, "start")
@@ -70,14 +73,20 @@ def window_ranges(
     )
 
 
-def lay_by_page(ranges: DataFrame) -> DataFrame:
+def tasks_for(views: int) -> int:
+    """How many tasks deal ``views`` views to their windows, so that a task's memory does not grow with the table."""
+    return max(1, math.ceil(views / TASK_VIEWS))
+
+
+def lay_by_page(ranges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Rows of :func:`window_ranges` brought together by gender, page and block of time.
 
     Groupings that include :data:`PAGE_BLOCK` then need no further shuffle, so each view is shuffled once and not once
     per window. Blocks keep a busy page from landing in one task. Tasks get ranges of time, so the pages of a window lie in few
-    of them: rankings then move few rows, and tables by hour few files per task.
+    of them: rankings then move few rows, and tables by hour few files per task. Without a number of ``tasks``, adaptive
+    execution sizes them by the bytes shuffled.
     """
-    return ranges.repartitionByRange(*PAGE_BLOCK)
+    return ranges.repartitionByRange(*([] if tasks is None else [tasks]), *PAGE_BLOCK)
 
 
 def each_window(laid: DataFrame) -> DataFrame:

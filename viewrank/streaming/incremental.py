@@ -249,11 +249,14 @@ class IncrementalTopPages:
     def _update_stats(self, spark: SparkSession, batch_id: int, delta: DataFrame, hours: list[str]) -> DataFrame:
         rows = delta.select(*RANGE_COLUMNS, F.lit(True).alias("fresh"))
         earlier = self._pairs_of_hours(spark, hours).where(F.col("batch_id") < batch_id)
-        if not earlier.isEmpty():
+        # Counted from the files' footers.
+        known = earlier.count()
+        tasks = windows.tasks_for(delta.count() + known)
+        if known:
             touched = delta.select(*windows.PAGE_BLOCK).distinct()
             earlier = join_null_safe(earlier, touched, windows.PAGE_BLOCK, "left_semi")
             rows = rows.unionByName(earlier.select(*RANGE_COLUMNS, F.lit(False).alias("fresh")))
-        found = stats.laid_page_stats(windows.lay_by_page(rows), self.spec, changed=F.bool_or("fresh"))
+        found = stats.laid_page_stats(windows.lay_by_page(rows, tasks), self.spec, changed=F.bool_or("fresh"))
         updates = found.where("changed").select(*STATS_COLUMNS, hour_partition().alias(HOUR_PARTITION))
         return self._write_hours(updates, "updates", batch_id, in_order=True)
 
