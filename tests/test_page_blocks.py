@@ -68,6 +68,13 @@ def test_more_views_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeyp
     assert lay(pages, 10).rdd.getNumPartitions() == 10
 
 
+def test_sketches_use_every_shuffle_partition(spark):
+    text = [f"cast(id % {n} as string) {name}" for n, name in ((2, "gender"), (3, "pageid"), (5, "userid"))]
+    views = spark.range(5000).selectExpr("timestamp_seconds(id * 600) ts", *text, "id viewtime")
+    found = stats.approx_page_stats(views)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_hold_does_not_shuffle_views_once_per_window(spark):
     times = {"time_us": F.unix_micros("stream_time"), "before_us": F.unix_micros("stream_before")}
     views = lateness.with_stream_time(_views(spark).drop("stream_time"), with_before=True).withColumns(times)

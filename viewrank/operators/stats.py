@@ -121,9 +121,13 @@ def approx_page_stats(
     lists and grow to the full bucket array only for keys with many viewers,
     so the many small keys stay cheap. Views are shuffled once, before they are dealt to windows, and are not ordered by
     viewer as in :func:`hopping_page_stats`. A key with at least one viewer reports at least 1.
+
+    Each view brings a sketch to each of its windows, many times its own bytes. So all shuffle partitions are kept:
+    joined to larger ones by their bytes, as adaptive execution does, they would not fit in memory.
     """
     estimate = sketch_estimate(viewer_sketch(rsd))
-    laid = lay_by_page(window_ranges(views.select("ts", "gender", "pageid", "userid", "viewtime"), windows))
+    tasks = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = lay_by_page(window_ranges(views.select("ts", "gender", "pageid", "userid", "viewtime"), windows), tasks)
     found = each_window(laid).groupBy(*PAGE_WINDOW).agg(
         F.sum("viewtime").alias("total_viewtime"),
         F.when(F.count("userid") > 0, F.greatest(estimate, F.lit(1))).otherwise(F.lit(0)).alias("unique_users"),
